@@ -157,3 +157,48 @@ def latest_preceding(
         F.when(hit, F.timestamp_seconds(F.col("_m.e"))).alias(event_time),
         *[F.when(hit, F.col(f"_m.{c}")).alias(c) for c in pay],
     )
+
+
+def sessionize(
+    events: DataFrame,
+    key: str,
+    time_col: str,
+    gap_seconds: int,
+    bucket_seconds: int = DAY,
+    distinct_col: str | None = None,
+) -> DataFrame:
+    """Sessions: maximal runs of a key's events where each follows the previous by at most the gap.
+
+    Sessions are first cut inside each (key, bucket); a bucket's first local
+    session continues the previous non-empty bucket's last one when the gap
+    between them is small enough. Global session numbers come from a running
+    sum over the small per-(key, bucket) table, so a key with a third of all
+    events is still spread over its buckets. Returns key, session_start,
+    session_end, events and (if ``distinct_col``) distinct_events.
+    """
+    e = events.where(F.col(key).isNotNull() & F.col(time_col).isNotNull()).select(
+        key, F.unix_seconds(F.col(time_col)).alias("_t"), *([F.col(distinct_col).alias("_d")] if distinct_col else [])
+    ).withColumn("_b", _bucket("_t", bucket_seconds))
+    w = Window.partitionBy(key, "_b").orderBy("_t")
+    prev = F.lag("_t").over(w)
+    starts = F.when(prev.isNull() | (F.col("_t") - prev > gap_seconds), 1).otherwise(0)
+    local = e.withColumn("_new", starts).withColumn(
+        "_i", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)) - 1
+    )
+    per_bucket = local.groupBy(key, "_b").agg(
+        F.max("_i").alias("_last_i"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t")
+    )
+    wb = Window.partitionBy(key).orderBy("_b")
+    prev_last = F.lag("_last_t").over(wb)
+    cont = F.when(prev_last.isNotNull() & (F.col("_first_t") - prev_last <= gap_seconds), 1).otherwise(0)
+    n_b = F.col("_last_i") + 1
+    per_bucket = per_bucket.withColumn("_c", cont).withColumn(
+        "_total", F.sum(n_b - F.col("_c")).over(wb.rowsBetween(Window.unboundedPreceding, 0))
+    ).select(key, "_b", (F.col("_total") - n_b).alias("_base"))
+    numbered = local.join(per_bucket, [key, "_b"]).withColumn("_sid", F.col("_base") + F.col("_i"))
+    aggs = [F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("events")]
+    if distinct_col:
+        aggs.append(F.count_distinct("_d").alias("distinct_events"))
+    out = numbered.groupBy(key, "_sid").agg(*aggs)
+    cols = [key, F.timestamp_seconds("_s").alias("session_start"), F.timestamp_seconds("_e").alias("session_end"), "events"]
+    return out.select(*cols, *(["distinct_events"] if distinct_col else []))
