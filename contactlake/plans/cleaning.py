@@ -191,7 +191,7 @@ _CUSTOMER_RAW_COLS = [f.name for f in schemas.CUSTOMERS_RAW.fields]
 _APP_RAW_COLS = [f.name for f in schemas.APP_LOGS_RAW.fields]
 _CALL_RAW_COLS = [f.name for f in schemas.CALLS_RAW.fields]
 
-COMPLAINT_ROWS_SQL = f"""
+_COMPLAINT_ROWS_SQL = f"""
 WITH d AS ({_sql_dedup('complaint_tickets', 'id_reclamo', _COMPLAINT_RAW_COLS)}),
 p AS (
   SELECT * REPLACE ({sql_parse_ts('fecha_apertura')} AS fecha_apertura, {sql_parse_ts('fecha_cierre')} AS fecha_cierre)
@@ -219,7 +219,7 @@ SELECT r.id_cliente, r.id_reclamo, r.fecha_apertura, r.fecha_cierre, r.tipo_recl
   r.resuelto_primer_contacto, r.reabierto_7dias, r.csat_score,
   c.nombre AS nombre_cliente, c.tipo_plan AS tipo_plan_cliente, c.region AS region_cliente,
   c.fecha_alta AS fecha_alta_cliente
-FROM ({COMPLAINT_ROWS_SQL}) r LEFT JOIN customer_profiles c ON r.id_cliente = c.id_cliente
+FROM ({_COMPLAINT_ROWS_SQL}) r LEFT JOIN customer_profiles c ON r.id_cliente = c.id_cliente
 """
 
 CLEAN_CUSTOMERS_SQL = f"""
