@@ -1,7 +1,9 @@
 """Approximate reports: sketches that keep memory bounded however large the input.
 
-* distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-  relative standard deviation, so a 5% error bound holds with a wide margin;
+* distinct counts use DataSketches HLL sketches (``hll_sketch_agg``) with
+  lgConfigK 14 (16 KB per group, about 0.8% relative standard error, so a 5%
+  bound is six standard errors); small groups stay in the sketch's exact
+  coupon-list mode, and sketches merge, so daily sketches roll up to months;
 * quantiles use Spark's Greenwald-Khanna summary (``percentile_approx``) with
   accuracy 10,000, i.e. a rank error of at most 0.0001 x n, and always return
   an actual value of the column;
@@ -16,17 +18,22 @@ from pyspark.sql import functions as F
 from contactlake.functions.timeparse import utc_date
 from contactlake.plans.cleaning import CleanTables
 
-DISTINCT_RSD = 0.01
+HLL_LG_K = 14
 QUANTILE_ACCURACY = 10_000
 HEAVY_SHARE = 0.01
 
 
+def _distinct_estimate(c: str):
+    """Estimated distinct non-null values of ``c`` from an HLL sketch."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), HLL_LG_K)).cast("double")
+
+
 def approx_distinct_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per intake channel: complaints and an estimate of distinct complaining customers."""
     df = CleanTables(spark, data_dir).complaints
     return df.groupBy("canal_ingreso").agg(
         F.count(F.lit(1)).alias("complaints"),
-        F.approx_count_distinct("id_cliente", DISTINCT_RSD).cast("double").alias("customers_approx"),
+        _distinct_estimate("id_cliente").alias("customers_approx"),
     )
 
 
@@ -54,5 +61,5 @@ def approx_daily_unique_app_users(spark: SparkSession, data_dir: str) -> DataFra
     logs = CleanTables(spark, data_dir).app_logs
     return logs.groupBy(utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
-        F.approx_count_distinct("id_cliente", DISTINCT_RSD).cast("double").alias("users_approx"),
+        _distinct_estimate("id_cliente").alias("users_approx"),
     )

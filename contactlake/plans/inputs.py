@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,23 +10,41 @@ from contactlake import schemas
 from contactlake.session import read_table
 
 
-@dataclass(frozen=True)
 class RawTables:
-    customers: DataFrame
-    complaints: DataFrame
-    app_logs: DataFrame
-    calls: DataFrame
-    type_catalog: DataFrame
-    service_areas: DataFrame
+    """Lazy DataFrames over the raw tables in ``data_dir``; a table is opened only when used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def _read(self, name: str, schema) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name, schema)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return self._read("customer_profiles", schemas.CUSTOMERS_RAW)
+
+    @cached_property
+    def complaints(self) -> DataFrame:
+        return self._read("complaint_tickets", schemas.COMPLAINTS_RAW)
+
+    @cached_property
+    def app_logs(self) -> DataFrame:
+        return self._read("app_log_events", schemas.APP_LOGS_RAW)
+
+    @cached_property
+    def calls(self) -> DataFrame:
+        return self._read("call_center_contacts", schemas.CALLS_RAW)
+
+    @cached_property
+    def type_catalog(self) -> DataFrame:
+        return self._read(schemas.TYPE_CATALOG_TABLE, schemas.TYPE_CATALOG)
+
+    @cached_property
+    def service_areas(self) -> DataFrame:
+        return self._read(schemas.SERVICE_AREAS_TABLE, schemas.SERVICE_AREAS)
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> RawTables:
-    """Lazy DataFrames over the raw tables in ``data_dir``."""
-    return RawTables(
-        customers=read_table(spark, data_dir, "customer_profiles", schemas.CUSTOMERS_RAW),
-        complaints=read_table(spark, data_dir, "complaint_tickets", schemas.COMPLAINTS_RAW),
-        app_logs=read_table(spark, data_dir, "app_log_events", schemas.APP_LOGS_RAW),
-        calls=read_table(spark, data_dir, "call_center_contacts", schemas.CALLS_RAW),
-        type_catalog=read_table(spark, data_dir, schemas.TYPE_CATALOG_TABLE, schemas.TYPE_CATALOG),
-        service_areas=read_table(spark, data_dir, schemas.SERVICE_AREAS_TABLE, schemas.SERVICE_AREAS),
-    )
+    """The raw tables of ``data_dir``."""
+    return RawTables(spark, data_dir)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from contactlake import schemas
 from contactlake.operators.lookup import bounded_broadcast
@@ -71,7 +72,7 @@ def _rows(spark: SparkSession, n: int) -> DataFrame:
 def _indexed(df: DataFrame, order_cols: list[str], index_col: str) -> DataFrame:
     """Contiguous 0-based index in the total order of ``order_cols`` (zipWithIndex over a sorted table)."""
     ordered = df.orderBy(*order_cols)
-    schema = ordered.schema.add(index_col, "long")
+    schema = StructType([*ordered.schema.fields, StructField(index_col, LongType(), False)])
     return ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])).toDF(schema)
 
 

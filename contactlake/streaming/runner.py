@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from contactlake.session import table_path, work_dir
 
@@ -77,7 +77,7 @@ def read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.parquet(sink)
     except Exception:
-        return spark.createDataFrame([], schema.add(EPOCH, "int"))
+        return spark.createDataFrame([], StructType([*schema.fields, StructField(EPOCH, IntegerType())]))
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: str = EPOCH) -> DataFrame:
