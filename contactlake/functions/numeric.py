@@ -45,14 +45,32 @@ def half_up_quotient(num: Column, den: Column, digits: int) -> Column:
     return _rounded(_dec(_dec(num) * F.lit(10**digits)), _dec(den), digits)
 
 
+def half_up_quotient_rowwise(num: Column, den: Column, digits: int) -> Column:
+    """Per-row form of ``half_up_quotient`` in BIGINT arithmetic (no DECIMAL objects).
+
+    Exact while 2 * |num| * 10^digits + den stays below 2^53, which holds for
+    durations in seconds and call times; aggregates use ``half_up_quotient``.
+    """
+    n = num.cast("long") * F.lit(10**digits)
+    d = den.cast("long")
+    a = F.abs(n) * 2 + d
+    b = d * 2
+    q = ((a - F.pmod(a, b)) / b).cast("long")
+    return F.when(d != 0, (F.signum(n) * q) / F.lit(float(10**digits)))
+
+
 def half_up_ratio_pct(hits: Column, total: Column, digits: int = 2) -> Column:
     """100 * hits / total rounded half-up; null when total is 0."""
     return half_up_quotient(_dec(hits) * 100, total, digits)
 
 
 def scaled_units(c: Column | str, value_scale: int) -> Column:
-    """A value with at most ``value_scale`` decimals as an exact integer of its unit."""
-    return _dec(F.round(_col(c) * F.lit(10**value_scale)))
+    """A value with at most ``value_scale`` decimals as an exact BIGINT count of its unit.
+
+    Sums of these stay in BIGINT (ANSI mode raises rather than wraps on overflow);
+    only the final per-group rounding uses DECIMAL.
+    """
+    return F.round(_col(c) * F.lit(10**value_scale)).cast("long")
 
 
 def half_up_mean_of(total_units: Column, count: Column, value_scale: int, digits: int) -> Column:

@@ -3,9 +3,10 @@
 Exported times are text meant as UTC. A value counts when it *starts* with
 ``yyyy-M-d H:m:s`` (one- or two-digit fields after the year); anything after
 that prefix is ignored, so milliseconds or trailing words do not matter.
-Impossible dates and other text give null. Parsing goes through
-``try_make_timestamp(..., 'UTC')`` so the result is the same instant whatever
-``spark.sql.session.timeZone`` is, and never raises under ANSI mode.
+Impossible dates and other text give null. The prefix is taken with one
+regular expression and parsed with an explicit ``+00:00`` offset, so the result
+is the same instant whatever ``spark.sql.session.timeZone`` is; ``try_``
+parsing never raises under ANSI mode.
 """
 
 from __future__ import annotations
@@ -23,11 +24,8 @@ def _col(c: Column | str) -> Column:
 
 def parse_utc_timestamp(c: Column | str) -> Column:
     """Parse exported text into a TIMESTAMP (UTC instant), or null."""
-    text = _col(c)
-    y, mo, d, h, mi, s = (F.regexp_extract(text, TIMESTAMP_PREFIX, i).try_cast("int") for i in range(1, 7))
-    ts = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
-    # make_timestamp rolls second 60 into the next minute; the rule calls it impossible.
-    return F.when(s < 60, ts)
+    prefix = F.regexp_extract(_col(c), TIMESTAMP_PREFIX, 0)
+    return F.try_to_timestamp(F.concat(prefix, F.lit("+00:00")), F.lit("yyyy-M-d H:m:sXXX"))
 
 
 def epoch_seconds(c: Column | str) -> Column:

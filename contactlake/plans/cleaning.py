@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake import schemas
-from contactlake.functions.numeric import half_up_quotient, sql_half_up_quotient
+from contactlake.functions.numeric import half_up_quotient_rowwise, sql_half_up_quotient
 from contactlake.functions.text import blank_to, normalize_text, trim_spaces
 from contactlake.functions.timeparse import TIMESTAMP_PREFIX, epoch_seconds, parse_utc_timestamp
 from contactlake.operators.dedup import dedup_by_key
@@ -69,7 +69,7 @@ def complaint_rows(complaints_raw: DataFrame, type_catalog: DataFrame, deduplica
     seconds = epoch_seconds("fecha_cierre") - epoch_seconds("fecha_apertura")
     df = (
         df.withColumn("canal_ingreso", blank_to("canal_ingreso", schemas.UNKNOWN_CHANNEL))
-        .withColumn("duracion_horas", half_up_quotient(seconds, F.lit(3600), 2))
+        .withColumn("duracion_horas", half_up_quotient_rowwise(seconds, F.lit(3600), 2))
         .where(F.col("duracion_horas") > 0)
         .withColumn("resuelto_primer_contacto", F.col("num_reescalamientos") == 0)
         .withColumn("csat_score", nan_to_null("csat_score"))
@@ -115,7 +115,7 @@ def call_rows(calls: DataFrame) -> DataFrame:
     df = calls.withColumn("fecha_llamada", parse_utc_timestamp("fecha_llamada"))
     df = df.where((F.col("tiempo_espera_seg") >= 0) & (F.col("tiempo_atencion_seg") > 0))
     total = F.col("tiempo_espera_seg") + F.col("tiempo_atencion_seg")
-    return df.withColumn("tiempo_total_min", half_up_quotient(total, F.lit(60), 2)).withColumn(
+    return df.withColumn("tiempo_total_min", half_up_quotient_rowwise(total, F.lit(60), 2)).withColumn(
         "resultado", normalize_text("resultado")
     )
 

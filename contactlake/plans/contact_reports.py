@@ -9,7 +9,7 @@ from contactlake import schemas
 from contactlake.functions.numeric import (
     half_up_mean,
     half_up_mean_of,
-    half_up_quotient,
+    half_up_quotient_rowwise,
     half_up_ratio_pct,
     scaled_units,
     sql_half_up_mean,
@@ -284,7 +284,7 @@ def fault_report_before_complaint(spark: SparkSession, data_dir: str) -> DataFra
     )
     secs = F.unix_seconds(F.col("fecha_apertura")) - F.unix_seconds(F.col("fault_time"))
     return complaints.join(found, "id_reclamo", "left").select(
-        "id_reclamo", "id_log", "fault_time", half_up_quotient(secs, F.lit(3600), 2).alias("hours_before"), "tipo_falla",
+        "id_reclamo", "id_log", "fault_time", half_up_quotient_rowwise(secs, F.lit(3600), 2).alias("hours_before"), "tipo_falla",
     )
 
 
