@@ -1,8 +1,11 @@
 """Joins to small reference tables.
 
-A reference table is broadcast only after its row count has been checked
-against ``max_rows``; a larger one falls back to an ordinary shuffle join, so a
-catalogue that grows never overwhelms executors.
+Reference tables read from files (the type catalogue, the service areas) are
+joined plainly: Spark's planner knows their file size and broadcasts them only
+while that size is under ``spark.sql.autoBroadcastJoinThreshold``, falling back
+to a shuffle join beyond it, and adaptive execution re-checks the size at run
+time. ``bounded_broadcast`` is for derived tables whose size Spark cannot
+estimate: it counts rows first and broadcasts only under a fixed bound.
 """
 
 from __future__ import annotations
@@ -38,7 +41,7 @@ def map_through_catalog(
     out_col = out_col or column
     cat = catalog.select(F.col(key_col).alias("_cat_key"), F.col(value_col).alias("_cat_value"))
     joined = df.withColumn("_match_key", match_key(F.col(column))).join(
-        bounded_broadcast(cat), F.col("_match_key") == F.col("_cat_key"), "left"
+        cat, F.col("_match_key") == F.col("_cat_key"), "left"
     )
     mapped = F.coalesce(F.col("_cat_value"), F.lit(default))
     cols = [mapped.alias(out_col) if c == out_col else F.col(c) for c in df.columns]
@@ -59,7 +62,7 @@ def reference_spelling_map(ref: DataFrame, column: str) -> DataFrame:
 def canonicalize(df: DataFrame, column: str, ref: DataFrame, ref_column: str, out_col: str | None = None) -> DataFrame:
     """Reference spelling of ``column`` matched ignoring case and edge spaces, else the trimmed value."""
     out_col = out_col or column
-    m = bounded_broadcast(reference_spelling_map(ref, ref_column))
+    m = reference_spelling_map(ref, ref_column)
     key = F.lower(F.btrim(F.col(column), F.lit(" ")))
     joined = df.withColumn("_val_key", key).join(m, F.col("_val_key") == F.col("_ref_key"), "left")
     value = F.when(F.col(column).isNotNull(), F.coalesce(F.col("_ref_value"), F.btrim(F.col(column), F.lit(" "))))

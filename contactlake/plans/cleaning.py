@@ -54,9 +54,8 @@ def complaint_rows(complaints_raw: DataFrame, type_catalog: DataFrame, deduplica
     """Row rules and transformations of complaints, without the customer columns."""
     df = dedup_by_key(complaints_raw, "id_reclamo") if deduplicate else complaints_raw
     df = df.where(F.col("id_cliente").isNotNull() & F.col("fecha_apertura").isNotNull())
-    df = df.withColumn("fecha_apertura", parse_utc_timestamp("fecha_apertura")).withColumn(
-        "fecha_cierre", parse_utc_timestamp("fecha_cierre")
-    )
+    parsed = {"fecha_apertura": parse_utc_timestamp("fecha_apertura"), "fecha_cierre": parse_utc_timestamp("fecha_cierre")}
+    df = df.select(*[parsed[c].alias(c) if c in parsed else F.col(c) for c in df.columns])
     df = df.where(
         F.col("fecha_apertura").isNotNull()
         & F.col("fecha_cierre").isNotNull()
@@ -67,14 +66,14 @@ def complaint_rows(complaints_raw: DataFrame, type_catalog: DataFrame, deduplica
         normalize_text, schemas.DEFAULT_COMPLAINT_TYPE,
     )
     seconds = epoch_seconds("fecha_cierre") - epoch_seconds("fecha_apertura")
-    df = (
-        df.withColumn("canal_ingreso", blank_to("canal_ingreso", schemas.UNKNOWN_CHANNEL))
-        .withColumn("duracion_horas", half_up_quotient_rowwise(seconds, F.lit(3600), 2))
-        .where(F.col("duracion_horas") > 0)
-        .withColumn("resuelto_primer_contacto", F.col("num_reescalamientos") == 0)
-        .withColumn("csat_score", nan_to_null("csat_score"))
-    )
-    return df
+    derived = {
+        "canal_ingreso": blank_to("canal_ingreso", schemas.UNKNOWN_CHANNEL),
+        "duracion_horas": half_up_quotient_rowwise(seconds, F.lit(3600), 2),
+        "resuelto_primer_contacto": F.col("num_reescalamientos") == 0,
+        "csat_score": nan_to_null("csat_score"),
+    }
+    df = df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in df.columns])
+    return df.where(F.col("duracion_horas") > 0)
 
 
 def enrich_with_customers(complaints: DataFrame, customers_raw: DataFrame) -> DataFrame:
@@ -92,18 +91,16 @@ def clean_complaints_df(complaints_raw: DataFrame, customers_raw: DataFrame, typ
 def clean_customers_df(customers_raw: DataFrame) -> DataFrame:
     df = dedup_by_key(customers_raw, "id_cliente")
     df = df.where(F.col("id_cliente").isNotNull() & F.col("nombre").isNotNull())
-    return (
-        df.withColumn("region", trim_spaces("region"))
-        .withColumn("departamento", trim_spaces("departamento"))
-        .withColumn("tipo_plan", normalize_text("tipo_plan"))
-    )
+    derived = {"region": trim_spaces("region"), "departamento": trim_spaces("departamento"),
+               "tipo_plan": normalize_text("tipo_plan")}
+    return df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in df.columns])
 
 
 def app_log_rows(app_logs: DataFrame) -> DataFrame:
     """Per-row rules of app logs (everything but deduplication)."""
-    df = app_logs.withColumn("timestamp", parse_utc_timestamp("timestamp"))
+    df = app_logs.select(*[parse_utc_timestamp(c).alias(c) if c == "timestamp" else F.col(c) for c in app_logs.columns])
     df = df.where(F.col("id_cliente").isNotNull() & F.col("timestamp").isNotNull())
-    return df.withColumn("evento", normalize_text("evento"))
+    return df.select(*[normalize_text(c).alias(c) if c == "evento" else F.col(c) for c in df.columns])
 
 
 def clean_app_logs_df(app_logs_raw: DataFrame) -> DataFrame:
@@ -112,11 +109,12 @@ def clean_app_logs_df(app_logs_raw: DataFrame) -> DataFrame:
 
 def call_rows(calls: DataFrame) -> DataFrame:
     """Per-row rules of call-centre contacts (everything but deduplication)."""
-    df = calls.withColumn("fecha_llamada", parse_utc_timestamp("fecha_llamada"))
-    df = df.where((F.col("tiempo_espera_seg") >= 0) & (F.col("tiempo_atencion_seg") > 0))
+    df = calls.where((F.col("tiempo_espera_seg") >= 0) & (F.col("tiempo_atencion_seg") > 0))
     total = F.col("tiempo_espera_seg") + F.col("tiempo_atencion_seg")
-    return df.withColumn("tiempo_total_min", half_up_quotient_rowwise(total, F.lit(60), 2)).withColumn(
-        "resultado", normalize_text("resultado")
+    derived = {"fecha_llamada": parse_utc_timestamp("fecha_llamada"), "resultado": normalize_text("resultado")}
+    return df.select(
+        *[derived[c].alias(c) if c in derived else F.col(c) for c in df.columns],
+        half_up_quotient_rowwise(total, F.lit(60), 2).alias("tiempo_total_min"),
     )
 
 

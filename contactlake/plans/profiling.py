@@ -11,7 +11,7 @@ from contactlake import schemas
 from contactlake.functions.text import normalize_text
 from contactlake.functions.timeparse import parse_utc_timestamp
 from contactlake.operators.dedup import dedup_by_key
-from contactlake.operators.lookup import bounded_broadcast, map_through_catalog
+from contactlake.operators.lookup import map_through_catalog
 from contactlake.operators.profiling import (
     duplicate_key_total,
     hash_sample,
@@ -291,10 +291,8 @@ def region_area_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     areas = t.raw.service_areas
     pairs = t.customers.groupBy("region", "departamento").agg(F.count(F.lit(1)).alias("rows"))
-    known_pairs = bounded_broadcast(
-        areas.select(F.lower("region").alias("_r"), F.lower("departamento").alias("_d")).distinct()
-    )
-    known_regions = bounded_broadcast(areas.select(F.lower("region").alias("_kr")).distinct())
+    known_pairs = areas.select(F.lower("region").alias("_r"), F.lower("departamento").alias("_d")).distinct()
+    known_regions = areas.select(F.lower("region").alias("_kr")).distinct()
     bad = pairs.join(
         known_pairs, (F.lower(F.col("region")) == F.col("_r")) & (F.lower(F.col("departamento")) == F.col("_d")),
         "left_anti",

@@ -26,7 +26,7 @@ from contactlake.operators.aggregates import (
     share_of_total,
     top_k,
 )
-from contactlake.operators.lookup import bounded_broadcast, canonicalize, reference_spelling_map
+from contactlake.operators.lookup import canonicalize, reference_spelling_map
 from contactlake.plans.cleaning import CLEAN_TABLES_CTE, CleanTables
 
 _Q = CLEAN_TABLES_CTE
