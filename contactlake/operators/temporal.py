@@ -14,7 +14,10 @@ buckets of ``bucket_seconds``:
 * left rows are then matched to that table on the exact (key, bucket), a join
   with one right row per key, so no pair of rows is ever formed.
 
-All times are whole epoch seconds (``unix_seconds``).
+All times are whole epoch seconds (``unix_seconds``). Buckets default to one
+hour: a window partition then holds one key's rows of one hour, which stays
+small even for a key with a third of all rows, while the per-(key, bucket)
+table never has more rows than the inputs.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY = 86400
+HOUR = 3600
 
 
 def _bucket(c: str, bucket_seconds: int):
@@ -51,7 +55,7 @@ def count_following(
     point_time: str,
     event_time: str,
     horizon_seconds: int,
-    bucket_seconds: int = DAY,
+    bucket_seconds: int = HOUR,
 ) -> DataFrame:
     """For each point: events of the same key with time in (t, t + horizon], and the first such time.
 
@@ -115,7 +119,7 @@ def latest_preceding(
     event_time: str,
     horizon_seconds: int,
     payload: Sequence[str],
-    bucket_seconds: int = DAY,
+    bucket_seconds: int = HOUR,
 ) -> DataFrame:
     """For each point: the latest event of the same key with time in [t - horizon, t].
 
@@ -164,7 +168,7 @@ def sessionize(
     key: str,
     time_col: str,
     gap_seconds: int,
-    bucket_seconds: int = DAY,
+    bucket_seconds: int = HOUR,
     distinct_col: str | None = None,
 ) -> DataFrame:
     """Sessions: maximal runs of a key's events where each follows the previous by at most the gap.

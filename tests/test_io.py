@@ -113,7 +113,7 @@ def test_clustered_write_reads_back_whole(spark, scratch_dir):
         F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 3600).alias("fecha_apertura"),
         (F.col("id") % 3).cast("string").alias("canal_ingreso"), (F.col("id") % 5).cast("string").alias("region"),
     )
-    out = clustered(df, "fecha_apertura", [("canal_ingreso", False), ("region", False), ("fecha_apertura", True)], 4)
+    out = clustered(df, "fecha_apertura", [("canal_ingreso", False), ("region", False), ("fecha_apertura", True)])
     path = os.path.join(scratch_dir, "by_month")
     out.write.partitionBy("mes").parquet(path)
     back = spark.read.parquet(path)
