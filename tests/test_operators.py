@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from contactlake.operators.aggregates import nearest_rank_percentiles, top_k
 from contactlake.operators.dedup import dedup_by_key
 from contactlake.operators.graph import connected_components
-from contactlake.operators.profiling import hash_sample, orphan_keys, repetition_profile
+from contactlake.operators.profiling import existing_keys, hash_sample, orphan_keys, repetition_profile
 from contactlake.operators.temporal import count_following, latest_preceding, sessionize
 
 EPOCH = datetime.datetime(2024, 1, 1)
@@ -52,6 +52,7 @@ def test_orphan_keys_exact_match(spark):
     parent = spark.createDataFrame([("CLI1",)], "id_cliente string")
     got = {r.id_cliente: r.rows for r in orphan_keys(child, parent, "id_cliente").collect()}
     assert got == {"cli1": 1, " CLI1": 1, "CLI9": 2}
+    assert [r.id_cliente for r in existing_keys(child, parent, "id_cliente").collect()] == ["CLI1"]
 
 
 def test_hash_sample_is_smallest_md5(spark):
