@@ -430,3 +430,39 @@ SELECT id_log, CASE WHEN {_sql_obj('detalle_json')} THEN detalle_json ELSE '{{}}
   {_sql_obj('detalle_json')} AS is_object
 FROM app_log_events
 """
+
+
+def fault_to_complaint_rate(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
+    """Per fault type: in-app fault reports, and how many were followed by a complaint within 7 days.
+
+    Shows how often a network problem seen in the app turns into a formal
+    complaint. The follow-up complaint must be opened strictly after the report
+    and at most ``window_days`` days later, by exactly the same customer id.
+    """
+    t = CleanTables(spark, data_dir)
+    faults = app_payload_fields_df(t.app_logs).where(F.col("evento") == "reporte_falla").select(
+        "id_log", "id_cliente", "timestamp", "tipo_falla"
+    )
+    complaints = t.complaints.where(F.col("id_reclamo").isNotNull()).select(
+        "id_reclamo", "id_cliente", "fecha_apertura"
+    ).distinct().select("id_cliente", "fecha_apertura")
+    followed = count_following(
+        faults, ["id_log"], complaints, "id_cliente", "timestamp", "fecha_apertura", window_days * 86400
+    )
+    df = faults.join(followed, "id_log", "left")
+    hit = F.count_if(F.coalesce(F.col("events_in_range"), F.lit(0)) > 0)
+    return df.groupBy("tipo_falla").agg(
+        rows().alias("reports"), hit.alias("followed_by_complaint"), half_up_ratio_pct(hit, rows()).alias("conversion_pct")
+    )
+
+
+FAULT_TO_COMPLAINT_RATE_SQL = f"""{_Q},
+f AS (SELECT id_log, id_cliente, timestamp, {_sql_field('detalle_json', 'tipo_falla', ('VARCHAR',), 'VARCHAR')} AS tipo_falla
+      FROM clean_app_logs WHERE evento = 'reporte_falla'),
+c AS (SELECT DISTINCT id_reclamo, id_cliente, fecha_apertura FROM clean_complaints WHERE id_reclamo IS NOT NULL),
+m AS (SELECT f.*, EXISTS (SELECT 1 FROM c WHERE c.id_cliente = f.id_cliente AND c.fecha_apertura > f.timestamp
+        AND c.fecha_apertura <= f.timestamp + INTERVAL 604800 SECOND) AS hit FROM f)
+SELECT tipo_falla, count(*) AS reports, count_if(hit) AS followed_by_complaint,
+  {_sql_pct('count_if(hit)', 'count(*)')} AS conversion_pct
+FROM m GROUP BY tipo_falla
+"""

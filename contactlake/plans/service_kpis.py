@@ -346,3 +346,44 @@ SELECT column_name, coalesce(list(value ORDER BY value) FILTER (WHERE value IS N
   bool_or(value IS NULL) AS has_null, count(value) AS n_values
 FROM d GROUP BY column_name
 """
+
+
+REPEAT_WINDOW_DAYS = 30
+
+
+def repeat_complaint_rate(spark: SparkSession, data_dir: str, window_days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per opening month: complaints followed by another complaint of the same customer within 30 days.
+
+    A standard service-quality indicator: a repeat complaint means the first one
+    was not really solved. Each complaint id counts once; the follow-up must be
+    opened strictly after it and at most ``window_days`` days later. The lookup
+    uses the bucketed range count, so no customer's complaints are paired.
+    """
+    from contactlake.operators.temporal import count_following
+
+    t = CleanTables(spark, data_dir)
+    complaints = t.complaints.where(F.col("id_reclamo").isNotNull()).select(
+        "id_reclamo", "id_cliente", "fecha_apertura"
+    ).distinct()
+    followed = count_following(
+        complaints, ["id_reclamo"], complaints.select("id_cliente", F.col("fecha_apertura").alias("later")),
+        "id_cliente", "fecha_apertura", "later", window_days * 86400,
+    )
+    df = complaints.join(followed, "id_reclamo", "left").withColumn("month", utc_month("fecha_apertura"))
+    repeated = F.count_if(F.coalesce(F.col("events_in_range"), F.lit(0)) > 0)
+    return df.groupBy("month").agg(
+        rows().alias("complaints"),
+        repeated.alias("repeated"),
+        half_up_ratio_pct(repeated, rows()).alias("repeat_pct"),
+    )
+
+
+REPEAT_COMPLAINT_RATE_SQL = f"""{_Q},
+c AS (SELECT DISTINCT id_reclamo, id_cliente, fecha_apertura FROM clean_complaints WHERE id_reclamo IS NOT NULL),
+f AS (SELECT c.id_reclamo, c.fecha_apertura,
+        EXISTS (SELECT 1 FROM c AS l WHERE l.id_cliente = c.id_cliente AND l.fecha_apertura > c.fecha_apertura
+                AND l.fecha_apertura <= c.fecha_apertura + INTERVAL 2592000 SECOND) AS rep FROM c)
+SELECT strftime(fecha_apertura, '%Y-%m') AS month, count(*) AS complaints, count_if(rep) AS repeated,
+  {_sql_pct('count_if(rep)', 'count(*)')} AS repeat_pct
+FROM f GROUP BY 1
+"""
