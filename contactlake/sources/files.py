@@ -54,9 +54,24 @@ def write_parquet(
 
 
 def table_bytes(spark: SparkSession, path: str, fmt: str = "parquet") -> int:
-    """Total size of the data files of a table, from Spark's file metadata."""
-    meta = spark.read.format(fmt).load(path).select("_metadata.file_path", "_metadata.file_size").distinct()
-    return int(meta.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0])
+    """Total size of the data files of a table.
+
+    Sizes come from a listing of the table's folder (no row is read); if the
+    filesystem cannot be listed from Python, Spark's per-file metadata is used.
+    """
+    try:
+        from pyarrow import fs as pafs
+
+        uri = path if "://" in path else "file://" + path.removeprefix("file:")
+        filesystem, root = pafs.FileSystem.from_uri(uri)
+        infos = filesystem.get_file_info(pafs.FileSelector(root, recursive=True))
+        return sum(
+            i.size for i in infos
+            if i.type == pafs.FileType.File and not i.base_name.startswith(("_", "."))
+        )
+    except Exception:
+        meta = spark.read.format(fmt).load(path).select("_metadata.file_path", "_metadata.file_size").distinct()
+        return int(meta.agg(F.coalesce(F.sum("file_size"), F.lit(0))).first()[0])
 
 
 def write_csv(df: DataFrame, path: str) -> int:
