@@ -20,7 +20,9 @@ valid twin; the survivor is the smallest row by its other columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake import schemas
@@ -30,6 +32,10 @@ from contactlake.functions.timeparse import TIMESTAMP_PREFIX, epoch_seconds, par
 from contactlake.operators.dedup import dedup_by_key
 from contactlake.operators.lookup import map_through_catalog
 from contactlake.plans.inputs import load_raw
+from contactlake.session import work_dir
+from contactlake.sources.files import write_parquet
+
+log = logging.getLogger(__name__)
 
 CUSTOMER_ATTRIBUTES = {
     "nombre": "nombre_cliente",
@@ -148,24 +154,46 @@ class CleanTables:
         return getattr(self, name)
 
 
+def write_clean_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Clean one raw table, replace its clean table under the work folder, and report the counts.
+
+    Rows in (raw rows, repeats included) and rows out are observed during the
+    write itself, so the report costs no extra pass. Returns the written table.
+    """
+    raw = load_raw(spark, data_dir)
+    rows_in = Observation(f"{name}_rows_in")
+    source = {"complaints": raw.complaints, "customers": raw.customers, "app_logs": raw.app_logs, "calls": raw.calls}[name]
+    observed = source.observe(rows_in, F.count(F.lit(1)).alias("rows"))
+    clean = {
+        "complaints": lambda: clean_complaints_df(observed, raw.customers, raw.type_catalog),
+        "customers": lambda: clean_customers_df(observed),
+        "app_logs": lambda: clean_app_logs_df(observed),
+        "calls": lambda: clean_calls_df(observed),
+    }[name]()
+    path = work_dir(spark, data_dir, "clean", name)
+    rows_out = write_parquet(clean, path)
+    log.info("clean %s: rows in %s, rows out %s", name, rows_in.get.get("rows"), rows_out)
+    return spark.read.parquet(path)
+
+
 def clean_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean complaints of ``data_dir``: 18 columns, customer key first."""
-    return CleanTables(spark, data_dir).complaints
+    """Clean complaints of ``data_dir`` (18 columns, customer key first), written and read back."""
+    return write_clean_table(spark, data_dir, "complaints")
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean customers: one row per non-null id_cliente that has a name."""
-    return CleanTables(spark, data_dir).customers
+    """Clean customers: one row per non-null id_cliente that has a name; written and read back."""
+    return write_clean_table(spark, data_dir, "customers")
 
 
 def clean_app_logs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean app logs: one row per id_log with a customer and a valid time."""
-    return CleanTables(spark, data_dir).app_logs
+    """Clean app logs: one row per id_log with a customer and a valid time; written and read back."""
+    return write_clean_table(spark, data_dir, "app_logs")
 
 
 def clean_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean call-centre contacts with valid wait and handling times."""
-    return CleanTables(spark, data_dir).calls
+    """Clean call-centre contacts with valid wait and handling times; written and read back."""
+    return write_clean_table(spark, data_dir, "calls")
 
 
 # ---------------------------------------------------------------------------
