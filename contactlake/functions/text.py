@@ -34,8 +34,3 @@ def blank_to(c: Column | str, default: str) -> Column:
 def strip_all_spaces(c: Column | str) -> Column:
     """Remove every U+0020 space, for phone numbers written in groups."""
     return F.regexp_replace(_col(c), " ", "")
-
-
-def reference_spelling(value: Column, reference: Column) -> Column:
-    """Pick the reference spelling when one matched, else the space-trimmed value."""
-    return F.coalesce(reference, trim_spaces(value))

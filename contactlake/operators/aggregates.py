@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactlake.functions.numeric import half_up_mean, half_up_quotient, half_up_ratio_pct
+from contactlake.functions.numeric import half_up_mean, half_up_ratio_pct
 
 
 def rows() -> Column:
@@ -69,11 +69,3 @@ def nearest_rank_percentiles(
         hit = F.col("_cum") * F.lit(frac.denominator) >= F.col("_tot") * F.lit(frac.numerator)
         aggs.append(F.min(F.when(hit, F.col(value_col))).alias(name))
     return ranked.groupBy(*g).agg(*aggs)
-
-
-def mean_rounded(col: str, value_scale: int, digits: int) -> Column:
-    return half_up_mean(col, value_scale, digits)
-
-
-def ratio(num: Column, den: Column, digits: int) -> Column:
-    return half_up_quotient(num, den, digits)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake import schemas
 from contactlake.functions.numeric import (
     half_up_mean,
     half_up_mean_of,

@@ -87,13 +87,14 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     raw = t.raw
     deduped = dedup_by_key(raw.complaints.select("id_reclamo", "id_cliente", "fecha_apertura"), "id_reclamo")
+    rows_in = raw.complaints.select(F.count(F.lit(1))).scalar()
     complaints = deduped.agg(
         F.count(F.lit(1)).alias("_distinct"),
         F.count_if(F.col("id_cliente").isNull() | F.col("fecha_apertura").isNull()).alias("incomplete_removed"),
     ).select(
         F.lit("complaints").alias("table_name"),
-        raw.complaints.select(F.count(F.lit(1))).scalar().alias("rows_in"),
-        (raw.complaints.select(F.count(F.lit(1))).scalar() - F.col("_distinct")).alias("duplicates_removed"),
+        rows_in.alias("rows_in"),
+        (rows_in - F.col("_distinct")).alias("duplicates_removed"),
         F.col("incomplete_removed"),
         t.complaints.select(F.count(F.lit(1))).scalar().alias("rows_out"),
     )

@@ -16,7 +16,7 @@ from contactlake.functions.numeric import (
     sql_half_up_mean,
     sql_half_up_quotient,
 )
-from contactlake.functions.timeparse import parse_utc_timestamp, utc_date, utc_month
+from contactlake.functions.timeparse import utc_date, utc_month
 from contactlake.functions.text import trim_spaces
 from contactlake.operators.aggregates import (
     nearest_rank_percentiles,

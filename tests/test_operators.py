@@ -6,7 +6,6 @@ import datetime
 import random
 from collections import defaultdict
 
-from pyspark.sql import functions as F
 
 from contactlake.operators.aggregates import nearest_rank_percentiles, top_k
 from contactlake.operators.dedup import dedup_by_key
