@@ -47,3 +47,28 @@ def test_models_score_every_held_out_complaint(spark, sf_mid):
     assert forecast.where(F.col("forecast_complaints") < 0).count() == 0 and forecast.count() > 0
     segments = models.customer_segments(spark, sf_mid)
     assert segments.count() == t.customers.count()
+
+
+def test_models_meet_held_out_quality_at_scale(spark):
+    import os
+
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator, RegressionEvaluator
+
+    from tests.conftest import data_root
+
+    big = os.path.join(data_root(), "sf0.1")
+    clean = CleanTables(spark, big).complaints.where(F.col("id_reclamo").isNotNull())
+    labels = clean.where(F.col("reabierto_7dias").isNotNull()).groupBy("id_reclamo").agg(
+        F.min(F.col("reabierto_7dias").cast("double")).alias("label"))
+    scored = models.reopen_risk_model(spark, big).join(labels, "id_reclamo")
+    assert scored.count() >= 2000
+    auc = BinaryClassificationEvaluator(rawPredictionCol="reopen_probability", labelCol="label").evaluate(scored)
+    assert auc >= 0.66
+
+    scores = clean.where(F.col("csat_score").between(1.0, 5.0)).groupBy("id_reclamo").agg(F.min("csat_score").alias("y"))
+    train_mean = scores.where(~F.col("id_reclamo").rlike("[01]$")).agg(F.avg("y")).first()[0]
+    pred = models.csat_prediction(spark, big).join(scores, "id_reclamo").withColumn("mean", F.lit(train_mean))
+    assert pred.count() >= 2000
+    rmse = RegressionEvaluator(predictionCol="csat_predicted", labelCol="y", metricName="rmse").evaluate(pred)
+    baseline = RegressionEvaluator(predictionCol="mean", labelCol="y", metricName="rmse").evaluate(pred)
+    assert rmse <= 0.75 and rmse <= 0.85 * baseline
