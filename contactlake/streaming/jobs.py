@@ -31,6 +31,8 @@ from contactlake.plans.cleaning import (
     enrich_with_customers,
 )
 from contactlake.plans.inputs import load_raw
+from contactlake.session import work_dir
+from contactlake.sources.files import write_parquet
 from contactlake.streaming.runner import EPOCH, latest, read_sink, read_stream, run_to_sink
 
 APP_LOG_COLUMNS = [f.name for f in schemas.APP_LOGS_RAW.fields]
@@ -97,13 +99,21 @@ def _with_arrival(batch: DataFrame) -> DataFrame:
 
 
 def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The complaint serving table keyed by id_reclamo after merging every arrival."""
+    """The complaint serving table keyed by id_reclamo after merging every arrival.
+
+    Micro-batches land as epoch folders (merge on read: the latest epoch of an
+    id wins); after the run the merged view is compacted into the serving
+    table, which is replaced as a whole, and returned.
+    """
     raw = read_stream(spark, data_dir, "complaint_tickets", schemas.COMPLAINTS_RAW)
     catalog = load_raw(spark, data_dir).type_catalog
     rows = complaint_rows(raw, catalog, deduplicate=False).where(F.col("id_reclamo").isNotNull())
     rows = rows.select(*COMPLAINT_ROW_COLUMNS)
     sink = run_to_sink(rows, spark, data_dir, "complaint_upsert", prepare=_with_arrival)
-    return latest(read_sink(spark, sink, _schema_of(rows)), ["id_reclamo"], EPOCH).select(*COMPLAINT_ROW_COLUMNS)
+    merged = latest(read_sink(spark, sink, _schema_of(rows)), ["id_reclamo"], EPOCH).select(*COMPLAINT_ROW_COLUMNS)
+    serving = work_dir(spark, data_dir, "streams", "complaint_upsert", "serving")
+    write_parquet(merged, serving)
+    return spark.read.parquet(serving)
 
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
