@@ -102,18 +102,24 @@ def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The complaint serving table keyed by id_reclamo after merging every arrival.
 
     Micro-batches land as epoch folders (merge on read: the latest epoch of an
-    id wins); after the run the merged view is compacted into the serving
-    table, which is replaced as a whole, and returned.
+    id wins); after the run the merged view is compacted into a serving
+    snapshot named by the last epoch it includes. A snapshot is written once
+    and never replaced, so readers of an earlier snapshot are never disturbed.
     """
     raw = read_stream(spark, data_dir, "complaint_tickets", schemas.COMPLAINTS_RAW)
     catalog = load_raw(spark, data_dir).type_catalog
     rows = complaint_rows(raw, catalog, deduplicate=False).where(F.col("id_reclamo").isNotNull())
     rows = rows.select(*COMPLAINT_ROW_COLUMNS)
     sink = run_to_sink(rows, spark, data_dir, "complaint_upsert", prepare=_with_arrival)
-    merged = latest(read_sink(spark, sink, _schema_of(rows)), ["id_reclamo"], EPOCH).select(*COMPLAINT_ROW_COLUMNS)
-    serving = work_dir(spark, data_dir, "streams", "complaint_upsert", "serving")
-    write_parquet(merged, serving)
-    return spark.read.parquet(serving)
+    landed = read_sink(spark, sink, _schema_of(rows))
+    last_epoch = landed.agg(F.max(EPOCH)).first()[0]
+    snapshot = work_dir(spark, data_dir, "streams", "complaint_upsert", "serving", f"{EPOCH}={last_epoch}")
+    try:
+        return spark.read.parquet(snapshot)
+    except Exception:
+        merged = latest(landed, ["id_reclamo"], EPOCH).select(*COMPLAINT_ROW_COLUMNS)
+        write_parquet(merged, snapshot)
+        return spark.read.parquet(snapshot)
 
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
