@@ -33,7 +33,7 @@ from contactlake.plans.cleaning import (
 from contactlake.plans.inputs import load_raw
 from contactlake.session import work_dir
 from contactlake.sources.files import write_parquet
-from contactlake.streaming.runner import EPOCH, latest, read_sink, read_stream, run_to_sink
+from contactlake.streaming.runner import EPOCH, committed, latest, read_sink, read_stream, run_to_sink
 
 APP_LOG_COLUMNS = [f.name for f in schemas.APP_LOGS_RAW.fields]
 COMPLAINT_ROW_COLUMNS = [f.name for f in schemas.COMPLAINTS_RAW.fields]
@@ -114,12 +114,10 @@ def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_sink(spark, sink, _schema_of(rows))
     last_epoch = landed.agg(F.max(EPOCH)).first()[0]
     snapshot = work_dir(spark, data_dir, "streams", "complaint_upsert", "serving", f"{EPOCH}={last_epoch}")
-    try:
-        return spark.read.parquet(snapshot)
-    except Exception:
+    if not committed(snapshot):
         merged = latest(landed, ["id_reclamo"], EPOCH).select(*COMPLAINT_ROW_COLUMNS)
         write_parquet(merged, snapshot)
-        return spark.read.parquet(snapshot)
+    return spark.read.parquet(snapshot)
 
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:

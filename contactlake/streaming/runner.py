@@ -39,6 +39,18 @@ def _is_dir(path: str) -> bool:
         return False
 
 
+def committed(path: str) -> bool:
+    """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
+    try:
+        from pyarrow import fs as pafs
+
+        uri = path if "://" in path else "file://" + path.removeprefix("file:")
+        filesystem, p = pafs.FileSystem.from_uri(uri)
+        return filesystem.get_file_info(p + "/_SUCCESS").type == pafs.FileType.File
+    except Exception:
+        return False
+
+
 def epoch_writer(sink: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
     """foreachBatch function writing each micro-batch to ``sink/epoch=<id>``."""
 
