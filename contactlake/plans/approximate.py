@@ -49,7 +49,7 @@ def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_top_active_customers(spark: SparkSession, data_dir: str, share: float = HEAVY_SHARE) -> DataFrame:
     """Customers holding at least ``share`` of all clean app events, with their event counts."""
-    counts = CleanTables(spark, data_dir).app_logs.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("events"))
+    counts = CleanTables(spark, data_dir).app_logs_without_payload.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("events"))
     total = counts.select(F.sum("events")).scalar()
     return counts.where(F.col("events") >= total * F.lit(share)).select(
         "id_cliente", F.col("events").cast("double").alias("events_approx")
@@ -58,7 +58,7 @@ def approx_top_active_customers(spark: SparkSession, data_dir: str, share: float
 
 def approx_daily_unique_app_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: exact app events and an estimate of distinct active customers."""
-    logs = CleanTables(spark, data_dir).app_logs
+    logs = CleanTables(spark, data_dir).app_logs_without_payload
     return logs.groupBy(utc_date("timestamp").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         _distinct_estimate("id_cliente").alias("users_approx"),

@@ -109,8 +109,24 @@ def app_log_rows(app_logs: DataFrame) -> DataFrame:
     return df.select(*[normalize_text(c).alias(c) if c == "evento" else F.col(c) for c in df.columns])
 
 
+# Survivor order of app-log copies: the payload, the widest column, comes last,
+# so the smallest copy by the other columns is the survivor's prefix (see below).
+APP_LOG_SURVIVOR_ORDER = ["id_cliente", "timestamp", "evento", "canal", "version_app", "sistema_operativo", "detalle_json"]
+
+
 def clean_app_logs_df(app_logs_raw: DataFrame) -> DataFrame:
-    return app_log_rows(dedup_by_key(app_logs_raw, "id_log"))
+    return app_log_rows(dedup_by_key(app_logs_raw, "id_log", APP_LOG_SURVIVOR_ORDER))
+
+
+def clean_app_logs_without_payload_df(app_logs_raw: DataFrame) -> DataFrame:
+    """Clean app logs without ``detalle_json``, never reading the payload column.
+
+    The survivor of each id is chosen by all other columns before the payload,
+    so dropping the payload from the ordering keeps the same values in every
+    other column: reports that do not use payloads skip the widest column.
+    """
+    order = APP_LOG_SURVIVOR_ORDER[:-1]
+    return app_log_rows(dedup_by_key(app_logs_raw.select("id_log", *order), "id_log", order))
 
 
 def call_rows(calls: DataFrame) -> DataFrame:
@@ -146,6 +162,10 @@ class CleanTables:
     def app_logs(self) -> DataFrame:
         return clean_app_logs_df(self.raw.app_logs)
 
+    @property
+    def app_logs_without_payload(self) -> DataFrame:
+        return clean_app_logs_without_payload_df(self.raw.app_logs)
+
     @property
     def calls(self) -> DataFrame:
         return clean_calls_df(self.raw.calls)
@@ -205,6 +225,7 @@ def sql_parse_ts(col: str) -> str:
 
 
 def _sql_dedup(table: str, key: str, columns: list[str]) -> str:
+    """Keep the smallest row per key, comparing ``columns`` in the given order, nulls first."""
     order = ", ".join(f"{c} ASC NULLS FIRST" for c in columns if c != key)
     return (
         f"SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS _rn "
@@ -258,7 +279,7 @@ WHERE id_cliente IS NOT NULL AND nombre IS NOT NULL
 CLEAN_APP_LOGS_SQL = f"""
 SELECT id_log, id_cliente, ts AS timestamp, lower(trim(evento, ' ')) AS evento, detalle_json, canal,
   version_app, sistema_operativo
-FROM (SELECT *, {sql_parse_ts('timestamp')} AS ts FROM ({_sql_dedup('app_log_events', 'id_log', _APP_RAW_COLS)}))
+FROM (SELECT *, {sql_parse_ts('timestamp')} AS ts FROM ({_sql_dedup('app_log_events', 'id_log', APP_LOG_SURVIVOR_ORDER)}))
 WHERE id_cliente IS NOT NULL AND ts IS NOT NULL
 """
 

@@ -134,7 +134,7 @@ def daily_contact_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         t.complaints.select(utc_date("fecha_apertura").alias("day"), F.lit(1).alias("c"), F.lit(0).alias("k"), F.lit(0).alias("a")),
         t.calls.where(F.col("fecha_llamada").isNotNull()).select(
             utc_date("fecha_llamada").alias("day"), F.lit(0).alias("c"), F.lit(1).alias("k"), F.lit(0).alias("a")),
-        t.app_logs.select(utc_date("timestamp").alias("day"), F.lit(0).alias("c"), F.lit(0).alias("k"), F.lit(1).alias("a")),
+        t.app_logs_without_payload.select(utc_date("timestamp").alias("day"), F.lit(0).alias("c"), F.lit(0).alias("k"), F.lit(1).alias("a")),
     ]
     u = parts[0].unionByName(parts[1]).unionByName(parts[2])
     out = u.groupBy("day").agg(
@@ -161,7 +161,7 @@ def customer_contact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                             F.col("fecha_apertura").alias("ts"), "csat_score")
         .unionByName(t.calls.select("id_cliente", F.lit(1).alias("kind"), F.col("id_atencion").alias("id"),
                                     F.col("fecha_llamada").alias("ts"), F.lit(None).cast("double").alias("csat_score")))
-        .unionByName(t.app_logs.select("id_cliente", F.lit(2).alias("kind"), F.col("id_log").alias("id"),
+        .unionByName(t.app_logs_without_payload.select("id_cliente", F.lit(2).alias("kind"), F.col("id_log").alias("id"),
                                        F.col("timestamp").alias("ts"), F.lit(None).cast("double").alias("csat_score")))
         .where(F.col("id_cliente").isNotNull())
     )
@@ -378,7 +378,7 @@ def app_version(c: str) -> F.Column:
 
 def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly events and distinct users per app version, and each version's share of the month."""
-    logs = CleanTables(spark, data_dir).app_logs.select(
+    logs = CleanTables(spark, data_dir).app_logs_without_payload.select(
         utc_month("timestamp").alias("month"), app_version("version_app").alias("version"), "id_cliente"
     )
     per_user = logs.groupBy("month", "version", "id_cliente").agg(rows().alias("_n"))
@@ -397,7 +397,7 @@ SELECT month, version, events, users, {_sql_pct('events', 'sum(events) OVER (PAR
 
 def top_active_customers(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k customers with the most app events and their share of all app activity."""
-    logs = CleanTables(spark, data_dir).app_logs
+    logs = CleanTables(spark, data_dir).app_logs_without_payload
     counts = logs.groupBy("id_cliente").agg(rows().alias("events"))
     total = counts.select(F.sum("events")).scalar()
     top = top_k(counts, "events", ["id_cliente"], k)

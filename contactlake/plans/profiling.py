@@ -198,7 +198,7 @@ def domain_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Values outside each closed vocabulary in the clean tables, with their row counts."""
     t = CleanTables(spark, data_dir)
     frames = [
-        values_outside(t.by_name(table), column, allowed).select(
+        values_outside(t.app_logs_without_payload if table == "app_logs" else t.by_name(table), column, allowed).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "value", "rows"
         )
         for table, column, allowed in DOMAINS
@@ -225,7 +225,7 @@ def orphan_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     customers = t.customers
     return _union([
-        orphan_keys(t.by_name(name), customers, "id_cliente").select(
+        orphan_keys(t.app_logs_without_payload if name == "app_logs" else t.by_name(name), customers, "id_cliente").select(
             F.lit(name).alias("table_name"), "id_cliente", "rows"
         )
         for name in FACT_TABLES
