@@ -18,9 +18,9 @@ def _split(src: str, dest_dir: str, table: str, parts: int) -> list[str]:
     data = pq.read_table(src)
     step = (data.num_rows + parts - 1) // parts
     staged = []
-    os.makedirs(os.path.join(dest_dir, "_staged"), exist_ok=True)
+    os.makedirs(os.path.join(dest_dir, "_staged", table), exist_ok=True)
     for i in range(parts):
-        path = os.path.join(dest_dir, "_staged", f"part-{i:02d}.parquet")
+        path = os.path.join(dest_dir, "_staged", table, f"part-{i:02d}.parquet")
         pq.write_table(data.slice(i * step, step), path)
         staged.append(path)
     os.makedirs(os.path.join(dest_dir, f"{table}.parquet"), exist_ok=True)
@@ -32,10 +32,17 @@ def _arrive(path: str, dest_dir: str, table: str) -> None:
 
 
 def _first_arrivals(spark, files, key, schema):
-    import pandas as pd
+    """The first arrival of each key (null keys as one key), in file order."""
+    import pyarrow as pa
+    from pyspark.sql import Window
 
-    pdf = pd.concat([pq.read_table(f).to_pandas() for f in files], ignore_index=True)
-    return spark.createDataFrame(pdf.drop_duplicates(subset=[key], keep="first"), schema)
+    whole = pa.concat_tables([pq.read_table(f) for f in files])
+    whole = whole.append_column("arrival", pa.array(range(whole.num_rows), pa.int64()))
+    path = os.path.join(os.path.dirname(os.path.dirname(files[0])), f"first_arrivals_{key}.parquet")
+    pq.write_table(whole, path)
+    df = spark.read.parquet(path)
+    ranked = df.withColumn("rank", F.row_number().over(Window.partitionBy(key).orderBy("arrival")))
+    return ranked.where(F.col("rank") == 1).select(*[f.name for f in schema.fields])
 
 
 def test_app_log_ingest_and_hourly_counts_survive_restart(spark, sf_small, scratch_dir):
@@ -77,3 +84,41 @@ def test_complaint_upsert_keeps_latest_passing_version(spark, sf_small, scratch_
     assert final.count() == final.select("id_reclamo").distinct().count() == latest.count()
     assert final.exceptAll(latest).count() == 0
     assert jobs.stream_complaint_upsert(spark, scratch_dir).count() == final.count()
+
+
+def test_call_windows_sessions_and_kpis_after_restart(spark, sf_small, scratch_dir):
+    from contactlake.functions.numeric import half_up_mean
+    from contactlake.operators.temporal import sessionize
+    from contactlake.plans.cleaning import call_rows, enrich_with_customers
+    from contactlake.plans.service_kpis import kpi_summary_df
+
+    for name in ("type_catalog", "customer_profiles", "service_areas"):
+        os.symlink(f"{sf_small}/{name}.parquet", f"{scratch_dir}/{name}.parquet")
+    staged = {t: _split(f"{sf_small}/{t}.parquet", scratch_dir, t, 2)
+              for t in ("call_center_contacts", "app_log_events", "complaint_tickets")}
+    for t, files in staged.items():
+        _arrive(files[0], scratch_dir, t)
+    jobs.stream_call_load_windows(spark, scratch_dir).count()
+    jobs.stream_app_sessions(spark, scratch_dir).count()
+    jobs.stream_kpi_summary(spark, scratch_dir).count()
+    for t, files in staged.items():
+        _arrive(files[1], scratch_dir, t)
+
+    calls = call_rows(_first_arrivals(spark, staged["call_center_contacts"], "id_atencion", schemas.CALLS_RAW))
+    calls = calls.where(F.col("fecha_llamada").isNotNull())
+    expected = calls.groupBy(F.window("fecha_llamada", "15 minutes").start.alias("window_start")).agg(
+        F.count(F.lit(1)).alias("calls"), half_up_mean("tiempo_espera_seg", 0, 2).alias("mean_wait_sec"),
+        F.max("tiempo_espera_seg").alias("max_wait_sec"))
+    got = jobs.stream_call_load_windows(spark, scratch_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    events = app_log_rows(_first_arrivals(spark, staged["app_log_events"], "id_log", schemas.APP_LOGS_RAW))
+    expected = sessionize(events, "id_cliente", "timestamp", 1800, distinct_col="evento")
+    got = jobs.stream_app_sessions(spark, scratch_dir)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+    catalog = spark.read.parquet(f"{sf_small}/type_catalog.parquet")
+    customers = spark.read.schema(schemas.CUSTOMERS_RAW).parquet(f"{sf_small}/customer_profiles.parquet")
+    first = _first_arrivals(spark, staged["complaint_tickets"], "id_reclamo", schemas.COMPLAINTS_RAW)
+    clean = enrich_with_customers(complaint_rows(first, catalog, deduplicate=False), customers)
+    assert tuple(jobs.stream_kpi_summary(spark, scratch_dir).first()) == tuple(kpi_summary_df(clean).first())
