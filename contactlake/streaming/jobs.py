@@ -8,6 +8,10 @@
 * complaint upsert: arriving complaints merged into a table keyed by id;
 * KPI summary: the service KPIs over all complaints seen so far.
 
+Each call processes everything that arrived since the previous call
+(``availableNow``) and stops, so a scheduler can run the jobs every few
+minutes; progress lives in the checkpoint, never in the caller.
+
 Deduplication across micro-batches keeps the first arrival of each id in
 streaming state. State has no watermark, so no row is ever dropped as late;
 on a large cluster use the RocksDB state store provider so this state lives
