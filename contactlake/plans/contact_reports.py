@@ -465,3 +465,33 @@ SELECT tipo_falla, count(*) AS reports, count_if(hit) AS followed_by_complaint,
   {_sql_pct('count_if(hit)', 'count(*)')} AS conversion_pct
 FROM m GROUP BY tipo_falla
 """
+
+
+def agent_repeat_call_rate(spark: SparkSession, data_dir: str, window_hours: int = 48) -> DataFrame:
+    """Per agent: calls followed by another call from the same customer within 48 hours.
+
+    A first-contact measure for the call centre: a customer who calls again soon
+    was likely not helped the first time. Calls need an agent, a customer and a
+    call time; the repeat call must come strictly later and at most
+    ``window_hours`` later, with exactly the same customer id.
+    """
+    calls = CleanTables(spark, data_dir).calls.where(
+        F.col("agente").isNotNull() & F.col("id_cliente").isNotNull() & F.col("fecha_llamada").isNotNull()
+    ).select("id_atencion", "agente", "id_cliente", "fecha_llamada")
+    later = CleanTables(spark, data_dir).calls.select("id_cliente", F.col("fecha_llamada").alias("later"))
+    followed = count_following(calls, ["id_atencion"], later, "id_cliente", "fecha_llamada", "later", window_hours * 3600)
+    hit = F.count_if(F.coalesce(F.col("events_in_range"), F.lit(0)) > 0)
+    return calls.join(followed, "id_atencion", "left").groupBy("agente").agg(
+        rows().alias("calls"), hit.alias("repeated_within_48h"), half_up_ratio_pct(hit, rows()).alias("repeat_pct")
+    )
+
+
+AGENT_REPEAT_CALL_RATE_SQL = f"""{_Q},
+c AS (SELECT id_atencion, agente, id_cliente, fecha_llamada FROM clean_calls
+      WHERE agente IS NOT NULL AND id_cliente IS NOT NULL AND fecha_llamada IS NOT NULL),
+m AS (SELECT c.*, EXISTS (SELECT 1 FROM clean_calls k WHERE k.id_cliente = c.id_cliente AND k.fecha_llamada > c.fecha_llamada
+        AND k.fecha_llamada <= c.fecha_llamada + INTERVAL 172800 SECOND) AS hit FROM c)
+SELECT agente, count(*) AS calls, count_if(hit) AS repeated_within_48h,
+  {_sql_pct('count_if(hit)', 'count(*)')} AS repeat_pct
+FROM m GROUP BY agente
+"""
