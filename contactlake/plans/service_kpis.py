@@ -387,3 +387,62 @@ SELECT strftime(fecha_apertura, '%Y-%m') AS month, count(*) AS complaints, count
   {_sql_pct('count_if(rep)', 'count(*)')} AS repeat_pct
 FROM f GROUP BY 1
 """
+
+
+# Age bands of open complaints, as [lower, upper) in days; the last has no upper bound.
+AGE_BANDS = (("<1d", 0, 1), ("1-7d", 1, 7), ("7-30d", 7, 30), (">30d", 30, None))
+
+
+def complaint_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaints still open at each day's end, split by age band, for every day of the history.
+
+    A complaint is open at the end of day D when it was opened before the next
+    midnight M and closed at or after M; its age is M minus the opening time.
+    Each complaint is open over one run of days per band, so it contributes at
+    most four intervals, turned into +1/-1 events and summed with a running
+    window per band over the day spine: no per-day expansion of complaints.
+    """
+    df = CleanTables(spark, data_dir).complaints.select(
+        F.unix_seconds("fecha_apertura").alias("o"), F.unix_seconds("fecha_cierre").alias("c")
+    )
+    day = F.lit(86400)
+    first_m = F.floor(F.col("o") / day) + 1
+    last_m = F.floor(F.col("c") / day)
+    events = []
+    for band, lo, hi in AGE_BANDS:
+        start = first_m if lo == 0 else F.greatest(first_m, F.ceil((F.col("o") + lo * 86400) / day))
+        end = last_m if hi is None else F.least(last_m, F.ceil((F.col("o") + hi * 86400) / day) - 1)
+        # midnights start..end (as day numbers + 1) belong to the band; day D = midnight - 1
+        iv = df.select(F.lit(band).alias("band"), (start - 1).alias("d0"), (end - 1).alias("d1")).where(F.col("d0") <= F.col("d1"))
+        events.append(iv.select("band", F.col("d0").alias("d"), F.lit(1).alias("delta")))
+        events.append(iv.select("band", (F.col("d1") + 1).alias("d"), F.lit(-1).alias("delta")))
+    deltas = events[0]
+    for e in events[1:]:
+        deltas = deltas.unionByName(e)
+    first_day = df.select(F.min(F.floor(F.col("o") / day))).scalar()
+    last_day = df.select(F.max(F.floor(F.col("o") / day))).scalar()
+    # Events before the first reported day are folded into it, so running totals start right.
+    deltas = deltas.where(F.col("d") <= last_day).groupBy("band", F.greatest(F.col("d"), first_day).alias("d")).agg(
+        F.sum("delta").alias("delta")
+    )
+    cells = df.agg(F.min(F.floor(F.col("o") / day)).alias("a"), F.max(F.floor(F.col("o") / day)).alias("b")).select(
+        F.explode(F.sequence("a", "b")).alias("d")
+    ).select("d", F.explode(F.array(*[F.lit(b) for b, _, _ in AGE_BANDS])).alias("band"))
+    running = Window.partitionBy("band").orderBy("d").rowsBetween(Window.unboundedPreceding, 0)
+    out = cells.join(deltas, ["band", "d"], "left").select(
+        "band", "d", F.coalesce("delta", F.lit(0)).alias("delta")
+    ).withColumn("open_complaints", F.sum("delta").over(running).cast("bigint"))
+    return out.select(F.date_from_unix_date(F.col("d").cast("int")).alias("day"), F.col("band").alias("age_band"),
+                      "open_complaints")
+
+
+COMPLAINT_BACKLOG_AGING_SQL = f"""{_Q},
+d AS (SELECT fecha_apertura AS o, fecha_cierre AS c FROM clean_complaints),
+spine AS (SELECT unnest(generate_series(min(o)::DATE, max(o)::DATE, INTERVAL 1 DAY))::DATE AS day FROM d),
+bands AS (SELECT band, lo::BIGINT AS lo, hi::BIGINT AS hi FROM (VALUES ('<1d', 0, 1), ('1-7d', 1, 7), ('7-30d', 7, 30), ('>30d', 30, 1000000)) v(band, lo, hi))
+SELECT spine.day, bands.band AS age_band,
+  (SELECT count(*) FROM d WHERE d.o < spine.day + INTERVAL 1 DAY AND d.c >= spine.day + INTERVAL 1 DAY
+     AND date_diff('second', d.o, spine.day + INTERVAL 1 DAY) >= bands.lo * 86400
+     AND date_diff('second', d.o, spine.day + INTERVAL 1 DAY) < bands.hi * 86400) AS open_complaints
+FROM spine, bands
+"""

@@ -59,3 +59,9 @@ def test_documents_parse_back_to_the_clean_table(spark, data):
     assert parsed.exceptAll(clean).count() == 0 and clean.exceptAll(parsed).count() == 0
     keys = docs.select(F.size(F.json_object_keys("documento")).alias("n")).distinct().collect()
     assert [r.n for r in keys] == [len(CLEAN_COMPLAINT_COLUMNS)]
+
+
+def test_aging_bands_add_up_to_the_daily_backlog(spark, data):
+    aging = service_kpis.complaint_backlog_aging(spark, data).groupBy("day").agg(F.sum("open_complaints").alias("n"))
+    daily = service_kpis.complaint_backlog_daily(spark, data).select("day", F.col("open_at_end").alias("n"))
+    assert aging.exceptAll(daily).count() == 0 and daily.exceptAll(aging).count() == 0
