@@ -446,3 +446,36 @@ SELECT spine.day, bands.band AS age_band,
      AND date_diff('second', d.o, spine.day + INTERVAL 1 DAY) < bands.hi * 86400) AS open_complaints
 FROM spine, bands
 """
+
+
+# Resolution-time bands in hours, as [lower, upper); the last has no upper bound.
+RESOLUTION_BANDS = (("<24h", 0, 24), ("24-72h", 24, 72), ("72-168h", 72, 168), ("168-720h", 168, 720), (">720h", 720, None))
+
+
+def resolution_band(c: str):
+    expr = None
+    for name, lo, hi in RESOLUTION_BANDS:
+        cond = F.col(c) >= lo if hi is None else (F.col(c) >= lo) & (F.col(c) < hi)
+        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
+    return expr
+
+
+def csat_by_resolution_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean satisfaction per resolution-time band and escalation count: where slow handling costs satisfaction."""
+    df = CleanTables(spark, data_dir).complaints.select(
+        resolution_band("duracion_horas").alias("resolution_band"), "num_reescalamientos", "csat_score"
+    )
+    return df.groupBy("resolution_band", "num_reescalamientos").agg(
+        rows().alias("complaints"),
+        F.count("csat_score").alias("scored"),
+        half_up_mean("csat_score", 1, 2).alias("csat_avg"),
+    )
+
+
+CSAT_BY_RESOLUTION_BAND_SQL = f"""{_Q}
+SELECT CASE WHEN duracion_horas < 24 THEN '<24h' WHEN duracion_horas < 72 THEN '24-72h'
+            WHEN duracion_horas < 168 THEN '72-168h' WHEN duracion_horas < 720 THEN '168-720h' ELSE '>720h' END AS resolution_band,
+  num_reescalamientos, count(*) AS complaints, count(csat_score) AS scored,
+  {sql_half_up_mean('csat_score', 1, 2)} AS csat_avg
+FROM clean_complaints GROUP BY ALL
+"""
