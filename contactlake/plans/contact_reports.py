@@ -495,3 +495,48 @@ SELECT agente, count(*) AS calls, count_if(hit) AS repeated_within_48h,
   {_sql_pct('count_if(hit)', 'count(*)')} AS repeat_pct
 FROM m GROUP BY agente
 """
+
+
+def channel_switching(spark: SparkSession, data_dir: str, window_days: int = 7) -> DataFrame:
+    """Per complaint channel: complaints followed within 7 days by a contact through another channel.
+
+    Follow-up channels are the call centre (clean calls) and the app (clean app
+    events). A complaint counts when the same customer id calls, or uses the
+    app, strictly after opening and at most ``window_days`` later; pairs where
+    the follow-up channel is the complaint's own channel are left out.
+    """
+    t = CleanTables(spark, data_dir)
+    complaints = t.complaints.where(
+        F.col("id_reclamo").isNotNull() & (F.col("id_cliente") != "")
+    ).select("id_reclamo", "id_cliente", "fecha_apertura", "canal_ingreso").distinct()
+    sources = {
+        "call_center": t.calls.select("id_cliente", F.col("fecha_llamada").alias("t")),
+        "app_movil": t.app_logs_without_payload.select("id_cliente", F.col("timestamp").alias("t")),
+    }
+    frames = []
+    for channel, events in sources.items():
+        points = complaints.where(F.col("canal_ingreso") != channel)
+        found = count_following(points, ["id_reclamo"], events, "id_cliente", "fecha_apertura", "t", window_days * 86400)
+        frames.append(points.join(found, "id_reclamo", "left").select(
+            "canal_ingreso", F.lit(channel).alias("followup_channel"),
+            (F.coalesce(F.col("events_in_range"), F.lit(0)) > 0).alias("hit"),
+        ))
+    hit = F.count_if(F.col("hit"))
+    return frames[0].unionByName(frames[1]).groupBy("canal_ingreso", "followup_channel").agg(
+        rows().alias("complaints"), hit.alias("followed"), half_up_ratio_pct(hit, rows()).alias("followed_pct")
+    )
+
+
+CHANNEL_SWITCHING_SQL = f"""{_Q},
+c AS (SELECT DISTINCT id_reclamo, id_cliente, fecha_apertura, canal_ingreso FROM clean_complaints
+      WHERE id_reclamo IS NOT NULL AND id_cliente <> ''),
+e AS (SELECT 'call_center' AS ch, id_cliente, fecha_llamada AS t FROM clean_calls WHERE fecha_llamada IS NOT NULL
+      UNION ALL SELECT 'app_movil', id_cliente, timestamp FROM clean_app_logs),
+p AS (SELECT c.*, ch.ch AS followup_channel FROM c, (VALUES ('call_center'), ('app_movil')) ch(ch)
+      WHERE c.canal_ingreso <> ch.ch),
+m AS (SELECT p.*, EXISTS (SELECT 1 FROM e WHERE e.ch = p.followup_channel AND e.id_cliente = p.id_cliente
+        AND e.t > p.fecha_apertura AND e.t <= p.fecha_apertura + INTERVAL 604800 SECOND) AS hit FROM p)
+SELECT canal_ingreso, followup_channel, count(*) AS complaints, count_if(hit) AS followed,
+  {_sql_pct('count_if(hit)', 'count(*)')} AS followed_pct
+FROM m GROUP BY ALL
+"""
