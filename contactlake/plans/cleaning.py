@@ -190,7 +190,8 @@ def write_clean_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
         "app_logs": lambda: clean_app_logs_df(observed),
         "calls": lambda: clean_calls_df(observed),
     }[name]()
-    path = work_dir(spark, data_dir, "clean", name)
+    # Its own folder: the transform stage writes the clean tables it publishes elsewhere.
+    path = work_dir(spark, data_dir, "clean_jobs", name)
     rows_out = write_parquet(clean, path)
     log.info("clean %s: rows in %s, rows out %s", name, rows_in.get.get("rows"), rows_out)
     return spark.read.parquet(path)
