@@ -154,31 +154,34 @@ SELECT day, sum(c)::BIGINT AS complaints, sum(k)::BIGINT AS calls, sum(a)::BIGIN
 
 
 def customer_contact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per clean customer: complaints, calls, app events, last contact and mean satisfaction."""
+    """One row per clean customer: complaints, calls, app events, last contact and mean satisfaction.
+
+    Clean calls and app events hold one row per id, so they are counted per
+    customer directly (partial aggregation, no shuffle of ids); only complaints,
+    repeated once per raw customer row, are first reduced to distinct ids.
+    """
     t = CleanTables(spark, data_dir)
-    facts = (
-        t.complaints.select("id_cliente", F.lit(0).alias("kind"), F.col("id_reclamo").alias("id"),
-                            F.col("fecha_apertura").alias("ts"), "csat_score")
-        .unionByName(t.calls.select("id_cliente", F.lit(1).alias("kind"), F.col("id_atencion").alias("id"),
-                                    F.col("fecha_llamada").alias("ts"), F.lit(None).cast("double").alias("csat_score")))
-        .unionByName(t.app_logs_without_payload.select("id_cliente", F.lit(2).alias("kind"), F.col("id_log").alias("id"),
-                                       F.col("timestamp").alias("ts"), F.lit(None).cast("double").alias("csat_score")))
-        .where(F.col("id_cliente").isNotNull())
-    )
-    # One row per distinct fact id first, so repeated rows of a complaint count once.
-    per_fact = facts.groupBy("id_cliente", "kind", "id").agg(F.max("ts").alias("ts"), F.max("csat_score").alias("csat"))
-    per_customer = per_fact.groupBy("id_cliente").agg(
-        F.count(F.when(F.col("kind") == 0, F.col("id"))).alias("complaints"),
-        F.count(F.when(F.col("kind") == 1, F.col("id"))).alias("calls"),
-        F.count(F.when(F.col("kind") == 2, F.col("id"))).alias("app_events"),
-        F.max("ts").alias("last_contact"),
-        half_up_mean("csat", 1, 2).alias("csat_avg"),
+    complaints = (
+        t.complaints.groupBy("id_cliente", "id_reclamo")
+        .agg(F.max("fecha_apertura").alias("ts"), F.max("csat_score").alias("csat"))
+        .groupBy("id_cliente")
+        .agg(F.count("id_reclamo").alias("complaints"), F.max("ts").alias("last_complaint"),
+             half_up_mean("csat", 1, 2).alias("csat_avg"))
     )
+    calls = t.calls.groupBy("id_cliente").agg(
+        F.count("id_atencion").alias("calls"), F.max("fecha_llamada").alias("last_call"))
+    app = t.app_logs_without_payload.groupBy("id_cliente").agg(
+        F.count("id_log").alias("app_events"), F.max("timestamp").alias("last_app"))
     zero = F.lit(0).cast("bigint")
-    return t.customers.select("id_cliente", "nombre", "tipo_plan").join(per_customer, "id_cliente", "left").select(
+    joined = (
+        t.customers.select("id_cliente", "nombre", "tipo_plan")
+        .join(complaints, "id_cliente", "left").join(calls, "id_cliente", "left").join(app, "id_cliente", "left")
+    )
+    return joined.select(
         "id_cliente", "nombre", "tipo_plan",
         F.coalesce("complaints", zero).alias("complaints"), F.coalesce("calls", zero).alias("calls"),
-        F.coalesce("app_events", zero).alias("app_events"), "last_contact", "csat_avg",
+        F.coalesce("app_events", zero).alias("app_events"),
+        F.greatest("last_complaint", "last_call", "last_app").alias("last_contact"), "csat_avg",
     )
 
 
