@@ -9,8 +9,9 @@ both on the cover, so two equal 20-word windows always share an anchor wherever
 2. Around them each document hashes its 20-word windows. The earliest window of every hash stays.
 3. Words in the other windows are removed.
 
-Within an Arrow batch repeats are settled in place and one row speaks for them all, so a passage that
-a third of the documents share sends one row per batch, not one per document.
+Within an Arrow batch repeats are settled in place and one find speaks for them all, so a passage that
+a third of the documents share is sent once per batch, not once per document. Finds travel as packed
+arrays, one row for each batch and target partition.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.llm.quality import SPACES
@@ -73,13 +74,28 @@ def _candidates(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
-def _meet(find: Callable, order_first: bool) -> Callable:
-    """Emit (hash, doc_id, place, known): ``known`` rows are settled inside the batch.
+_PARCELS = "parcel int, hashes binary, keys binary, places binary, known_keys binary, known_places binary"
+_FOUND = "key long, place int"
 
-    Of the rows of one hash only the first goes on to meet other batches. With ``order_first``
-    that is the earliest by (doc_id, place), and it stays open; otherwise every row of a repeated hash
-    is known to be repeated and the first one is still sent to tell others. Known rows get a hash
-    of their own, so they spread evenly.
+
+def _planes(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of all values, first bytes first: equal ones lie together and compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T).tobytes()
+
+
+def _values(planes: bytes, width: int, kind: type) -> np.ndarray:
+    """Undo :func:`_planes`."""
+    raw = np.frombuffer(planes, np.uint8).reshape(width, -1)
+    out = np.zeros((raw.shape[1], np.dtype(kind).itemsize), np.uint8)
+    out[:, :width] = raw.T
+    return out.reshape(-1).view(kind)
+
+
+def _meet(find: Callable, earliest_stays: bool, parcels: int, width: int) -> Callable:
+    """Sort the finds of a batch into ``parcels`` by hash, settling repeats inside the batch.
+
+    With ``earliest_stays`` all but the earliest of one hash are known to be later and only that one goes
+    on by its hash. Otherwise all of a repeated hash are known, and the first still goes on for others.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,32 +103,63 @@ def _meet(find: Callable, order_first: bool) -> Callable:
             if not len(batch):
                 continue
             hashes, row, place = find(batch)
-            ids = batch.column(0).fill_null(-(2**63)).to_numpy()[row] if len(row) else row
-            order = np.lexsort((place, ids, hashes))
-            hashes, ids, place = hashes[order], ids[order].astype(np.int64), place[order].astype(np.int32)
-            new = np.ones(len(hashes), bool)
-            new[1:] = hashes[1:] != hashes[:-1]
+            ids, place = batch.column(0).to_numpy()[row.astype(np.int64)], place.astype(np.int32)
+            order = np.lexsort((place, ids, hashes)) if earliest_stays else np.argsort(hashes, kind="stable")
+            ordered = hashes[order]
+            new = np.ones(len(order), bool)
+            new[1:] = ordered[1:] != ordered[:-1]
             group = np.cumsum(new) - 1
-            firsts = np.flatnonzero(new)
-            if order_first:
-                tied = (ids == ids[firsts][group]) & (place == place[firsts][group])
-                known, keep = ~tied, new | ~tied
+            if earliest_stays:
+                first = order[new][group] if len(order) else order
+                later = (ids[order] != ids[first]) | (place[order] != place[first])
             else:
-                known, keep = np.bincount(group, minlength=len(firsts))[group] > 1, np.ones(len(hashes), bool)
-            alone = mix(ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64))
-            speaks = new & known
-            columns = [np.where(known, alone, hashes)[keep], ids[keep], place[keep], known[keep]]
-            if not order_first:  # the first of a repeated hash also has to be seen by other batches
-                columns = [np.concatenate([c, extra[speaks]]) for c, extra in zip(columns, (hashes, ids, place, np.zeros(len(hashes), bool)))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0].view(np.int64)), pa.array(columns[1]), pa.array(columns[2]), pa.array(columns[3])],
-                ["hash", "key", "place", "known"],
-            )
+                later = np.bincount(group)[group] > 1 if len(order) else new
+            known, goes_on = np.zeros(len(order), bool), np.zeros(len(order), bool)
+            known[order], goes_on[order] = later, new
+            some = [np.flatnonzero(goes_on), np.flatnonzero(known)]
+            deal = [(hashes[some[0]] >> np.uint64(32)) * np.uint64(parcels) >> np.uint64(32), mix(ids[some[1]].astype(np.uint64)) % np.uint64(parcels)]
+            bounds = []
+            for i in (0, 1):
+                sort = np.argsort(deal[i].astype(np.uint32), kind="stable")
+                some[i], deal[i] = some[i][sort], deal[i][sort]
+                bounds.append(np.searchsorted(deal[i], np.arange(parcels + 1)))
+            rows = []
+            for parcel in np.flatnonzero(np.diff(bounds[0]) + np.diff(bounds[1])).tolist():
+                a, b = (some[i][bounds[i][parcel] : bounds[i][parcel + 1]] for i in (0, 1))
+                rows.append((parcel, _planes(hashes[a], width), _planes(ids[a], 8), _planes(place[a], 4), _planes(ids[b], 8), _planes(place[b], 4)))
+            if rows:
+                columns = [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows))]
+                yield pa.RecordBatch.from_arrays(columns, ["parcel", "hashes", "keys", "places", "known_keys", "known_places"])
 
     return run
 
 
-_ROWS = "hash long, key long, place int, known boolean"
+def _settle(earliest_stays: bool, width: int) -> Callable:
+    """From the parcels of one partition give (key, place) of all finds that repeat, or that are later."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        give = lambda keys, places: pa.RecordBatch.from_arrays([pa.array(keys), pa.array(places)], ["key", "place"])
+        hashes, keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
+        for batch in batches:
+            for _, h, k, p, known_keys, known_places in zip(*(c.to_pylist() for c in batch.columns)):
+                hashes.append(_values(h, width, np.uint64))
+                keys.append(_values(k, 8, np.int64))
+                places.append(_values(p, 4, np.int32))
+                if known_keys:
+                    yield give(_values(known_keys, 8, np.int64), _values(known_places, 4, np.int32))
+        hashes, keys, places = map(np.concatenate, (hashes, keys, places))
+        order = np.lexsort((places, keys, hashes)) if earliest_stays else np.argsort(hashes, kind="stable")
+        hashes, keys, places = hashes[order], keys[order], places[order]
+        new = np.ones(len(hashes), bool)
+        new[1:] = hashes[1:] != hashes[:-1]
+        group = np.cumsum(new) - 1
+        if earliest_stays:
+            some = (keys != keys[new][group]) | (places != places[new][group]) if len(keys) else new
+        else:
+            some = np.bincount(group)[group] > 1 if len(keys) else new
+        yield give(keys[some], places[some])
+
+    return run
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,11 +213,15 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
         listed = found.groupBy("key").agg(F.collect_list("place").alias("places"))
         return rows.join(listed, "key", how).select("key", "text", F.coalesce("places", F.array().cast("array<int>")).alias("places"), "rest")
 
-    same = Window.partitionBy("hash")
-    anchors = rows.select("key", "text").mapInArrow(_meet(_anchors, order_first=False), _ROWS)
-    repeated = anchors.withColumn("n", F.count(F.lit(1)).over(same)).where("known or n > 1").select("key", "place")
-    passages = beside_text(repeated, "inner").mapInArrow(_meet(_candidates, order_first=True), _ROWS)
-    later = passages.withColumn("rank", F.rank().over(same.orderBy("key", "place"))).where("known or rank > 1").select("key", "place")
+    parcels = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def settled(found: DataFrame, find: Callable, earliest_stays: bool, width: int) -> DataFrame:
+        dealt = found.mapInArrow(_meet(find, earliest_stays, parcels, width), _PARCELS).repartition(parcels, "parcel")
+        return dealt.mapInArrow(_settle(earliest_stays, width), _FOUND)
+
+    # An anchor only points to passages to compare, so six bytes of its hash are enough.
+    repeated = settled(rows.select("key", "text"), _anchors, earliest_stays=False, width=6)
+    later = settled(beside_text(repeated, "inner"), _candidates, earliest_stays=True, width=8)
     kind = rows.schema["rest"].dataType.simpleString()
     done = beside_text(later, "left").mapInArrow(_cut, f"rest {kind}, text string, n_words long, n_removed long")
     place = {c: F.col(f"rest.c{i}") for i, c in enumerate(others)} | {text: F.col("text")}
