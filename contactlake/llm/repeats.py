@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.llm.quality import SPACES
-from contactlake.llm.words import Block, blocks, mix
+from contactlake.llm.words import Block, blocks, from_planes, mix, planes
 from contactlake.session import read_table
 
 PERIOD, COVER = 13, (0, 1, 3, 9)
@@ -78,19 +78,6 @@ _PARCELS = "parcel int, hashes binary, keys binary, places binary, known_keys bi
 _FOUND = "key long, place int"
 
 
-def _planes(values: np.ndarray, width: int) -> bytes:
-    """The low ``width`` bytes of all values, first bytes first: equal ones lie together and compress."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T).tobytes()
-
-
-def _values(planes: bytes, width: int, kind: type) -> np.ndarray:
-    """Undo :func:`_planes`."""
-    raw = np.frombuffer(planes, np.uint8).reshape(width, -1)
-    out = np.zeros((raw.shape[1], np.dtype(kind).itemsize), np.uint8)
-    out[:, :width] = raw.T
-    return out.reshape(-1).view(kind)
-
-
 def _meet(find: Callable, earliest_stays: bool, parcels: int, width: int) -> Callable:
     """Sort the finds of a batch into ``parcels`` by hash, settling repeats inside the batch.
 
@@ -126,7 +113,7 @@ def _meet(find: Callable, earliest_stays: bool, parcels: int, width: int) -> Cal
             rows = []
             for parcel in np.flatnonzero(np.diff(bounds[0]) + np.diff(bounds[1])).tolist():
                 a, b = (some[i][bounds[i][parcel] : bounds[i][parcel + 1]] for i in (0, 1))
-                rows.append((parcel, _planes(hashes[a], width), _planes(ids[a], 8), _planes(place[a], 4), _planes(ids[b], 8), _planes(place[b], 4)))
+                rows.append((parcel, planes(hashes[a], width), planes(ids[a], 8), planes(place[a], 4), planes(ids[b], 8), planes(place[b], 4)))
             if rows:
                 columns = [pa.array(c, pa.binary() if i else pa.int32()) for i, c in enumerate(zip(*rows))]
                 yield pa.RecordBatch.from_arrays(columns, ["parcel", "hashes", "keys", "places", "known_keys", "known_places"])
@@ -142,11 +129,11 @@ def _settle(earliest_stays: bool, width: int) -> Callable:
         hashes, keys, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
         for batch in batches:
             for _, h, k, p, known_keys, known_places in zip(*(c.to_pylist() for c in batch.columns)):
-                hashes.append(_values(h, width, np.uint64))
-                keys.append(_values(k, 8, np.int64))
-                places.append(_values(p, 4, np.int32))
+                hashes.append(from_planes(h, width, np.uint64))
+                keys.append(from_planes(k, 8, np.int64))
+                places.append(from_planes(p, 4, np.int32))
                 if known_keys:
-                    yield give(_values(known_keys, 8, np.int64), _values(known_places, 4, np.int32))
+                    yield give(from_planes(known_keys, 8, np.int64), from_planes(known_places, 4, np.int32))
         hashes, keys, places = map(np.concatenate, (hashes, keys, places))
         order = np.lexsort((places, keys, hashes)) if earliest_stays else np.argsort(hashes, kind="stable")
         hashes, keys, places = hashes[order], keys[order], places[order]

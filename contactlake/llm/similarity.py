@@ -18,10 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlake.llm.words import blocks, mix
+from contactlake.llm.words import blocks, from_planes, mix, planes
 from contactlake.operators.graph import connected_components
 from contactlake.session import read_table, work_root
 
@@ -67,7 +67,7 @@ class Levels:
         low = self.made[-1][1] + 1 if number else 1
         top = max(low, int(low * LEVEL_GROWTH))
         differ = 2 * top * (100 - self.threshold) // (100 + self.threshold)
-        spare = 2 if differ > 30 else 0
+        spare = 2 + differ // 25 if differ > 4 else 0
         classes = differ + 1 + spare
         borders = np.array([(c << 64) // classes for c in range(classes)], np.uint64)
         keys = mix(np.arange(classes, dtype=np.uint64) + np.uint64((number + 1) << 32))
@@ -107,21 +107,36 @@ def combinations(members: np.ndarray, levels: Levels, known: dict[int, list[int]
     return np.unique(np.concatenate(found)) if found else members
 
 
-_ROWS = "hash long, salt long, key long, hub long, size int"
+_PARCELS = "parcel int, hashes binary, keys binary, hubs binary, sizes binary, settled int"
+_LOOKUPS = "hash long, key long, hub long, size int"
 
 
-def _lookups(words: int, threshold: int):
-    """Emit a row for each document's set (with its ``size``) and for each of its combinations.
+def _parcel(hashes: np.ndarray, keys: np.ndarray, hubs: np.ndarray, sizes: np.ndarray, settled: int, parcels: int) -> Iterator[tuple]:
+    """Deal rows by their hash, or settled ones by their key, packed as one row for each parcel."""
+    spread = mix(keys.astype(np.uint64)) if settled else hashes
+    deal = ((spread >> np.uint64(32)) * np.uint64(parcels) >> np.uint64(32)).astype(np.uint32)
+    order = np.argsort(deal, kind="stable")
+    bounds = np.searchsorted(deal[order], np.arange(parcels + 1))
+    for parcel in np.flatnonzero(np.diff(bounds)).tolist():
+        some = order[bounds[parcel] : bounds[parcel + 1]]
+        more = (planes(hubs[some], 8), planes(sizes[some], 4)) if settled else (None, None)
+        yield parcel, planes(hashes[some], 8), planes(keys[some], 8), *more, settled
+
+
+def _lookups(words: int, threshold: int, parcels: int):
+    """Send out each document's set, with its size, and all of its combinations.
 
     Equal sets in a batch are looked up once, and documents that share a combination in a batch are
-    tied to the first of them, their ``hub``; only that one goes on to meet other batches.
+    tied to the first of them, their ``hub``; only that one also goes on to meet other batches.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, known = Levels(threshold), {}
         for batch in batches:
+            if not len(batch):
+                continue
             ids = batch.column(0).to_numpy()
-            sizes, whole, rows, found, seen = [], [], [], [], set()
+            sizes, whole, rows, found, seen = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], set()
             for i, members in enumerate(ngram_sets(batch.column(1), words)):
                 sizes.append(len(members))
                 whole.append(int(np.bitwise_xor.reduce(mix(members + np.uint64(sizes[-1])))) if len(members) else 0)
@@ -129,29 +144,53 @@ def _lookups(words: int, threshold: int):
                     seen.add(whole[-1])
                     found.append(combinations(members, levels, known))
                     rows.append(np.full(len(found[-1]), i))
-            hashes = np.concatenate([np.zeros(0, np.uint64), *found])
-            keys = ids[np.concatenate([np.zeros(0, np.int64), *rows])] if len(ids) else ids
+            hashes, keys = np.concatenate(found), ids[np.concatenate(rows)]
             order = np.lexsort((keys, hashes))
-            hashes, keys = hashes[order], keys[order]
-            new = np.ones(len(hashes), bool)
-            new[1:] = hashes[1:] != hashes[:-1]
-            hubs = keys[new][np.cumsum(new) - 1] if len(keys) else keys
-            salt = np.where(new, 0, mix(keys.astype(np.uint64)).view(np.int64) | 1)
-            n = len(ids)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(np.concatenate([np.array(whole, np.uint64), hashes]).view(np.int64)),
-                    pa.array(np.concatenate([mix(ids.astype(np.uint64)).view(np.int64) | 1, salt])),
-                    pa.array(np.concatenate([ids, keys])),
-                    pa.array(np.concatenate([ids, hubs]), mask=np.concatenate([np.ones(n, bool), new])),
-                    pa.array(np.concatenate([np.array(sizes, np.int32), np.zeros(len(keys), np.int32)]), mask=np.arange(n + len(keys)) >= n),
-                ],
-                ["hash", "salt", "key", "hub", "size"],
-            )
+            new = np.ones(len(order), bool)
+            new[1:] = np.diff(hashes[order]) != 0
+            group = np.cumsum(new) - 1
+            hubs = np.empty_like(keys)
+            hubs[order] = keys[order][new][group] if len(order) else keys
+            open_ = np.sort(order[new])
+            tied = np.sort(order[np.bincount(group)[group] > 1]) if len(order) else order
+            no_size = np.zeros(len(tied), np.int32)
+            packed = [
+                *_parcel(hashes[open_], keys[open_], keys, no_size, 0, parcels),
+                *_parcel(hashes[tied], keys[tied], hubs[tied], no_size, 1, parcels),
+                *_parcel(np.array(whole, np.uint64), ids, ids, np.array(sizes, np.int32), 2, parcels),
+            ]
+            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int32()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), types)], ["parcel", "hashes", "keys", "hubs", "sizes", "settled"])
 
     return run
 
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unpack the parcels of one partition; of the open combinations only those found twice are left."""
+
+    def give(hashes: np.ndarray, keys: np.ndarray, hubs: np.ndarray, sizes: np.ndarray | None) -> pa.RecordBatch:
+        size = pa.nulls(len(keys), pa.int32()) if sizes is None else pa.array(sizes)
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(keys), pa.array(hubs), size], ["hash", "key", "hub", "size"])
+
+    hashes, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for batch in batches:
+        for _, h, k, hubs, sizes, settled in zip(*(c.to_pylist() for c in batch.columns)):
+            h, k = from_planes(h, 8, np.uint64), from_planes(k, 8, np.int64)
+            if settled:
+                yield give(h, k, from_planes(hubs, 8, np.int64), from_planes(sizes, 4, np.int32) if settled == 2 else None)
+            else:
+                hashes.append(h)
+                keys.append(k)
+    hashes, keys = np.concatenate(hashes), np.concatenate(keys)
+    order = np.lexsort((keys, hashes))
+    hashes, keys = hashes[order], keys[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = np.diff(hashes) != 0
+    group = np.cumsum(new) - 1
+    shared = np.bincount(group)[group] > 1 if len(group) else new
+    yield give(hashes[shared], keys[shared], keys[new][group][shared] if len(group) else keys, None)
+
+
 def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     """Write a table that several later steps read, so that none of them computes it again."""
     path = f"{folder}/{name}"
@@ -255,21 +294,20 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     """
     folder = f"{work_root(df.sparkSession)}/similarity/{uuid.uuid4().hex}"
     rows = df.select(F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
-    found = rows.mapInArrow(_lookups(words, threshold), _ROWS)
-    same = Window.partitionBy("hash", "salt")
-    met = found.withColumns({"first": F.min("key").over(same), "n": F.count(F.lit(1)).over(same)})
-    met = met.where("size is not null or hub is not null or n > 1").select("hash", "key", F.coalesce("hub", "first").alias("hub"), "size")
-    met = _stored(met, folder, "lookups")
+    parcels = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = rows.mapInArrow(_lookups(words, threshold, parcels), _PARCELS).repartition(parcels, "parcel")
+    met = _stored(sent.mapInArrow(_meet, _LOOKUPS), folder, "lookups")
 
     sets = met.where("size is not null").select("key", "hash", "size")
     shared = met.where("size is null").select("hash", "key", "hub")
+    texts = _stored(rows.join(shared.select("key").distinct(), "key", "left_semi"), folder, "texts")
     first_of_set = sets.where("size > 0").groupBy("hash", "size").agg(F.min("key").alias("b"))
     equal = sets.join(first_of_set, ["hash", "size"]).where("key != b").select(F.col("key").alias("a"), "b")
 
     proposals = shared.where("key != hub").groupBy("key", "hub").count()
     nearest = proposals.groupBy("key").agg(F.max(F.struct("count", -F.col("hub"), "hub"))["hub"].alias("hub"))
     nearest = nearest.select(F.col("key").alias("a"), F.col("hub").alias("b"))
-    checked = _stored(_verify(nearest, rows, words), folder, "nearest")
+    checked = _stored(_verify(nearest, texts, words), folder, "nearest")
     linked = F.expr(f"100 * common >= {threshold} * both")
     links = _stored(equal.unionByName(checked.where(linked).select("a", "b")), folder, "links")
     groups = _stored(connected_components(links), folder, "groups")
@@ -281,7 +319,7 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     named = named.select("hash", "key", F.coalesce("component", "key").alias("component"), F.coalesce("near", "key").alias("near"))
     unsettled = named.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("hash")
     still = _stored(named.join(unsettled, "hash"), folder, "unsettled")
-    more = _compare_blocks(still, rows, words, threshold)
+    more = _compare_blocks(still, texts, words, threshold)
     joined = _stored(connected_components(links.unionByName(more)), folder, "components")
     named = sets.join(joined.withColumnRenamed("node", "key"), "key", "left")
     return named.select(

@@ -120,3 +120,16 @@ def _block(first: int, data: np.ndarray, edges: np.ndarray) -> Block:
     total, scale = byte_sums(data)
     hashes = mix((total[ends] - total[starts]) * scale[starts])
     return Block(first, data, edges, starts, ends, np.searchsorted(starts, edges), hashes)
+
+
+def planes(values: np.ndarray, width: int) -> bytes:
+    """The low ``width`` bytes of all values, first bytes first: equal ones lie together and compress."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize)[:, :width].T).tobytes()
+
+
+def from_planes(planes: bytes, width: int, kind: type) -> np.ndarray:
+    """Undo :func:`_planes`."""
+    raw = np.frombuffer(planes, np.uint8).reshape(width, -1)
+    out = np.zeros((raw.shape[1], np.dtype(kind).itemsize), np.uint8)
+    out[:, :width] = raw.T
+    return out.reshape(-1).view(kind)
