@@ -81,7 +81,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
     )
     metadata = _record("metadata", F.col("metadata"), uri, "application/warc-fields", fields, concurrent)
     records = captures.select(F.explode(F.array(request, F.when(revisits, revisit).otherwise(response), metadata)).alias("value"))
-    records.write.option("lineSep", GAP).option("compression", "gzip").text(path)
+    # Hypertext compresses well at any level; the fastest one spares most of the time spent on writing.
+    records.write.option("lineSep", GAP).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(path)
 
 
 def _parse(pieces: Iterator[bytes]) -> Iterator[tuple]:
