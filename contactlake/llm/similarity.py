@@ -305,7 +305,7 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     equal = sets.join(first_of_set, ["hash", "size"]).where("key != b").select(F.col("key").alias("a"), "b")
 
     proposals = shared.where("key != hub").groupBy("key", "hub").count()
-    nearest = proposals.groupBy("key").agg(F.max(F.struct("count", -F.col("hub"), "hub"))["hub"].alias("hub"))
+    nearest = proposals.groupBy("key").agg(F.max(F.struct("count", F.bitwise_not("hub"), "hub"))["hub"].alias("hub"))
     nearest = nearest.select(F.col("key").alias("a"), F.col("hub").alias("b"))
     checked = _stored(_verify(nearest, texts, words), folder, "nearest")
     linked = F.expr(f"100 * common >= {threshold} * both")

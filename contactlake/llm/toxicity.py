@@ -128,19 +128,19 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.select("*", *keys).groupBy("toxic", "low", "high").agg(F.min(F.struct("doc_id", "folded"))["folded"].alias("folded")).select("toxic", "folded")
 
 
-def learn_lexicon(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
-    """Learn from rows of (doc_id, text, toxic).
+def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
+    """Learn from ``documents`` (doc_id, text) and their ``labels`` (doc_id, toxic).
 
     Of each class up to ``sample_rows`` documents are used, chosen by a hash of the id; only they are
     counted, so the lexicon does not grow with the corpus. Rows with a null label are left out.
     Without toxic rows the lexicon is empty and every score is low.
     """
-    labels = labelled.where("toxic is not null").select("doc_id", "toxic")
+    labels = labels.where("toxic is not null").select("doc_id", "toxic")
     chosen = None
     for label in (0, 1):
         some = labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
         chosen = some if chosen is None else chosen.unionByName(some)
-    sample = labelled.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen.distinct()), "doc_id")
     sample = _without_copies(sample.select("doc_id", "toxic", fold(F.coalesce("text", F.lit(""))).alias("folded"))).persist()
     totals = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     bad, good = totals.get(1, 0), totals.get(0, 0)
@@ -179,14 +179,14 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    labels = read_table(spark, data_dir, "labels").where(~held_out()).select("doc_id", "toxic")
-    return read_table(spark, data_dir, "documents").select("doc_id", "text").join(labels, "doc_id")
+def _lexicon_of(spark: SparkSession, data_dir: str) -> Lexicon:
+    """The lexicon learned from the labels in ``data_dir`` that are not held out."""
+    return learn_lexicon(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out()))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, with whether its label was held out of the training."""
-    lexicon = learn_lexicon(_training_rows(spark, data_dir))
+    lexicon = _lexicon_of(spark, data_dir)
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     scored = score_texts(documents, lexicon, out="score").drop("text")
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= CUT).cast("int").alias("predicted"))
@@ -194,7 +194,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_toxic_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The rows of ``documents`` that score under the cut, with their columns unchanged."""
-    lexicon = learn_lexicon(_training_rows(spark, data_dir))
+    lexicon = _lexicon_of(spark, data_dir)
     names = documents.columns
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), F.col("text").alias("_text"))
     scored = score_texts(rows, lexicon, "_text", "_toxicity")

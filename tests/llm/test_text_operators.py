@@ -151,7 +151,8 @@ def test_lexicon_finds_disguised_words(spark):
     plain = lambda: " ".join("".join(rng.choices("abcdefghilmnoprst", k=rng.randrange(3, 9))) for _ in range(60))
     rows = [(i, plain() + (rng.choice([" grumfle ", " snorkwit "]) + plain() if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
     rows += [(900, None, 0), (901, "x", None)]
-    lexicon = toxicity.learn_lexicon(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(labelled.drop("toxic"), labelled)
     tests = [plain() + " GRUMFLE! " + plain(), plain() + " gruмf1e ".replace("1", "l") + plain(), plain() + " sn0rkw1t", plain(), None, ""]
     scores = [r["toxicity"] for r in toxicity.score_texts(spark.createDataFrame(list(enumerate(tests)), DOCUMENTS), lexicon).orderBy("doc_id").collect()]
     assert min(scores[:3]) > 0.3 > max(scores[3:])
