@@ -43,12 +43,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _norm(linked.unionByName(own))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Map every node that has an edge to its component's smallest node: (node, component)."""
     ensure_checkpoint_dir(edges.sparkSession)
     current = _norm(edges.select(F.col("a"), F.col("b"))).checkpoint()
     signature = None
-    for _ in range(max_rounds):
+    while True:
         current = _small_star(_large_star(current)).checkpoint()
         sig = current.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
         if sig == signature:

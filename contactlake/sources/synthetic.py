@@ -168,7 +168,7 @@ def generate_app_logs_df(spark: SparkSession, customers: DataFrame, n: int, seed
         .when(event == "consulta_saldo", F.to_json(F.struct(
             (F.floor(u("saldo_disponible_pen") * 10001) / 100.0).alias("saldo_disponible_pen"))))
         .when(event == "pago_factura", F.to_json(F.struct(
-            (30 + F.floor(u("monto_pagado_pen") * 27001) / 100.0).alias("monto_pagado_pen"))))
+            ((3000 + F.floor(u("monto_pagado_pen") * 27001)) / 100.0).alias("monto_pagado_pen"))))
         .otherwise(F.lit("{}"))
     )
     ts = _as_of_epoch(as_of) - 1 - F.floor(u("timestamp") * TWO_YEARS)
