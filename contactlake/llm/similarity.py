@@ -8,13 +8,17 @@ its members are on their own. Candidates are then verified on the texts.
 
 Groups never expand into rows of pairs. Each document is first verified against the one it shares
 most combinations with. Documents that share a combination across the groups found so far are then
-compared block by block, each task returning only what its two blocks connect.
+compared block by block, each task returning only what its two blocks connect. Short parity sketches
+go first and rule out documents that differ too much from all others of the task; only the texts of the
+rest follow.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -243,6 +247,39 @@ def _links_between(keys: list[int], sides: list[int], sets: list[np.ndarray], th
     return [(keys[i], keys[root(i)]) for i in range(len(sets)) if root(i) != i]
 
 
+def parity_sketch(members: np.ndarray) -> bytes:
+    """One bit per bucket of n-gram hashes: whether it holds an odd number of them.
+
+    Two sketches differ in at most as many bits as their sets differ in members. There are two to four
+    buckets for each member, a power of two of them, so that halves can be folded together.
+    """
+    buckets = max(64, 1 << (2 * len(members) - 1).bit_length())
+    at = mix(members ^ np.uint64(0x2545F4914F6CDD1D)) & np.uint64(buckets - 1)
+    return np.packbits((np.bincount(at.astype(np.int64), minlength=buckets) & 1).astype(np.uint8)).tobytes()
+
+
+def may_link(sides: np.ndarray, components: np.ndarray, sizes: np.ndarray, sketches: list[bytes], threshold: int) -> np.ndarray:
+    """Which sets may link with one of another component, and of the other side where there are two sides."""
+    lengths = np.array([len(x) for x in sketches])
+    possible, across = np.zeros(len(sizes), bool), len(np.unique(sides)) > 1
+    for length in np.unique(lengths).tolist():
+        # Linked sets are so close in size that one sketch is at most twice as long as the other.
+        some = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        bits = np.zeros((len(some), length // 8), np.uint64)
+        for row, i in enumerate(some.tolist()):
+            bits[row] = np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, length // 8))
+        for row in np.flatnonzero(lengths[some] == length).tolist():
+            i = some[row]
+            differ = np.bitwise_count(bits ^ bits[row]).sum(axis=1, dtype=np.int64)
+            near = (100 + threshold) * differ <= (100 - threshold) * (sizes[some] + sizes[i])
+            near &= components[some] != components[i]
+            if across:
+                near &= sides[some] != sides[i]
+            if near.any():
+                possible[i] = possible[some[near]] = True
+    return possible
+
+
 def _compare_blocks(unsettled: DataFrame, texts: DataFrame, words: int, threshold: int) -> DataFrame:
     """Find the links (a, b) between groups among rows of (hash, key, component, near).
 
@@ -263,25 +300,34 @@ def _compare_blocks(unsettled: DataFrame, texts: DataFrame, words: int, threshol
     sides = F.when(F.col("block_0") == F.col("block_1"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
     tasks = pairs.select(F.xxhash64("block_0", "block_1").alias("task"), "block_0", "block_1", F.explode(sides).alias("side"))
     tasks = tasks.select("task", "side", F.when(F.col("side") == 0, F.col("block_0")).otherwise(F.col("block_1")).alias("block"))
-    members = placed.select(F.xxhash64("near", "home", "part").alias("block"), "key")
-    held = tasks.join(members, "block").join(texts, "key").select("task", "side", "key", "text")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def done(rows: list) -> pa.RecordBatch:
-            links = _links_between(*map(list, zip(*rows)), threshold) if len(rows) > 1 else []
-            return pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
-
-        task, rows = None, []
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            columns = [batch.column(i).to_pylist() for i in (0, 1, 2)]
-            for now, side, key, members in zip(*columns, ngram_sets(batch.column(3), words)):
-                if now != task:
-                    yield done(rows)
-                    task, rows = now, []
-                rows.append((key, side, members))
-        yield done(rows)
-
-    return held.repartition("task").sortWithinPartitions("task").mapInArrow(compare, "a long, b long")
+            made = [(len(members), parity_sketch(members)) for members in ngram_sets(batch.column(1), words)]
+            sizes, bits = zip(*made) if made else ((), ())
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int32()), pa.array(bits, pa.binary())], ["key", "size", "sketch"])
+
+    def narrow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        for task, held in groupby(rows, itemgetter(0)):
+            _, sides, keys, components, sizes, sketches = zip(*held)
+            sides, keys = np.array(sides, np.int32), np.array(keys)
+            some = may_link(sides, np.array(components), np.array(sizes, np.int64), sketches, threshold)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(some.sum(), task)), pa.array(sides[some]), pa.array(keys[some])], ["task", "side", "key"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in (0, 1, 2)), ngram_sets(batch.column(3), words)))
+        for _, held in groupby(rows, itemgetter(0)):
+            _, sides, keys, sets = map(list, zip(*held))
+            links = _links_between(keys, sides, sets, threshold)
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
+
+    by_task = lambda df: df.repartition("task").sortWithinPartitions("task")
+    sketches = texts.join(documents.select("key").distinct(), "key", "left_semi").select("key", "text").mapInArrow(sketch, "key long, size int, sketch binary")
+    members = placed.select(F.xxhash64("near", "home", "part").alias("block"), "key", "component").join(sketches, "key")
+    held = tasks.join(members, "block").select("task", "side", "key", "component", "size", "sketch")
+    left = by_task(held).mapInArrow(narrow, "task long, side int, key long")
+    return by_task(left.join(texts, "key").select("task", "side", "key", "text")).mapInArrow(compare, "a long, b long")
 
 
 def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from contactlake.llm import packing, repeats, sharding, similarity
@@ -156,3 +157,24 @@ def test_best_fit_prefers_the_tightest_pack():
     packs, offsets = packing.best_fit([60, 70, 30, 40], ["a"] * 4, [1, 2, 3, 4], 100)
     assert packs == [1, 0, 0, 1] and offsets == [0, 0, 70, 60]
     assert packing.best_fit([60, 40], ["a", "b"], [1, 1], 100)[0] == [0, 1]
+
+
+@pytest.mark.parametrize("threshold", [60, 85])
+def test_sketches_keep_every_set_that_links(threshold):
+    """Sets drawn around a few centres: whoever links across components and sides must stay."""
+    random, sets = np.random.default_rng(threshold), []
+    for _ in range(6):
+        centre = random.integers(0, 2**63, random.integers(1, 400), dtype=np.uint64)
+        sets.append(random.integers(0, 2**63, random.integers(30, 400), dtype=np.uint64))
+        for _ in range(12):
+            kept = centre[random.random(len(centre)) < random.uniform(0.7, 1)]
+            sets.append(np.unique(np.append(kept, random.integers(0, 2**63, 1, dtype=np.uint64))))
+    sizes, components = np.array([len(x) for x in sets]), random.integers(0, 9, len(sets))
+    for sides in (np.zeros(len(sets), int), random.integers(0, 2, len(sets))):
+        stay = similarity.may_link(sides, components, sizes, [similarity.parity_sketch(x) for x in sets], threshold)
+        for i, one in enumerate(sets):
+            for j, two in enumerate(sets):
+                common = len(np.intersect1d(one, two))
+                if components[i] != components[j] and (sides[i] != sides[j] or not sides.any()):
+                    assert stay[i] or 100 * common < threshold * (len(one) + len(two) - common)
+        assert not stay.all()
