@@ -76,11 +76,11 @@ def count_following(
     bt = _bucket_table(e, q, key, bucket_seconds, [
         F.count_if(F.col("_is_event")).alias("_n"), F.min("_e").alias("_first"),
     ])
-    by_bucket = Window.partitionBy(key).orderBy("_b")
+    by_bucket, later_first = Window.partitionBy(key).orderBy("_b"), Window.partitionBy(key).orderBy(F.desc("_b"))
     bt = bt.select(
         key, "_b",
         F.coalesce(F.sum("_n").over(by_bucket.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
-        F.first("_first", ignorenulls=True).over(by_bucket.rowsBetween(1, Window.unboundedFollowing)).alias("_next_first"),
+        F.min("_first").over(later_first.rowsBetween(Window.unboundedPreceding, -1)).alias("_next_first"),
     )
     # Within a bucket, events sort before query instants at the same second, so a
     # running count includes events at exactly t and the "next" event is strictly later.
@@ -89,11 +89,13 @@ def count_following(
         F.col("_e").alias("_t"), F.lit(None).cast("int").alias("_role"), F.lit(0).alias("_kind"), F.col("_e"),
     ).unionByName(q.select(*ids, key, "_t", "_role", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_e")))
     rows = rows.withColumn("_b", _bucket("_t", bucket_seconds))
+    # Both windows only ever grow from their start, so their cost is linear in the bucket's rows.
     w = Window.partitionBy(key, "_b").orderBy("_t", "_kind")
+    backwards = Window.partitionBy(key, "_b").orderBy(F.desc("_t"), F.desc("_kind"))
     within = rows.select(
         *ids, key, "_b", "_t", "_role", "_kind",
         F.count("_e").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("_upto"),
-        F.first("_e", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_next"),
+        F.min("_e").over(backwards.rowsBetween(Window.unboundedPreceding, -1)).alias("_next"),
     ).where(F.col("_kind") == 1)
     joined = within.join(bt, [key, "_b"], "left").select(
         *ids, "_role", "_t",

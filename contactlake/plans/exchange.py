@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -78,13 +80,14 @@ def batched_sink(spark: SparkSession, data_dir: str, batch_size: int = 5000) ->
     """Insert the clean tables as documents into a file-backed store in unordered batches.
 
     One row per table: batches sent, documents attempted, inserted and rejected
-    (documents without their key are rejected by the store).
+    (documents without their key are rejected by the store). Each run fills a new folder of the
+    store, so documents of an earlier run never mix with it.
     """
-    t = CleanTables(spark, data_dir)
+    t, run = CleanTables(spark, data_dir), uuid.uuid4().hex
     frames = []
     for name, key in DOCUMENT_KEYS.items():
         docs = to_documents(t.by_name(name), key)
-        store = JsonFolderStore(work_dir(spark, data_dir, "document_store", name, "run"), key)
+        store = JsonFolderStore(work_dir(spark, data_dir, "document_store", name, run), key)
         per_batch = batched_insert(docs, store, batch_size)
         frames.append(per_batch.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("batches"),

@@ -26,7 +26,7 @@ def identity_links(customers: DataFrame) -> DataFrame:
         customers.select("id_cliente", F.lit("dni").alias("kind"), F.col("dni").alias("value"))
         .unionByName(customers.select("id_cliente", F.lit("tel").alias("kind"), phone.alias("value")))
         .unionByName(customers.select("id_cliente", F.lit("mail").alias("kind"), email.alias("value")))
-        .where(F.col("value").isNotNull() & (F.col("value") != "") & F.col("id_cliente").isNotNull())
+        .where(F.col("value").isNotNull() & ((F.col("kind") == "dni") | (F.col("value") != "")) & F.col("id_cliente").isNotNull())
     )
     hubs = keyed.groupBy("kind", "value").agg(F.min("id_cliente").alias("hub"))
     return keyed.join(hubs, ["kind", "value"]).where(F.col("id_cliente") != F.col("hub")).select(
@@ -52,7 +52,7 @@ k AS (SELECT id_cliente, 'dni' AS kind, dni AS value FROM clean_customers
       UNION ALL SELECT id_cliente, 'tel', replace(telefono, ' ', '') FROM clean_customers
       UNION ALL SELECT id_cliente, 'mail', lower(trim(email, ' ')) FROM clean_customers),
 e AS (SELECT DISTINCT x.id_cliente AS a, y.id_cliente AS b FROM k x JOIN k y ON x.kind = y.kind AND x.value = y.value
-      WHERE x.value IS NOT NULL AND x.value <> '' AND x.id_cliente <> y.id_cliente),
+      WHERE x.value IS NOT NULL AND (x.kind = 'dni' OR x.value <> '') AND x.id_cliente <> y.id_cliente),
 r(node, reach) AS (SELECT DISTINCT a, a FROM e UNION SELECT r.node, e.b FROM r JOIN e ON r.reach = e.a),
 g AS (SELECT node, min(reach) AS group_id FROM r GROUP BY node)
 SELECT node AS id_cliente, group_id, count(*) OVER (PARTITION BY group_id) AS group_size FROM g

@@ -15,6 +15,7 @@ from contactlake.operators.lookup import map_through_catalog
 from contactlake.operators.profiling import (
     duplicate_key_total,
     hash_sample,
+    existing_keys,
     orphan_keys,
     repetition_profile,
     usable_key,
@@ -82,6 +83,18 @@ SELECT 'clean', count(*), count(*) = 0 FROM (SELECT id_cliente FROM clean_custom
 """
 
 
+def customers_with_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean customers who filed at least one clean complaint, one row each."""
+    t = CleanTables(spark, data_dir)
+    return existing_keys(t.complaints.where(usable_key("id_cliente")), t.customers, "id_cliente")
+
+
+CUSTOMERS_WITH_COMPLAINTS_SQL = f"""{_Q}
+SELECT DISTINCT id_cliente FROM clean_customers
+WHERE id_cliente <> '' AND id_cliente IN (SELECT id_cliente FROM clean_complaints)
+"""
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows in, duplicates removed, incomplete rows removed and rows out of each cleaning job."""
     t = CleanTables(spark, data_dir)

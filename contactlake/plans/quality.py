@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from contactlake import schemas
 from contactlake.functions.timeparse import parse_utc_timestamp
 from contactlake.operators.profiling import orphan_keys
 from contactlake.operators.quality import (
+    REPORT_SCHEMA,
     CountRule,
     count_rows_rule,
     distinct_rule,
@@ -24,6 +27,7 @@ from contactlake.operators.quality import (
 from contactlake.plans.cleaning import CLEAN_TABLES_CTE, CleanTables
 from contactlake.plans.profiling import grade_orphans
 
+READ_ERRORS = (PySparkException, Py4JJavaError)
 TABLE_ORDER = ("complaints", "customers", "app_logs", "calls")
 NOT_NULL_COLUMNS = ("id_reclamo", "id_cliente", "fecha_apertura", "tipo_reclamo", "canal_ingreso")
 
@@ -67,6 +71,7 @@ def quality_report_df(
 ) -> DataFrame:
     """The 21 rule rows over the four serving (or clean) tables."""
     minimums = {**schemas.MIN_ROWS, **(minimums or {})}
+    tables = {name: tables.get(name) for name in TABLE_ORDER}
     frames = [_table_rules(spark, name, tables.get(name), minimums[name]) for name in TABLE_ORDER]
     frames.append(evaluate_count_rules(spark, tables["complaints"], complaint_row_rules(as_of)))
 
@@ -102,9 +107,34 @@ def _table_rules(spark: SparkSession, name: str, table: DataFrame | None, minimu
 
 
 def quality_report(spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
-    """The 21 graded quality rules over the clean tables of ``data_dir``."""
+    """The 21 graded quality rules over the clean tables of ``data_dir``.
+
+    A table that is missing or cannot be read to its end fails its rules; the others are still graded.
+    """
     t = CleanTables(spark, data_dir)
-    return quality_report_df(spark, {n: t.by_name(n) for n in TABLE_ORDER}, as_of)
+    tables = {n: _opened(t, n) for n in TABLE_ORDER}
+    try:
+        rows = quality_report_df(spark, tables, as_of).collect()
+    except READ_ERRORS:
+        tables = {n: df if df is not None and _whole(df) else None for n, df in tables.items()}
+        rows = quality_report_df(spark, tables, as_of).collect()
+    return spark.createDataFrame(rows, REPORT_SCHEMA)
+
+
+def _opened(tables: CleanTables, name: str) -> DataFrame | None:
+    try:
+        return tables.by_name(name)
+    except READ_ERRORS:
+        return None
+
+
+def _whole(df: DataFrame) -> bool:
+    """Whether every row of a table can be read."""
+    try:
+        df.agg(F.bit_xor(F.xxhash64(*df.columns))).collect()
+        return True
+    except READ_ERRORS:
+        return False
 
 
 def quality_summary(spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:

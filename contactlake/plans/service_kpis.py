@@ -28,6 +28,7 @@ from contactlake.operators.aggregates import (
 )
 from contactlake.operators.lookup import canonicalize, reference_spelling_map
 from contactlake.plans.cleaning import CLEAN_TABLES_CTE, CleanTables
+from contactlake.session import read_table
 
 _Q = CLEAN_TABLES_CTE
 
@@ -479,3 +480,30 @@ SELECT CASE WHEN duracion_horas < 24 THEN '<24h' WHEN duracion_horas < 72 THEN '
   {sql_half_up_mean('csat_score', 1, 2)} AS csat_avg
 FROM clean_complaints GROUP BY ALL
 """
+
+
+def sla_breach_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per opening month and type, the share of complaints resolved after the regulator's deadline.
+
+    A complaint counts once; types without a deadline are left out.
+    """
+    own = ["id_reclamo", "tipo_reclamo", "fecha_apertura", "fecha_cierre"]
+    deadlines = read_table(spark, data_dir, "complaint_deadlines").withColumnRenamed("canonical_type", "tipo_reclamo")
+    taken = F.unix_micros("fecha_cierre") - F.unix_micros("fecha_apertura")
+    late = taken > F.col("deadline_hours") * 3_600_000_000
+    complaints = CleanTables(spark, data_dir).complaints.select(*own).distinct().join(deadlines, "tipo_reclamo")
+    return complaints.groupBy(utc_month("fecha_apertura").alias("month"), "tipo_reclamo", "deadline_hours").agg(
+        F.count(F.lit(1)).alias("complaints"), F.count_if(late).alias("breached"),
+        half_up_ratio_pct(F.count_if(late), F.count(F.lit(1))).alias("breach_pct"),
+    )
+
+
+SLA_BREACH_BY_TYPE_SQL = f"""{_Q},
+c AS (SELECT DISTINCT id_reclamo, tipo_reclamo, fecha_apertura, fecha_cierre FROM clean_complaints),
+l AS (SELECT strftime(fecha_apertura, '%Y-%m') AS month, tipo_reclamo, deadline_hours,
+        epoch(fecha_cierre) - epoch(fecha_apertura) > deadline_hours * 3600 AS late
+      FROM c JOIN complaint_deadlines ON tipo_reclamo = canonical_type)
+SELECT month, tipo_reclamo, deadline_hours, count(*) AS complaints, count_if(late) AS breached,
+  {_sql_pct('count_if(late)', 'count(*)')} AS breach_pct
+FROM l GROUP BY month, tipo_reclamo, deadline_hours
+"""

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
 
 # CSV dialect: header line, RFC 4180 quoting with doubled quotes, no trimming,
-# null as an empty field, embedded line breaks allowed inside quotes.
+# every value in quotes so that edge spaces survive any reader, null as an empty field, embedded line breaks allowed inside quotes.
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
+    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactlake.operators.lookup import bounded_broadcast
-
 UTF8, LATIN1 = "UTF-8", "ISO-8859-1"
 BOM = "\ufeff"
 
@@ -30,7 +28,7 @@ def file_encodings(lines: DataFrame) -> DataFrame:
 
 def decoded_lines(lines: DataFrame) -> DataFrame:
     """Every line decoded with its file's encoding: file_name, line_no, text, encoding."""
-    enc = bounded_broadcast(file_encodings(lines).select("file_name", "encoding"))
+    enc = file_encodings(lines).select("file_name", "encoding")
     text = F.when(F.col("encoding") == UTF8, F.decode(F.col("raw_line"), UTF8)).otherwise(
         F.decode(F.col("raw_line"), LATIN1)
     )
@@ -40,7 +38,7 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
 
 def decode_files(lines: DataFrame) -> DataFrame:
     """Per file: chosen encoding, lines, data lines and the decoded header without BOM."""
-    headers = decoded_lines(lines.where(F.col("line_no") == 1)).select("file_name", F.col("text").alias("header"))
+    headers = decoded_lines(lines).where(F.col("line_no") == 1).select("file_name", F.col("text").alias("header"))
     return file_encodings(lines).join(headers, "file_name", "left").select(
         "file_name", "encoding", "lines", "data_lines", "header"
     )

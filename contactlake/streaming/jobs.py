@@ -110,7 +110,8 @@ def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot named by the last epoch it includes. A snapshot is written once
     and never replaced, so readers of an earlier snapshot are never disturbed.
     """
-    raw = read_stream(spark, data_dir, "complaint_tickets", schemas.COMPLAINTS_RAW)
+    # One file a batch: a complaint in a later file replaces the one in an earlier file.
+    raw = read_stream(spark, data_dir, "complaint_tickets", schemas.COMPLAINTS_RAW, files_per_trigger=1)
     catalog = load_raw(spark, data_dir).type_catalog
     rows = complaint_rows(raw, catalog, deduplicate=False).where(F.col("id_reclamo").isNotNull())
     rows = rows.select(*COMPLAINT_ROW_COLUMNS)
@@ -118,7 +119,7 @@ def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_sink(spark, sink, _schema_of(rows))
     last_epoch = landed.agg(F.max(EPOCH)).first()[0]
     snapshot = work_dir(spark, data_dir, "streams", "complaint_upsert", "serving", f"{EPOCH}={last_epoch}")
-    if not committed(snapshot):
+    if not committed(spark, snapshot):
         merged = latest(landed, ["id_reclamo"], EPOCH).select(*COMPLAINT_ROW_COLUMNS)
         write_parquet(merged, snapshot)
     return spark.read.parquet(snapshot)

@@ -14,41 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from contactlake.session import table_path, work_dir
+from contactlake.session import is_folder, path_exists, table_path, work_dir
 
 EPOCH = "epoch"
 
 
-def read_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, table: str, schema: StructType, files_per_trigger: int = 1000) -> DataFrame:
     """A file stream over one input table (a Parquet file or a folder of Parquet files)."""
     path = table_path(data_dir, table)
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-    if _is_dir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(data_dir.rstrip("/"))
 
 
-def _is_dir(path: str) -> bool:
-    try:
-        from pyarrow import fs as pafs
-
-        uri = path if "://" in path else "file://" + path.removeprefix("file:")
-        filesystem, p = pafs.FileSystem.from_uri(uri)
-        return filesystem.get_file_info(p).type == pafs.FileType.Directory
-    except Exception:
-        return False
-
-
-def committed(path: str) -> bool:
+def committed(spark: SparkSession, path: str) -> bool:
     """True when a Spark write to ``path`` finished (its ``_SUCCESS`` marker exists)."""
-    try:
-        from pyarrow import fs as pafs
-
-        uri = path if "://" in path else "file://" + path.removeprefix("file:")
-        filesystem, p = pafs.FileSystem.from_uri(uri)
-        return filesystem.get_file_info(p + "/_SUCCESS").type == pafs.FileType.File
-    except Exception:
-        return False
+    return path_exists(spark, f"{path}/_SUCCESS")
 
 
 def epoch_writer(sink: str, prepare: Callable[[DataFrame], DataFrame] | None = None):
@@ -86,10 +68,9 @@ def run_to_sink(
 
 def read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
     """All epochs written so far (empty with ``schema`` before the first one)."""
-    try:
+    if path_exists(spark, sink):
         return spark.read.parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], StructType([*schema.fields, StructField(EPOCH, IntegerType())]))
+    return spark.createDataFrame([], StructType([*schema.fields, StructField(EPOCH, IntegerType())]))
 
 
 def latest(df: DataFrame, keys: Sequence[str], order: str = EPOCH) -> DataFrame:

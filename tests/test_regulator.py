@@ -16,7 +16,7 @@ def _python_records(path: str):
     files = defaultdict(list)
     for r in table:
         files[r["file_name"]].append((r["line_no"], r["raw_line"]))
-    out, encodings = [], {}
+    out, encodings, headers = [], {}, {}
     for name, lines in files.items():
         try:
             for _, raw in lines:
@@ -26,20 +26,22 @@ def _python_records(path: str):
             enc = "ISO-8859-1"
         encodings[name] = enc
         for no, raw in sorted(lines):
+            text = raw.decode("utf-8" if enc == "UTF-8" else "latin-1")
             if no == 1:
+                headers[name] = text.removeprefix("\ufeff")
                 continue
-            text = raw.decode("utf-8" if enc == "UTF-8" else "latin-1")
             fields = next(csv.reader([text]))
             fields += [""] * (6 - len(fields))
             out.append((name, no, *[f or None for f in fields[:6]]))
-    return out, encodings
+    return out, encodings, headers
 
 
 def test_decoding_and_summary_match_python(spark, sf_mid):
     path = f"{sf_mid}/regulator_file_lines.parquet"
-    records, encodings = _python_records(path)
-    decoded = {r.file_name: r.encoding for r in regulator.decode_regulator_files(spark, sf_mid).collect()}
-    assert decoded == encodings
+    records, encodings, headers = _python_records(path)
+    decoded = regulator.decode_regulator_files(spark, sf_mid).collect()
+    assert {r.file_name: r.encoding for r in decoded} == encodings
+    assert {r.file_name: r.header for r in decoded} == headers
     landed = {(r.file_name, r.line_no): r for r in regulator.land_regulator_file(spark, sf_mid).collect()}
     assert len(landed) == len(records)
     groups = defaultdict(list)

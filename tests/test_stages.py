@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from contactlake import schemas
-from contactlake.plans import stages
+from contactlake.plans import quality, stages
 from contactlake.plans.cleaning import clean_customers_df
 from contactlake.session import work_dir
 
@@ -57,3 +59,16 @@ def test_missing_regulator_source_is_skipped(spark, sf_small, scratch_dir):
     manifest = {r.source: r for r in stages.land_raw_sources(spark, scratch_dir).collect()}
     assert manifest["regulator"].present is False and manifest["regulator"].rows is None
     assert manifest["complaints"].present is True
+
+
+def test_quality_report_grades_the_rest_when_tables_are_missing_or_damaged(spark, sf_small, tmp_path):
+    for name in ("customer_profiles", "complaint_tickets", "type_catalog"):
+        shutil.copy(f"{sf_small}/{name}.parquet", tmp_path)
+    whole = Path(sf_small, "app_log_events.parquet").read_bytes()
+    # Deliberately corrupted for the test: the footer is whole, the rows are not.
+    (tmp_path / "app_log_events.parquet").write_bytes(whole[:4] + bytes(len(whole) // 2) + whole[4 + len(whole) // 2 :])
+    report = {(r.table_name, r.rule, r.column_name): r for r in quality.quality_report(spark, str(tmp_path)).collect()}
+    assert len(report) == 21
+    for table in ("calls", "app_logs"):
+        assert {(r.status, r.observed) for k, r in report.items() if k[0] == table} == {("FAIL", None)}
+    assert report["complaints", "min_rows", None].observed > 0
