@@ -33,6 +33,10 @@ WORDS, THRESHOLD = 4, 85
 LEVEL_GROWTH = 1.4
 NO_ID = -(2**63)
 BLOCK_ROWS, BLOCK_COLUMNS = 256, 8192
+#: Bytes of a combination's hash that are sent and kept; documents that meet by chance are told apart by their texts.
+HASH_BYTES = 6
+#: Address bits of the bitmaps that mark ids and hashes.
+MARK_BITS = 26
 
 
 def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -115,6 +119,11 @@ _PARCELS = "parcel int, hashes binary, keys binary, hubs binary, sizes binary, s
 _LOOKUPS = "hash long, key long, hub long, size int"
 
 
+def _hash_width(settled: int) -> int:
+    """Hashes of whole sets (2) decide which documents are equal and are kept in full."""
+    return 8 if settled == 2 else HASH_BYTES
+
+
 def _parcel(hashes: np.ndarray, keys: np.ndarray, hubs: np.ndarray, sizes: np.ndarray, settled: int, parcels: int) -> Iterator[tuple]:
     """Deal rows by their hash, or settled ones by their key, packed as one row for each parcel."""
     spread = mix(keys.astype(np.uint64)) if settled else hashes
@@ -124,7 +133,7 @@ def _parcel(hashes: np.ndarray, keys: np.ndarray, hubs: np.ndarray, sizes: np.nd
     for parcel in np.flatnonzero(np.diff(bounds)).tolist():
         some = order[bounds[parcel] : bounds[parcel + 1]]
         more = (planes(hubs[some], 8), planes(sizes[some], 4)) if settled else (None, None)
-        yield parcel, planes(hashes[some], 8), planes(keys[some], 8), *more, settled
+        yield parcel, planes(hashes[some], _hash_width(settled)), planes(keys[some], 8), *more, settled
 
 
 def _lookups(words: int, threshold: int, parcels: int):
@@ -179,7 +188,7 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for batch in batches:
         for _, h, k, hubs, sizes, settled in zip(*(c.to_pylist() for c in batch.columns)):
-            h, k = from_planes(h, 8, np.uint64), from_planes(k, 8, np.int64)
+            h, k = from_planes(h, _hash_width(settled), np.uint64), from_planes(k, 8, np.int64)
             if settled:
                 yield give(h, k, from_planes(hubs, 8, np.int64), from_planes(sizes, 4, np.int32) if settled == 2 else None)
             else:
@@ -202,6 +211,20 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _probably_among(rows: DataFrame, members: DataFrame, *names: str) -> DataFrame:
+    """The rows whose ``names`` occur in ``members``, and some others, without shuffling ``rows``.
+
+    A bitmap marks the members. Every task gets it as 2 ** (MARK_BITS - 6) words at most, whatever the
+    input's size. The fuller it is, the more other rows pass, so later steps still match exactly.
+    """
+    spot = F.shiftrightunsigned(F.xxhash64(*names), 64 - MARK_BITS)
+    word = F.shiftright(spot, 6).alias("_word")
+    mark = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+    marks = members.select(word, mark.alias("_mark")).groupBy("_word").agg(F.bit_or("_mark").alias("_marks"))
+    found = rows.select("*", word).join(F.broadcast(marks), "_word").where(F.col("_marks").bitwiseAND(mark) != 0)
+    return found.select(*rows.columns)
+
+
 def _verify(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
     """Add to pairs (a, b) the sizes of the intersection (``common``) and union (``both``) of their sets."""
 
@@ -280,7 +303,7 @@ def may_link(sides: np.ndarray, components: np.ndarray, sizes: np.ndarray, sketc
     return possible
 
 
-def _compare_blocks(unsettled: DataFrame, texts: DataFrame, words: int, threshold: int) -> DataFrame:
+def _compare_blocks(unsettled: DataFrame, texts: DataFrame, words: int, threshold: int, folder: str) -> DataFrame:
     """Find the links (a, b) between groups among rows of (hash, key, component, near).
 
     Documents with one ``near`` are a neighbourhood, and two neighbourhoods meet if they share a ``hash``.
@@ -323,11 +346,11 @@ def _compare_blocks(unsettled: DataFrame, texts: DataFrame, words: int, threshol
             yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     by_task = lambda df: df.repartition("task").sortWithinPartitions("task")
-    sketches = texts.join(documents.select("key").distinct(), "key", "left_semi").select("key", "text").mapInArrow(sketch, "key long, size int, sketch binary")
+    sketches = texts.select("key", "text").mapInArrow(sketch, "key long, size int, sketch binary")
     members = placed.select(F.xxhash64("near", "home", "part").alias("block"), "key", "component").join(sketches, "key")
     held = tasks.join(members, "block").select("task", "side", "key", "component", "size", "sketch")
-    left = by_task(held).mapInArrow(narrow, "task long, side int, key long")
-    return by_task(left.join(texts, "key").select("task", "side", "key", "text")).mapInArrow(compare, "a long, b long")
+    left = _stored(by_task(held).mapInArrow(narrow, "task long, side int, key long"), folder, "compared")
+    return by_task(left.join(_probably_among(texts, left, "key"), "key").select("task", "side", "key", "text")).mapInArrow(compare, "a long, b long")
 
 
 def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = WORDS, threshold: int = THRESHOLD) -> DataFrame:
@@ -346,11 +369,11 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
 
     sets = met.where("size is not null").select("key", "hash", "size")
     shared = met.where("size is null").select("hash", "key", "hub")
-    texts = _stored(rows.join(shared.select("key").distinct(), "key", "left_semi"), folder, "texts")
+    texts = _stored(_probably_among(rows, shared, "key"), folder, "texts")
     first_of_set = sets.where("size > 0").groupBy("hash", "size").agg(F.min("key").alias("b"))
     equal = sets.join(first_of_set, ["hash", "size"]).where("key != b").select(F.col("key").alias("a"), "b")
 
-    proposals = shared.where("key != hub").groupBy("key", "hub").count()
+    proposals = _stored(shared.where("key != hub").groupBy("key", "hub").count(), folder, "proposals")
     nearest = proposals.groupBy("key").agg(F.max(F.struct("count", F.bitwise_not("hub"), "hub"))["hub"].alias("hub"))
     nearest = nearest.select(F.col("key").alias("a"), F.col("hub").alias("b"))
     checked = _stored(_verify(nearest, texts, words), folder, "nearest")
@@ -359,13 +382,17 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     groups = _stored(connected_components(links), folder, "groups")
 
     # Documents that share a combination across groups meet once more, in blocks of their neighbourhoods.
-    near = connected_components(nearest).select(F.col("node").alias("key"), F.col("component").alias("near"))
+    # Those that share one are tied to its hub, so a combination is settled unless a tie leads to another group.
+    near = connected_components(checked).select(F.col("node").alias("key"), F.col("component").alias("near"))
     grouped = groups.select(F.col("node").alias("key"), "component")
-    named = shared.select("hash", "key").join(grouped, "key", "left").join(near, "key", "left")
+    ties = proposals.join(grouped, "key", "left").join(grouped.toDF("hub", "other"), "hub", "left")
+    ties = ties.where(F.coalesce("component", "key") != F.coalesce("other", "hub"))
+    crossing = _probably_among(shared, ties, "key", "hub")
+    named = _probably_among(shared, crossing, "hash").select("hash", "key").join(grouped, "key", "left").join(near, "key", "left")
     named = named.select("hash", "key", F.coalesce("component", "key").alias("component"), F.coalesce("near", "key").alias("near"))
     unsettled = named.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("hash")
     still = _stored(named.join(unsettled, "hash"), folder, "unsettled")
-    more = _compare_blocks(still, texts, words, threshold)
+    more = _compare_blocks(still, texts, words, threshold, folder)
     joined = _stored(connected_components(links.unionByName(more)), folder, "components")
     named = sets.join(joined.withColumnRenamed("node", "key"), "key", "left")
     return named.select(
