@@ -307,22 +307,27 @@ def _compare_blocks(unsettled: DataFrame, texts: DataFrame, words: int, threshol
     """Find the links (a, b) between groups among rows of (hash, key, component, near).
 
     Documents with one ``near`` are a neighbourhood, and two neighbourhoods meet if they share a ``hash``.
-    Each is cut into blocks of about ``BLOCK_ROWS`` documents and every task compares two blocks, so a
-    neighbourhood of any size is shared out and no pair becomes a row. Documents already in the group of
+    Each is cut into blocks of about ``BLOCK_ROWS`` documents. Of two blocks that meet, the larger is the
+    host; its guests share tasks, each comparing the host with about ``BLOCK_ROWS`` documents. So a
+    neighbourhood of any size is shared out, no pair becomes a row, and a host is not sent once per guest. Documents already in the group of
     their neighbourhood's first one have blocks of their own, which do not meet each other.
     """
     documents = unsettled.select("key", "near", "component", (F.col("near") == F.col("component")).alias("home")).distinct()
     counts = documents.groupBy("near", "home").agg(F.count(F.lit(1)).alias("n"))
     placed = documents.join(counts, ["near", "home"]).withColumn("part", F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / BLOCK_ROWS)))
-    parts = placed.groupBy("near", "home", "part").agg(F.xxhash64("near", "home", "part").alias("block"))
+    parts = placed.groupBy("near", "home", "part").agg(F.xxhash64("near", "home", "part").alias("block"), F.count(F.lit(1)).alias("rows"))
     seen = unsettled.select("hash", "near").distinct()
     meet = seen.withColumnRenamed("near", "one").join(seen.withColumnRenamed("near", "two"), "hash").where("one <= two").select("one", "two").distinct()
-    side = lambda near, s: parts.select(F.col("near").alias(near), F.col("home").alias(f"home_{s}"), F.col("block").alias(f"block_{s}"))
+    side = lambda near, s: parts.select(F.col("near").alias(near), F.col("home").alias(f"home_{s}"), F.struct("rows", "block").alias(f"block_{s}"))
     pairs = meet.join(side("one", 0), "one").join(side("two", 1), "two")
     pairs = pairs.where("one != two or (block_0 <= block_1 and not (home_0 and home_1))")
-    sides = F.when(F.col("block_0") == F.col("block_1"), F.array(F.lit(0))).otherwise(F.array(F.lit(0), F.lit(1)))
-    tasks = pairs.select(F.xxhash64("block_0", "block_1").alias("task"), "block_0", "block_1", F.explode(sides).alias("side"))
-    tasks = tasks.select("task", "side", F.when(F.col("side") == 0, F.col("block_0")).otherwise(F.col("block_1")).alias("block"))
+    alone = pairs.where("block_0 = block_1").select(F.xxhash64("block_0.block").alias("task"), F.lit(0).alias("side"), "block_0.block")
+    visits = pairs.where("block_0 != block_1").select(F.greatest("block_0", "block_1").alias("host"), F.least("block_0", "block_1").alias("guest"))
+    visits = visits.select(F.col("host.block").alias("host"), F.col("guest.block").alias("guest"), F.col("guest.rows").alias("rows"))
+    guests = visits.groupBy("host").agg(F.ceil(F.sum("rows") / BLOCK_ROWS).alias("tables"))
+    seated = visits.join(guests, "host").select(F.xxhash64("host", F.pmod(F.xxhash64("guest"), "tables")).alias("task"), "host", "guest")
+    hosts = seated.select("task", F.lit(0).alias("side"), F.col("host").alias("block")).distinct()
+    tasks = alone.unionByName(hosts).unionByName(seated.select("task", F.lit(1).alias("side"), F.col("guest").alias("block")))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
