@@ -211,8 +211,8 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _probably_among(rows: DataFrame, members: DataFrame, *names: str) -> DataFrame:
-    """The rows whose ``names`` occur in ``members``, and some others, without shuffling ``rows``.
+def _marked(rows: DataFrame, members: DataFrame, *names: str) -> DataFrame:
+    """Add ``_found``: true for rows whose ``names`` occur in ``members`` and for some others. ``rows`` is not shuffled.
 
     A bitmap marks the members. Every task gets it as 2 ** (MARK_BITS - 6) words at most, whatever the
     input's size. The fuller it is, the more other rows pass, so later steps still match exactly.
@@ -221,8 +221,13 @@ def _probably_among(rows: DataFrame, members: DataFrame, *names: str) -> DataFra
     word = F.shiftright(spot, 6).alias("_word")
     mark = F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
     marks = members.select(word, mark.alias("_mark")).groupBy("_word").agg(F.bit_or("_mark").alias("_marks"))
-    found = rows.select("*", word).join(F.broadcast(marks), "_word").where(F.col("_marks").bitwiseAND(mark) != 0)
-    return found.select(*rows.columns)
+    found = F.coalesce(F.col("_marks").bitwiseAND(mark) != 0, F.lit(False)).alias("_found")
+    return rows.select("*", word).join(F.broadcast(marks), "_word", "left").select(*rows.columns, found)
+
+
+def _probably_among(rows: DataFrame, members: DataFrame, *names: str) -> DataFrame:
+    """The rows whose ``names`` occur in ``members``, and some others."""
+    return _marked(rows, members, *names).where("_found").drop("_found")
 
 
 def _verify(pairs: DataFrame, texts: DataFrame, words: int) -> DataFrame:
@@ -413,5 +418,8 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_one_of_each_group(documents: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
     """The rows of ``documents`` whose id is the smallest of their group, with their columns unchanged."""
-    first = similar_groups(documents, words=words, threshold=threshold).where("doc_id <=> component_id").select("doc_id").distinct()
-    return documents.join(first.withColumnRenamed("doc_id", "_first"), F.col("doc_id").eqNullSafe(F.col("_first")), "left_semi")
+    copies = similar_groups(documents, words=words, threshold=threshold).where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("key")).distinct()
+    rows = _marked(documents.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("document")), copies, "key")
+    # Only documents that may be copies are dealt out to be told apart.
+    kept = rows.where("not _found").unionByName(rows.where("_found").join(copies, "key", "left_anti"))
+    return kept.select("document.*")

@@ -93,6 +93,14 @@ def test_similar_groups_with_odd_rows(spark):
     assert similarity.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, text, 1), (3, text + " end", 2), (9, text, 3), (7, "something else", 4), (7, "something else", 5), (None, None, 6), (8, "", 7)]
+    kept = similarity.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, _found int"))
+    assert kept.columns == ["doc_id", "text", "_found"]
+    assert sorted(r["_found"] for r in kept.collect()) == [2, 4, 5, 6, 7]
+
+
 def test_combinations_meet_for_every_linked_pair():
     """Sets at the limit of the threshold share a looked-up combination, whatever their size."""
     import numpy as np
