@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
+
+import pytest
 from pyspark.sql import functions as F
 
+from contactlake import schemas
 from contactlake.functions.timeparse import utc_date
 from contactlake.plans import approximate, models
 from contactlake.plans.cleaning import CleanTables
@@ -49,6 +53,31 @@ def test_models_score_every_held_out_complaint(spark, sf_mid):
     assert segments.count() == t.customers.count()
 
 
+@pytest.mark.parametrize("before,after", [(20, 2), (4, 30)])
+def test_forecast_follows_a_lasting_change(spark, scratch_dir, before, after):
+    """Made-up complaints: a new level for the last 12 weeks, and one row dated after the export."""
+    start = datetime.date(2025, 1, 1)
+    opened = [start + datetime.timedelta(d) for d in range(280) for _ in range(before if d < 196 else after)]
+    opened.append(start + datetime.timedelta(330))
+    complaints = [(f"REC{i:07d}", "CLI000001", f"{d} 08:00:00", f"{d} 10:00:00", "otro", "portal_web", None, None, "cerrado", 0, 2.0, True, False, None)
+                  for i, d in enumerate(opened)]
+    last = start + datetime.timedelta(279)
+    rows = {
+        "complaints": complaints, "customers": [],
+        "calls": [("A1", "CLI000001", f"{last} 09:00:00", 5, 60, "ana", "resuelto")],
+        "app_logs": [("L1", "CLI000001", f"{last} 09:00:00", "login", None, "app", "4.0.0", "iOS")],
+    }
+    for name, held in rows.items():
+        table, schema = schemas.RAW_TABLES[name]
+        spark.createDataFrame(held, schema).write.parquet(f"{scratch_dir}/{table}.parquet")
+    spark.createDataFrame([("otro", "otro")], schemas.TYPE_CATALOG).write.parquet(f"{scratch_dir}/type_catalog.parquet")
+    found = sorted(models.complaint_volume_forecast(spark, scratch_dir).collect(), key=lambda r: r["day"])
+    assert [r["day"] for r in found] == [last + datetime.timedelta(d) for d in range(1, 29)]
+    assert all(abs(r["forecast_complaints"] - after) <= 0.25 * after for r in found)
+    given = models.complaint_volume_forecast(spark, scratch_dir, horizon_days=7, last_day=start + datetime.timedelta(195)).collect()
+    assert {r["forecast_complaints"] for r in given} == {before} and min(r["day"] for r in given) == start + datetime.timedelta(196)
+
+
 def test_models_meet_held_out_quality_at_scale(spark):
     import os
 
