@@ -290,9 +290,12 @@ def may_link(sides: np.ndarray, components: np.ndarray, sizes: np.ndarray, sketc
     """Which sets may link with one of another component, and of the other side where there are two sides."""
     lengths = np.array([len(x) for x in sketches])
     possible, across = np.zeros(len(sizes), bool), len(np.unique(sides)) > 1
+    # Linked sets differ in size by 100 / threshold at most, their sketches by the next power of two.
+    reach = 1
+    while reach * threshold < 100:
+        reach *= 2
     for length in np.unique(lengths).tolist():
-        # Linked sets are so close in size that one sketch is at most twice as long as the other.
-        some = np.flatnonzero((lengths == length) | (lengths == 2 * length))
+        some = np.flatnonzero((lengths >= length) & (lengths <= reach * length))
         bits = np.zeros((len(some), length // 8), np.uint64)
         for row, i in enumerate(some.tolist()):
             bits[row] = np.bitwise_xor.reduce(np.frombuffer(sketches[i], np.uint64).reshape(-1, length // 8))

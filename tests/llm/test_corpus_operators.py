@@ -69,7 +69,7 @@ def grams(text, n):
     return {tuple(words[k : k + n]) for k in range(len(words) - n + 1)} if len(words) >= n else {tuple(words)} - {()}
 
 
-@pytest.mark.parametrize("seed,words,threshold", [(3, 4, 85), (4, 5, 80), (5, 1, 60)])
+@pytest.mark.parametrize("seed,words,threshold", [(3, 4, 85), (4, 5, 80), (5, 1, 60), (6, 2, 40)])
 def test_similar_groups_match_all_pairs(spark, seed, words, threshold):
     rows = corpus(seed)
     sets = {i: grams(t, words) for i, t, *_ in rows}
@@ -186,3 +186,10 @@ def test_sketches_keep_every_set_that_links(threshold):
                 if components[i] != components[j] and (sides[i] != sides[j] or not sides.any()):
                     assert stay[i] or 100 * common < threshold * (len(one) + len(two) - common)
         assert not stay.all()
+
+
+@pytest.mark.parametrize("threshold,small,large", [(49, 32, 65), (20, 32, 160), (50, 32, 64), (100, 40, 40)])
+def test_sketches_of_any_length_that_may_link_are_compared(threshold, small, large):
+    members = np.random.default_rng(1).integers(0, 2**63, large, dtype=np.uint64)
+    sketches = [similarity.parity_sketch(x) for x in (members[:small], members)]
+    assert similarity.may_link(np.zeros(2, int), np.arange(2), np.array([small, large]), sketches, threshold).all()
