@@ -4,17 +4,22 @@ Reports round to a fixed number of decimals, half away from zero. Rounding a
 floating-point mean is not exact: the sum depends on the order in which
 partitions are combined, and a tie such as x.xx5 may sit just below or above
 its binary value. These helpers keep every input as an exact integer count of
-its smallest unit (hundredths of an hour, tenths of a score, whole seconds),
-sum those in DECIMAL(38,0) and round the integer quotient. The result is the
+its smallest unit (hundredths of an hour, whole seconds, or 10^-18 for values
+that come with any number of decimals), sum those and round the integer
+quotient in DECIMAL(38,0). The result is the
 same on every partitioning and equals the mathematically rounded value.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DEC = "decimal(38,0)"
+#: The ``value_scale`` of values that are not known to have few decimals, such as scores and amounts as exported.
+ANY_SCALE = 18
 
 
 def _col(c: Column | str) -> Column:
@@ -65,11 +70,14 @@ def half_up_ratio_pct(hits: Column, total: Column, digits: int = 2) -> Column:
 
 
 def scaled_units(c: Column | str, value_scale: int) -> Column:
-    """A value with at most ``value_scale`` decimals as an exact BIGINT count of its unit.
+    """A value with at most ``value_scale`` decimals as an exact count of its unit.
 
-    Sums of these stay in BIGINT (ANSI mode raises rather than wraps on overflow);
-    only the final per-group rounding uses DECIMAL.
+    The count is a BIGINT, and so are its sums (ANSI mode raises rather than wraps on
+    overflow); only the final per-group rounding uses DECIMAL. With ``ANY_SCALE`` it is
+    a DECIMAL that holds the value as it is written.
     """
+    if value_scale == ANY_SCALE:
+        return _dec(_col(c).cast(f"decimal(38,{ANY_SCALE})") * F.lit(Decimal(10**ANY_SCALE)))
     return F.round(_col(c) * F.lit(10**value_scale)).cast("long")
 
 
@@ -88,8 +96,8 @@ def half_up_mean_of(total_units: Column, count: Column, value_scale: int, digits
 def half_up_mean(c: Column | str, value_scale: int, digits: int) -> Column:
     """Aggregate: mean of the non-null values rounded half-up; null when there are none.
 
-    ``value_scale`` is how many decimals the values carry (2 for hours, 1 for
-    scores, 0 for seconds).
+    ``value_scale`` is how many decimals the values carry (2 for computed hours, 0 for
+    seconds, ``ANY_SCALE`` for values as exported).
     """
     return half_up_mean_of(F.sum(scaled_units(c, value_scale)), F.count(_col(c)), value_scale, digits)
 
@@ -104,8 +112,16 @@ def sql_half_up_quotient(num: str, den: str, digits: int) -> str:
     )
 
 
+def sql_units(col: str, value_scale: int) -> str:
+    """The sum of a column as a count of its unit."""
+    if value_scale == ANY_SCALE:
+        # As text a value has its exact decimals, and a sum without its point counts units.
+        return f"replace(sum(({col})::VARCHAR::DECIMAL(38,{ANY_SCALE}))::VARCHAR, '.', '')::HUGEINT"
+    return f"sum(round(({col}) * {10**value_scale})::HUGEINT)"
+
+
 def sql_half_up_mean(col: str, value_scale: int, digits: int) -> str:
-    units = f"sum(round(({col}) * {10**value_scale})::HUGEINT)"
+    units = sql_units(col, value_scale)
     count = f"count({col})"
     shift = digits - value_scale
     if shift >= 0:

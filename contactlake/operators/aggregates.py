@@ -14,7 +14,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactlake.functions.numeric import half_up_mean, half_up_ratio_pct
+from contactlake.functions.numeric import ANY_SCALE, half_up_mean, half_up_ratio_pct
 
 
 def rows() -> Column:
@@ -28,7 +28,7 @@ def service_kpi_columns() -> list[Column]:
         n.alias("complaints"),
         half_up_mean("duracion_horas", 2, 2).alias("ttr_hours"),
         half_up_ratio_pct(F.count_if(F.col("resuelto_primer_contacto")), n).alias("fcr_pct"),
-        half_up_mean("csat_score", 1, 2).alias("csat_avg"),
+        half_up_mean("csat_score", ANY_SCALE, 2).alias("csat_avg"),
         half_up_ratio_pct(F.count_if(F.col("reabierto_7dias")), F.count("reabierto_7dias")).alias("reopen_pct"),
     ]
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlake.functions.numeric import (
+    ANY_SCALE,
     half_up_mean,
     half_up_mean_of,
     half_up_quotient_rowwise,
@@ -13,6 +14,7 @@ from contactlake.functions.numeric import (
     scaled_units,
     sql_half_up_mean,
     sql_half_up_quotient,
+    sql_units,
 )
 from contactlake.functions.payload import (
     integer_field,
@@ -166,7 +168,7 @@ def customer_contact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("fecha_apertura").alias("ts"), F.max("csat_score").alias("csat"))
         .groupBy("id_cliente")
         .agg(F.count("id_reclamo").alias("complaints"), F.max("ts").alias("last_complaint"),
-             half_up_mean("csat", 1, 2).alias("csat_avg"))
+             half_up_mean("csat", ANY_SCALE, 2).alias("csat_avg"))
     )
     calls = t.calls.groupBy("id_cliente").agg(
         F.count("id_atencion").alias("calls"), F.max("fecha_llamada").alias("last_call"))
@@ -192,7 +194,7 @@ f AS (SELECT id_cliente, 0 AS kind, id_reclamo AS id, fecha_apertura AS ts, csat
 pf AS (SELECT id_cliente, kind, id, max(ts) AS ts, max(csat_score) AS csat FROM f WHERE id_cliente IS NOT NULL GROUP BY ALL),
 pc AS (SELECT id_cliente, count(id) FILTER (WHERE kind = 0) AS complaints, count(id) FILTER (WHERE kind = 1) AS calls,
          count(id) FILTER (WHERE kind = 2) AS app_events, max(ts) AS last_contact,
-         {sql_half_up_mean('csat', 1, 2)} AS csat_avg FROM pf GROUP BY id_cliente)
+         {sql_half_up_mean('csat', ANY_SCALE, 2)} AS csat_avg FROM pf GROUP BY id_cliente)
 SELECT c.id_cliente, c.nombre, c.tipo_plan, coalesce(pc.complaints, 0) AS complaints, coalesce(pc.calls, 0) AS calls,
   coalesce(pc.app_events, 0) AS app_events, pc.last_contact, pc.csat_avg
 FROM clean_customers c LEFT JOIN pc ON c.id_cliente = pc.id_cliente
@@ -354,13 +356,13 @@ def bill_payments_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
         "month", utc_month("timestamp")
     )
     per_payer = joined.groupBy("tipo_plan", "month", "id_cliente").agg(
-        rows().alias("_n"), F.sum(scaled_units("monto_pagado_pen", 2)).alias("_units")
+        rows().alias("_n"), F.sum(scaled_units("monto_pagado_pen", ANY_SCALE)).alias("_units")
     )
     return per_payer.groupBy("tipo_plan", "month").agg(
         F.sum("_n").cast("bigint").alias("payments"),
         F.count(F.lit(1)).alias("payers"),
-        half_up_mean_of(F.sum("_units"), F.lit(1), 2, 2).alias("total_pen"),
-        half_up_mean_of(F.sum("_units"), F.sum("_n"), 2, 2).alias("mean_pen"),
+        half_up_mean_of(F.sum("_units"), F.lit(1), ANY_SCALE, 2).alias("total_pen"),
+        half_up_mean_of(F.sum("_units"), F.sum("_n"), ANY_SCALE, 2).alias("mean_pen"),
     )
 
 
@@ -369,7 +371,7 @@ p AS (SELECT id_cliente, timestamp,
         {_sql_field('detalle_json', 'monto_pagado_pen', ('BIGINT', 'UBIGINT', 'DOUBLE'), 'DOUBLE')} AS m
       FROM clean_app_logs WHERE evento = 'pago_factura')
 SELECT c.tipo_plan, strftime(p.timestamp, '%Y-%m') AS month, count(*) AS payments, count(DISTINCT p.id_cliente) AS payers,
-  sum(round(m * 100)::HUGEINT) / 100.0 AS total_pen, {sql_half_up_mean('m', 2, 2)} AS mean_pen
+  {sql_half_up_quotient(sql_units('m', ANY_SCALE), str(10**ANY_SCALE), 2)} AS total_pen, {sql_half_up_mean('m', ANY_SCALE, 2)} AS mean_pen
 FROM p JOIN clean_customers c ON p.id_cliente = c.id_cliente WHERE m IS NOT NULL GROUP BY ALL
 """
 

@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from contactlake.functions.numeric import half_up_mean_of, scaled_units
+from contactlake.functions.numeric import ANY_SCALE, half_up_mean_of, scaled_units
 from contactlake.plans.stages import read_regulator_lines
 from contactlake.session import work_dir
 from contactlake.sources.files import write_parquet
 from contactlake.sources.regulator import decode_files, parse_records
 
-# Reported values are summed exactly in millionths before the mean is rounded.
-VALUE_SCALE = 6
-
 RECORD_SCHEMA = StructType([
     StructField("file_name", StringType()), StructField("line_no", LongType()),
     StructField("region", StringType()), StructField("departamento", StringType()),
@@ -49,7 +46,7 @@ def regulator_indicator_summary_df(records: DataFrame) -> DataFrame:
     return records.groupBy("indicador", "periodo").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("file_name").alias("files"),
-        half_up_mean_of(F.sum(scaled_units("valor", VALUE_SCALE)), F.count("valor"), VALUE_SCALE, 4).alias("mean_valor"),
+        half_up_mean_of(F.sum(scaled_units("valor", ANY_SCALE)), F.count("valor"), ANY_SCALE, 4).alias("mean_valor"),
         F.min("valor").alias("min_valor"),
         F.max("valor").alias("max_valor"),
     )

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from contactlake.functions.numeric import (
+    ANY_SCALE,
     half_up_mean,
     half_up_quotient,
     half_up_ratio_pct,
@@ -46,7 +47,7 @@ def kpi_summary_df(clean_complaints: DataFrame) -> DataFrame:
         n.alias("complaints"),
         F.coalesce(half_up_mean("duracion_horas", 2, 2), F.lit(0.0)).alias("ttr_hours"),
         F.coalesce(half_up_ratio_pct(F.count_if(F.col("resuelto_primer_contacto")), n), F.lit(0.0)).alias("fcr_pct"),
-        F.coalesce(half_up_mean("csat_score", 1, 2), F.lit(0.0)).alias("csat_avg"),
+        F.coalesce(half_up_mean("csat_score", ANY_SCALE, 2), F.lit(0.0)).alias("csat_avg"),
     )
 
 
@@ -59,7 +60,7 @@ KPI_SUMMARY_SQL = f"""{_Q}
 SELECT count(*) AS complaints,
   coalesce({sql_half_up_mean('duracion_horas', 2, 2)}, 0.0) AS ttr_hours,
   coalesce({_sql_pct('count_if(resuelto_primer_contacto)', 'count(*)')}, 0.0) AS fcr_pct,
-  coalesce({sql_half_up_mean('csat_score', 1, 2)}, 0.0) AS csat_avg
+  coalesce({sql_half_up_mean('csat_score', ANY_SCALE, 2)}, 0.0) AS csat_avg
 FROM clean_complaints
 """
 
@@ -94,7 +95,7 @@ def _sql_kpis() -> str:
     return (
         f"count(*) AS complaints, {sql_half_up_mean('duracion_horas', 2, 2)} AS ttr_hours, "
         f"{_sql_pct('count_if(resuelto_primer_contacto)', 'count(*)')} AS fcr_pct, "
-        f"{sql_half_up_mean('csat_score', 1, 2)} AS csat_avg, "
+        f"{sql_half_up_mean('csat_score', ANY_SCALE, 2)} AS csat_avg, "
         f"{_sql_pct('count_if(reabierto_7dias)', 'count(reabierto_7dias)')} AS reopen_pct"
     )
 
@@ -469,7 +470,7 @@ def csat_by_resolution_band(spark: SparkSession, data_dir: str) -> DataFrame:
     return df.groupBy("resolution_band", "num_reescalamientos").agg(
         rows().alias("complaints"),
         F.count("csat_score").alias("scored"),
-        half_up_mean("csat_score", 1, 2).alias("csat_avg"),
+        half_up_mean("csat_score", ANY_SCALE, 2).alias("csat_avg"),
     )
 
 
@@ -477,7 +478,7 @@ CSAT_BY_RESOLUTION_BAND_SQL = f"""{_Q}
 SELECT CASE WHEN duracion_horas < 24 THEN '<24h' WHEN duracion_horas < 72 THEN '24-72h'
             WHEN duracion_horas < 168 THEN '72-168h' WHEN duracion_horas < 720 THEN '168-720h' ELSE '>720h' END AS resolution_band,
   num_reescalamientos, count(*) AS complaints, count(csat_score) AS scored,
-  {sql_half_up_mean('csat_score', 1, 2)} AS csat_avg
+  {sql_half_up_mean('csat_score', ANY_SCALE, 2)} AS csat_avg
 FROM clean_complaints GROUP BY ALL
 """
 

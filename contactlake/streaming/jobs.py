@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from contactlake import schemas
-from contactlake.functions.numeric import half_up_mean_of, half_up_ratio_pct, scaled_units
+from contactlake.functions.numeric import ANY_SCALE, half_up_mean_of, half_up_ratio_pct, scaled_units
 from contactlake.operators.temporal import sessionize
 from contactlake.plans.cleaning import (
     CLEAN_COMPLAINT_COLUMNS,
@@ -136,15 +136,15 @@ def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(scaled_units("duracion_horas", 2)).alias("hour_units"),
         F.count("duracion_horas").alias("hours"),
         F.count_if(F.col("resuelto_primer_contacto")).alias("first_contact"),
-        F.sum(scaled_units("csat_score", 1)).alias("csat_units"),
+        F.sum(scaled_units("csat_score", ANY_SCALE)).alias("csat_units"),
         F.count("csat_score").alias("scores"),
     )
-    sink = run_to_sink(totals, spark, data_dir, "kpi_summary", output_mode="complete")
+    sink = run_to_sink(totals, spark, data_dir, "kpi_totals", output_mode="complete")
     df = read_sink(spark, sink, _schema_of(totals))
     last = df.agg(F.max_by(F.struct(*totals.columns), F.col(EPOCH)).alias("_v")).select("_v.*")
     return last.select(
         F.coalesce("complaints", F.lit(0).cast("bigint")).alias("complaints"),
         F.coalesce(half_up_mean_of(F.col("hour_units"), F.col("hours"), 2, 2), F.lit(0.0)).alias("ttr_hours"),
         F.coalesce(half_up_ratio_pct(F.col("first_contact"), F.col("complaints")), F.lit(0.0)).alias("fcr_pct"),
-        F.coalesce(half_up_mean_of(F.col("csat_units"), F.col("scores"), 1, 2), F.lit(0.0)).alias("csat_avg"),
+        F.coalesce(half_up_mean_of(F.col("csat_units"), F.col("scores"), ANY_SCALE, 2), F.lit(0.0)).alias("csat_avg"),
     )

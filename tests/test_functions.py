@@ -10,6 +10,7 @@ from contactlake.functions.numeric import half_up_mean, half_up_quotient, half_u
 from contactlake.functions.payload import integer_field, is_json_object, number_field, parse_payload, payload_to_text, string_field
 from contactlake.functions.text import blank_to, normalize_text, trim_spaces
 from contactlake.functions.timeparse import parse_utc_timestamp, utc_date, utc_hour, utc_month
+from contactlake.plans.service_kpis import kpi_summary_df
 
 
 def test_timestamp_rule(spark):
@@ -58,6 +59,13 @@ def test_half_up_mean_and_ratio(spark):
     assert neg == -0.13
 
 
+def test_means_of_exported_values_round_once(spark):
+    schema = "duracion_horas double, resuelto_primer_contacto boolean, csat_score double"
+    for scores, mean in (([3.25], 3.25), ([2.675], 2.68), ([1.04, 1.04, 4.0], 2.03), ([0.1, 0.2, 0.015], 0.11), ([-0.125], -0.13)):
+        df = spark.createDataFrame([(1.0, True, s) for s in scores], schema)
+        assert kpi_summary_df(df).first()["csat_avg"] == mean
+
+
 def test_ratio_exact_for_thirds(spark):
     df = spark.createDataFrame([(True,), (False,), (None,)], "f boolean")
     assert df.agg(half_up_ratio_pct(F.count_if(F.col("f")), F.count(F.lit(1)))).first()[0] == 33.33
