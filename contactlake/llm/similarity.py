@@ -419,10 +419,30 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_groups(read_table(spark, data_dir, "documents"))
 
 
+def _one_key_per_row(documents: DataFrame) -> DataFrame:
+    """Every row as (key, document): its id if no two rows share one, else a row number in the order of ids.
+
+    Row numbers are written, as they would change if they were computed again.
+    """
+    key = F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("key")
+    rows = documents.select(key, F.struct("*").alias("document"))
+    if rows.groupBy("key").count().where("count > 1").isEmpty():
+        return rows
+    # The second column lets rows of one id be sorted in several tasks.
+    ordered = rows.withColumn("place", F.monotonically_increasing_id()).orderBy("key", "place")
+    folder = f"{work_root(documents.sparkSession)}/similarity/{uuid.uuid4().hex}"
+    return _stored(ordered.select(F.monotonically_increasing_id().alias("key"), "document"), folder, "rows")
+
+
 def keep_one_of_each_group(documents: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
-    """The rows of ``documents`` whose id is the smallest of their group, with their columns unchanged."""
-    copies = similar_groups(documents, words=words, threshold=threshold).where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("key")).distinct()
-    rows = _marked(documents.select(F.col("doc_id").cast("long").alias("key"), F.struct("*").alias("document")), copies, "key")
+    """The first row by ``doc_id`` of each group of ``documents``, with its columns unchanged.
+
+    Rows are judged one by one, also those that share an id or have none.
+    """
+    keyed = _one_key_per_row(documents)
+    groups = similar_groups(keyed.select("key", "document.text"), doc_id="key", words=words, threshold=threshold)
+    copies = groups.where("not (doc_id <=> component_id)").select(F.col("doc_id").alias("key")).distinct()
+    rows = _marked(keyed, copies, "key")
     # Only documents that may be copies are dealt out to be told apart.
     kept = rows.where("not _found").unionByName(rows.where("_found").join(copies, "key", "left_anti"))
     return kept.select("document.*")

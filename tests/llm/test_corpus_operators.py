@@ -98,7 +98,15 @@ def test_one_document_of_each_group_stays(spark):
     rows = [(5, text, 1), (3, text + " end", 2), (9, text, 3), (7, "something else", 4), (7, "something else", 5), (None, None, 6), (8, "", 7)]
     kept = similarity.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, _found int"))
     assert kept.columns == ["doc_id", "text", "_found"]
-    assert sorted(r["_found"] for r in kept.collect()) == [2, 4, 5, 6, 7]
+    # The two equal rows with id 7 are copies of each other, so one of them stays.
+    assert sorted(5 if r["_found"] == 4 else r["_found"] for r in kept.collect()) == [2, 5, 6, 7]
+
+
+def test_rows_that_share_an_id_are_judged_one_by_one(spark):
+    copied, other = (" ".join(f"{w}{i}" for i in range(60)) for w in "ab")
+    rows = [(2, copied, 1), (4, copied, 2), (4, other, 3), (None, other, 4), (None, other, 5), (None, "no copy of this text", 6)]
+    kept = similarity.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, row int").repartition(4)).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, other), (0, "no copy of this text"), (2, copied)])
 
 
 def test_combinations_meet_for_every_linked_pair():
