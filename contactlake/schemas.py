@@ -52,6 +52,17 @@ TYPE_CATALOG = _schema(("raw_spelling", S), ("canonical_type", S))
 
 SERVICE_AREAS = _schema(("region", S), ("departamento", S))
 
+# Whole files as delivered, one per row.
+EXPORT_FILES = _schema(("file_name", S), ("source", S), ("exported_at", S), ("content", BinaryType()))
+
+STATUS_UPDATES = _schema(
+    ("id_reclamo", S), ("fecha_cambio", S), ("fecha_exportacion", S), ("estado", S), ("num_reescalamientos", L),
+)
+
+CALL_LINKS = _schema(("id_atencion", S), ("id_reclamo", S))
+
+DEADLINES = _schema(("canonical_type", S), ("deadline_hours", L))
+
 # Input table names, keyed by the short names used in reports.
 RAW_TABLES = {
     "customers": ("customer_profiles", CUSTOMERS_RAW),
@@ -62,6 +73,10 @@ RAW_TABLES = {
 REGULATOR_TABLE = "regulator_file_lines"
 TYPE_CATALOG_TABLE = "type_catalog"
 SERVICE_AREAS_TABLE = "service_areas"
+EXPORT_FILES_TABLE = "export_files"
+STATUS_UPDATES_TABLE = "complaint_status_updates"
+CALL_LINKS_TABLE = "call_complaint_links"
+DEADLINES_TABLE = "complaint_deadlines"
 
 # The key column of each table (its first column).
 KEYS = {

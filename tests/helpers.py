@@ -11,6 +11,7 @@ import duckdb
 INPUT_TABLES = [
     "customer_profiles", "complaint_tickets", "app_log_events", "call_center_contacts",
     "regulator_file_lines", "type_catalog", "service_areas", "complaint_deadlines",
+    "complaint_status_updates", "call_complaint_links", "export_files",
 ]
 
 

@@ -10,11 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from contactlake.plans import contact_reports, service_kpis
-from tests.helpers import duckdb_rows, spark_rows
+from tests.helpers import INPUT_TABLES, duckdb_rows, spark_rows
 
 HOT = "CLI000042"
-TABLES = ["customer_profiles", "complaint_tickets", "app_log_events", "call_center_contacts",
-          "regulator_file_lines", "type_catalog", "service_areas"]
 
 
 @pytest.fixture(scope="module")
@@ -22,7 +20,7 @@ def hot_dir(sf_mid):
     import tempfile
 
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    for name in TABLES:
+    for name in INPUT_TABLES:
         table = pq.read_table(f"{sf_mid}/{name}.parquet")
         if name in ("complaint_tickets", "app_log_events", "call_center_contacts"):
             every_third = pa.array([i % 3 == 0 for i in range(table.num_rows)])

@@ -14,7 +14,7 @@ import pytest
 
 from tests.helpers import duckdb_rows, spark_rows
 
-MODULES = ["cleaning", "service_kpis", "profiling", "quality", "contact_reports", "stages", "exchange", "identity"]
+MODULES = ["cleaning", "service_kpis", "profiling", "quality", "contact_reports", "stages", "exchange", "identity", "case_history", "alerts", "star_schema"]
 WRITING_JOBS = {"transform_stage", "publish_serving_tables", "verify_load", "clustered_layout"}
 
 
