@@ -86,23 +86,30 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> N
 
 
 def _parse(pieces: Iterator[bytes]) -> Iterator[tuple]:
-    """Records from archive text that was cut at every ``\\r\\n\\r\\n``, put together by their lengths."""
+    """Records from archive text that was cut at every ``\\r\\n\\r\\n``, put together by their lengths.
+
+    A block that ends in a line end makes the cut fall early: what was read beyond the block's length and
+    the record end then begins the next record.
+    """
     gap = GAP.encode()
-    for head in pieces:
+    following = next(pieces, None)
+    while following is not None:
         fields = {}
-        for line in head.decode("utf-8", "replace").split(LINE)[1:]:
+        for line in following.decode("utf-8", "replace").split(LINE)[1:]:
             name, _, value = line.partition(":")
             fields[name.strip().lower()] = value.strip()
         length = int(fields["content-length"])
-        parts = [next(pieces)]
+        parts = [next(pieces, b"")]
         size = len(parts[0])
         while size < length:
             parts.append(next(pieces))
             size += len(gap) + len(parts[-1])
-        if size != length:
-            raise ValueError(f"record {fields.get('warc-record-id')} has {size} bytes, not {length}")
+        block = gap.join(parts)
+        # Nothing is left over at the end of an archive, where the next piece begins another one.
+        following = block[length + len(gap) :] or next(pieces, None)
+        block = block[:length]
         http = fields.get("content-type", "").startswith("application/http")
-        headers, payload = (parts[0], gap.join(parts[1:])) if http else (b"", gap.join(parts))
+        headers, payload = block.split(gap, 1) if http else (b"", block)
         yield (
             fields.get("warc-record-id"), fields.get("warc-type"), fields.get("warc-concurrent-to"), fields.get("warc-target-uri"),
             fields.get("warc-payload-digest"), headers.decode("utf-8", "replace"), payload,

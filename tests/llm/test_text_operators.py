@@ -87,11 +87,12 @@ def test_neighbouring_turns_share_a_header(spark):
     assert chat.format_conversations(df).first()["formatted"] == "### user: a</part>b</turn>\n### assistant: c</turn>\n"
 
 
-def test_archives_round_trip(spark, scratch_dir):
+@pytest.mark.parametrize("partitions", [1, 12])
+def test_archives_round_trip(spark, scratch_dir, partitions):
     # Payloads made up around the record separator.
-    html = ["\r\n\r\n", "a\r\n\r\r\n\r\nb", "\r\n\r", None, "same", "same", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n"]
+    html = ["\r\n\r\n", "a\r\n\r\r\n\r\nb", "\r\n\r", None, "same", "same", "\r\n\r\nWARC/1.1\r\nContent-Length: 3\r\n\r\n", "a\r\n", "\r\n", "b\r\n\r\n\r\n", "a\r"]
     pages = spark.createDataFrame([(i, f"http://example.org/{i} x", h) for i, h in enumerate(html)], "page_id long, url string, html string")
-    archives.write_archives(pages, scratch_dir + "/a")
+    archives.write_archives(pages.repartition(partitions), scratch_dir + "/a")
     rows = archives.assemble_captures(archives.read_records(spark, scratch_dir + "/a")).collect()
     found = {int(r["metadata"]["payload"].decode().split("\r\n")[0].split(": ")[1]): r for r in rows}
     assert set(found) == set(range(len(html)))
