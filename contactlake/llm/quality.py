@@ -163,7 +163,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_good_documents(documents: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose text passes every rule, with their columns unchanged."""
+    """The rows of ``documents`` whose text passes every rule, with their columns unchanged.
+
+    Rows without a text or a word go, and repeated rows stay or go together.
+    """
     names = documents.columns
     judged = judge(documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), F.col("text").alias("_text")), "_text")
     return judged.where("kept").select(*[F.col("_row")[c].alias(c) for c in names])

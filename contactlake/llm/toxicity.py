@@ -12,12 +12,15 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contactlake.llm.words import spare_prefix
 from contactlake.session import read_table
 
 #: Labelled documents of each class that the lexicon is learned from, at most.
@@ -26,7 +29,6 @@ PREFIX_LENGTHS = (4, 5, 6, 7, 8)
 #: Toxic documents of the sample that have to hold an entry: so many and this share of them.
 LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.01
 LEAST_WEIGHT = 2.5
-LEXICON_ENTRIES = 5_000
 CUT = 0.3
 
 #: Characters read as the Latin letter they resemble: Cyrillic, Greek, digits and signs.
@@ -37,7 +39,7 @@ LOOKALIKES = {
     "0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i",
 }
 
-#: Harmless phrases that contain insulting words, as folded text.
+#: Harmless phrases that contain insulting words, as folded text. Others are learned from the labels.
 EXCEPTIONS = (
     "trash can", "trash bin", "trash bag", "take out the trash", "clown fish", "circus clown", "rodeo clown", "pond scum",
     "sore loser", "stupid question", "sympathetic", "pathetic fallacy",
@@ -128,6 +130,22 @@ def _without_copies(sample: DataFrame) -> DataFrame:
     return sample.select("*", *keys).groupBy("toxic", "low", "high").agg(F.min(F.struct("doc_id", "folded"))["folded"].alias("folded")).select("toxic", "folded")
 
 
+def harmless_phrases(sample: DataFrame, entries: dict[str, float]) -> tuple[str, ...]:
+    """Two neighbouring words, one of them an entry, that several harmless texts hold and no toxic one.
+
+    They come in whatever languages the sample has.
+    """
+    if not entries:
+        return ()
+    insulting = lambda word: [F.substr(word, F.lit(1), F.lit(n)).isin([e for e in entries if len(e) == n]) for n in PREFIX_LENGTHS]
+    words = F.filter(F.split("folded", " +"), lambda w: w != "")
+    pairs = F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words), F.lit(1))), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    either = reduce(or_, insulting(F.col("pair.a")) + insulting(F.col("pair.b")))
+    found = sample.select("toxic", F.explode(F.array_distinct(pairs)).alias("pair")).where(F.col("pair.b").isNotNull() & either)
+    counted = found.groupBy("pair").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("good"))
+    return tuple(sorted(f"{r['pair']['a']} {r['pair']['b']}" for r in counted.where((F.col("bad") == 0) & (F.col("good") >= LEAST_DOCUMENTS)).collect()))
+
+
 def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
     """Learn from ``documents`` (doc_id, text) and their ``labels`` (doc_id, toxic).
 
@@ -156,22 +174,28 @@ def learn_lexicon(documents: DataFrame, labels: DataFrame, sample_rows: int = SA
         .where((F.col("bad") >= max(LEAST_DOCUMENTS, LEAST_SHARE * bad)) & (F.col("weight") >= LEAST_WEIGHT))
     )
     weights: dict[str, float] = {}
-    for row in sorted(counted.orderBy(F.desc("bad"), "start").limit(LEXICON_ENTRIES).collect(), key=lambda r: (len(r["start"]), r["start"])):
-        if not any(row["start"].startswith(shorter) for shorter in weights):
+    # An entry takes several of the sampled documents, so the sample bounds their number.
+    for row in sorted(counted.collect(), key=lambda r: (len(r["start"]), r["start"])):
+        if not any(row["start"][:n] in weights for n in PREFIX_LENGTHS):
             weights[row["start"]] = row["weight"]
-    lexicon = Lexicon(weights, 1.0, -3.0)
+    phrases = EXCEPTIONS + harmless_phrases(sample, weights)
+    lexicon = Lexicon(weights, 1.0, -3.0, phrases)
     if bad and good:
         seen = _weights(sample, lexicon, "folded", "weight").toPandas()
-        lexicon = Lexicon(weights, *_fit_curve(seen["weight"].to_numpy(float), seen["toxic"].to_numpy(float)))
+        lexicon = Lexicon(weights, *_fit_curve(seen["weight"].to_numpy(float), seen["toxic"].to_numpy(float)), phrases)
     sample.unpersist()
     return lexicon
 
 
 def score_texts(df: DataFrame, lexicon: Lexicon, text: str = "text", out: str = "toxicity") -> DataFrame:
-    """Add the probability ``out`` (0 to 1) that each whole text is toxic; null counts as empty."""
-    folded = df.withColumn("_folded", fold(F.coalesce(F.col(text), F.lit(""))))
-    curve = 1 / (1 + F.exp(-(F.col("_weight") * lexicon.slope + lexicon.offset)))
-    return _weights(folded, lexicon, "_folded", "_weight").withColumn(out, curve).drop("_weight")
+    """Add the probability ``out`` (0 to 1) that each whole text is toxic; null counts as empty.
+
+    A column already named ``out`` is replaced; all others are kept.
+    """
+    spare = spare_prefix(df)
+    folded = df.withColumn(f"{spare}folded", fold(F.coalesce(F.col(text), F.lit(""))))
+    curve = 1 / (1 + F.exp(-(F.col(f"{spare}weight") * lexicon.slope + lexicon.offset)))
+    return _weights(folded, lexicon, f"{spare}folded", f"{spare}weight").withColumn(out, curve).drop(f"{spare}weight")
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -193,7 +217,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_toxic_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The rows of ``documents`` that score under the cut, with their columns unchanged."""
+    """The rows of ``documents`` that score under the cut, with their columns unchanged.
+
+    A text scores the same wherever it stands, so repeated rows stay or go together; rows without a text
+    stay.
+    """
     lexicon = _lexicon_of(spark, data_dir)
     names = documents.columns
     rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("_row"), F.col("text").alias("_text"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
 import os
 import random
 from collections import Counter
@@ -119,6 +120,46 @@ def test_fingerprints_follow_edits(spark):
     assert near[2] < 0.2
 
 
+def plain_fingerprint(text):
+    """The fingerprint of one text, byte by byte."""
+    from contactlake.llm import words
+
+    data, mask = text.encode(), (1 << 64) - 1
+
+    def hashed(part):
+        x = sum(int(words._BYTE_KEYS[b]) * pow(words._BASE, i, 1 << 64) for i, b in enumerate(part)) & mask
+        for shift, factor in ((32, 0xD6E8FEB86659FD93), (29, 0xA0761D6478BD642F)):
+            x = (x ^ x >> shift) * factor & mask
+        return x ^ x >> 32
+
+    rolling = [hashed(data[max(0, i - 6) : i + 1]) for i in range(len(data))]
+    borders = lambda size: sum(r % size == 0 for r in rolling)
+    size = 1
+    while size * 48 < len(data):
+        size *= 2
+    if borders(size) < 16:
+        while size > 1 and borders(size) < 32:
+            size //= 2
+
+    def signature(size):
+        chunks, start = [], 0
+        for i, r in enumerate(rolling):
+            if i == len(data) - 1 or (r % size == 0 and len(chunks) < 63):
+                chunks.append(data[start : i + 1])
+                start = i + 1
+        return "".join(chr(fingerprints.ALPHABET[hashed(c) >> 58]) for c in chunks)
+
+    return f"{size}:{signature(size)}:{signature(2 * size)}"
+
+
+def test_fingerprints_match_a_plain_version(spark):
+    rng = random.Random(8)
+    texts = [*TEXTS, "ab" * 900, *("".join(rng.choices("abcdefé \n", k=rng.randrange(1, 4000))) for _ in range(30))]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], DOCUMENTS)
+    for row in fingerprints.add_fingerprint(df, "text", "fingerprint").collect():
+        assert row["fingerprint"] == plain_fingerprint(row["text"] or ""), row["doc_id"]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     folder = os.environ.get("TOKENIZER_DIR")
@@ -166,6 +207,45 @@ def test_exception_phrases_do_not_count():
     assert toxicity.eased_weight("you are trash", automaton) > 0
 
 
+def test_every_entry_and_learned_phrase_counts(spark):
+    # Made-up words: 6,000 that only toxic texts hold, and "grumfel", harmless before "tal".
+    rng = random.Random(1)
+    insults = ["".join(letters) for letters in rng.sample(list(itertools.product("bcdfghjqwx", repeat=4)), 6000)]
+    word = lambda: "".join(rng.choices("klmnpr", k=6))
+    toxic = [" ".join(rng.sample(insults, 3000) + ["grumfel", word()]) for _ in range(60)]
+    harmless = [" ".join([word(), word(), *(["ins", "Grumfel-Tal,"] if i % 20 == 0 else []), word()]) for i in range(300)]
+    rows = [(i, t, int(i < len(toxic))) for i, t in enumerate(toxic + harmless)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(labelled.drop("toxic"), labelled)
+    assert "grumfel tal" in lexicon.exceptions and len(lexicon.weights) > 5500
+    automaton = lexicon.automaton()
+    assert toxicity.eased_weight("im grumfel tal", automaton) == 0 < toxicity.eased_weight("du grumfel", automaton)
+
+
+def test_weights_match_a_plain_search():
+    import math
+
+    rng = random.Random(6)
+    lexicon = toxicity.Lexicon({"abc": 3.0, "abcd": 5.0, "bca": 2.5, "dd": 4.0}, 1.0, 0.0, ("dd abc", "ca dd"))
+    automaton = lexicon.automaton()
+    for _ in range(500):
+        words = ["".join(rng.choices("abcd", k=rng.randrange(1, 6))) if rng.random() < 0.5 else rng.choice(["dd", "abc", "ca"]) for _ in range(rng.randrange(9))]
+        harmless = {i + j for i in range(len(words) - 1) for j in (0, 1) if " ".join(words[i : i + 2]) in lexicon.exceptions}
+        total = sum(max([w for start, w in lexicon.weights.items() if word.startswith(start)], default=0) for i, word in enumerate(words) if i not in harmless)
+        text = " ".join(words)
+        assert toxicity.eased_weight(text, automaton) == pytest.approx(total / math.log10(10 + len(text)))
+
+
+def test_toxic_documents_go(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_lexicon_of", lambda spark, folder: toxicity.Lexicon({"grumfle": 9.0}, 2.0, -3.0))
+    rows = [(1, "you grumfle", 1, 1), (2, "kind words", 2, 2), (2, "kind words", 2, 2), (3, None, 3, 3)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _weight int, _folded int")
+    left = toxicity.drop_toxic_documents(spark, df, "")
+    assert left.columns == df.columns and sorted(map(tuple, left.fillna("").collect())) == [(2, "kind words", 2, 2)] * 2 + [(3, "", 3, 3)]
+    scored = toxicity.score_texts(df, toxicity.Lexicon({"grumfle": 9.0}, 2.0, -3.0)).collect()
+    assert all(r["_weight"] == r["_folded"] == r["doc_id"] for r in scored)
+
+
 def test_held_out_accuracy(spark, sf_mid):
     scores = toxicity.toxicity_scores(spark, sf_mid)
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
