@@ -27,7 +27,8 @@ def best_fit(lengths: list[int], sources: list, clusters: list, capacity: int, p
     Longest first, an item goes to the open pack that it fills best. Packs are ordered by the room
     left; each carries a bitmap of its duplicate clusters and one for every time a source may
     occur. From the tightest pack with enough room the search goes on to the next until one
-    has no conflict; without any, a new pack is opened.
+    has no conflict; without any, a new pack is opened. Of equally long items the first goes first,
+    and of equally full packs the oldest is taken. None is a source or cluster like any other.
     """
     source_bit = {s: 1 << i for i, s in enumerate(dict.fromkeys(sources))}
     cluster_bit = {c: 1 << i for i, c in enumerate(dict.fromkeys(clusters))}
@@ -61,7 +62,8 @@ def pack_documents(df: DataFrame, capacity: int = CAPACITY, per_source: int = PE
     A longer document is cut: its full pieces are packs of their own, the rest is packed like any
     other. Returns one row per piece: ``pack_id``, ``pack_offset``, ``doc_id``, ``first_word`` and
     ``n_words``. Null lengths and zero give one piece of no words; a null source or cluster is a value
-    like any other. Repeated rows are packed as often as they occur.
+    like any other. Repeated rows are packed as often as they occur, and rows without an id or with a
+    shared one are dealt out by their other columns.
     """
     groups = max(1, -(-df.count() // group_rows))
     rows = df.select("doc_id", "source", "cluster", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"))
@@ -69,7 +71,7 @@ def pack_documents(df: DataFrame, capacity: int = CAPACITY, per_source: int = PE
     pieces = rows.select("*", F.explode(F.sequence(F.lit(0).cast("long"), full)).alias("piece")).select(
         "doc_id", "source", "cluster", (F.col("piece") * capacity).alias("first_word"),
         F.least(F.col("n_words") - F.col("piece") * capacity, F.lit(capacity)).cast("long").alias("n_words"),
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("packing_group"),
+        F.pmod(F.xxhash64("doc_id", "piece", "source", "cluster", "n_words"), F.lit(groups)).alias("packing_group"),
     )
 
     def pack(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
@@ -92,7 +94,10 @@ def pack_documents(df: DataFrame, capacity: int = CAPACITY, per_source: int = PE
 
 
 def pack_corpus(documents: DataFrame) -> DataFrame:
-    """Pack rows of documents by their number of words; equal texts are a duplicate cluster."""
+    """Pack rows of documents by their number of words; equal texts are a duplicate cluster.
+
+    Documents without a text or a word are pieces of no words.
+    """
     return pack_documents(
         documents.select(
             "doc_id",

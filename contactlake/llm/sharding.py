@@ -12,6 +12,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from contactlake.llm.words import spare_prefix
 from contactlake.session import read_table
 
 SHARDS = 24
@@ -37,32 +38,33 @@ def assign_shards(df: DataFrame, group: str, size: str, shards: int = SHARDS) ->
     A group above 1/``UNITS_PER_SHARD`` of a shard is a unit of its own, so there are at most
     ``shards`` x ``UNITS_PER_SHARD`` such groups; the others are dealt by hash into as many
     bundles. Both tables are therefore small enough to plan on the driver and to broadcast.
-    Rows with a null group are one group. An empty table stays empty.
+    Rows with a null group are one group, and a null size counts as 0. An empty table stays empty. A column
+    named ``shard`` is replaced; all others are kept.
     """
     bundles = shards * UNITS_PER_SHARD
-    groups = df.groupBy(F.col(group).alias("_group")).agg(F.sum(size).alias("_size"))
+    groups = df.groupBy(F.col(group).alias("group")).agg(F.sum(size).alias("size"))
     total = df.agg(F.sum(size)).first()[0] or 0
     least = max(1, total // bundles)
-    bundle = F.pmod(F.xxhash64("_group"), F.lit(bundles)).cast("int")
-    large = F.col("_size") > least
+    bundle = F.pmod(F.xxhash64("group"), F.lit(bundles)).cast("int")
+    large = F.col("size") > least
     units = (
-        groups.groupBy(F.when(large, F.struct("_group")).alias("_own"), F.when(~large, bundle).alias("_bundle"))
-        .agg(F.sum("_size").alias("_size"))
-        .orderBy("_bundle", "_own")
+        groups.groupBy(F.when(large, F.struct("group")).alias("own"), F.when(~large, bundle).alias("bundle"))
+        .agg(F.sum("size").alias("size"))
+        .orderBy("bundle", "own")
         .collect()
     )
-    placed = schedule([u["_size"] for u in units], shards)
-    spark, kind = df.sparkSession, df.schema[group].dataType.simpleString()
-    own = [(u["_own"]["_group"], s) for u, s in zip(units, placed) if u["_own"] is not None]
-    rest = [(u["_bundle"], s) for u, s in zip(units, placed) if u["_own"] is None]
-    by_group = F.broadcast(spark.createDataFrame(own, f"_large {kind}, _by_group int"))
-    by_bundle = F.broadcast(spark.createDataFrame(rest, "_bundle int, _by_bundle int"))
-    dealt = df.withColumn("_bundle", F.pmod(F.xxhash64(group), F.lit(bundles)).cast("int"))
+    placed = schedule([u["size"] or 0 for u in units], shards)
+    spark, kind, spare = df.sparkSession, df.schema[group].dataType.simpleString(), spare_prefix(df)
+    own = [(u["own"]["group"], s) for u, s in zip(units, placed) if u["own"] is not None]
+    rest = [(u["bundle"], s) for u, s in zip(units, placed) if u["own"] is None]
+    by_group = F.broadcast(spark.createDataFrame(own, f"{spare}large {kind}, {spare}by_group int"))
+    by_bundle = F.broadcast(spark.createDataFrame(rest, f"{spare}bundle int, {spare}by_bundle int"))
+    dealt = F.pmod(F.xxhash64(group), F.lit(bundles)).cast("int")
+    kept = [F.col(f"`{c}`") for c in df.columns if c != "shard"]
     return (
-        dealt.join(by_group, F.col(group).eqNullSafe(F.col("_large")), "left")
-        .join(by_bundle, "_bundle", "left")
-        .withColumn("shard", F.coalesce("_by_group", "_by_bundle"))
-        .drop("_bundle", "_large", "_by_group", "_by_bundle")
+        df.join(by_group, F.col(group).eqNullSafe(F.col(f"{spare}large")), "left")
+        .join(by_bundle, dealt == F.col(f"{spare}bundle"), "left")
+        .select(*kept, F.coalesce(f"{spare}by_group", f"{spare}by_bundle").alias("shard"))
     )
 
 
@@ -70,15 +72,21 @@ def number_slots(df: DataFrame, order: str, tie: str) -> DataFrame:
     """Number the rows of each shard from 0 without gaps.
 
     A shard is cut by hash into runs of about ``ROWS_PER_RUN`` rows; a row's slot is the count of
-    rows in the runs before its own plus its place there, so no task sorts a whole shard.
+    rows in the runs before its own plus its place there, so no task sorts a whole shard. Rows that agree
+    in ``order`` and ``tie``, nulls included, get neighbouring slots in any order. A column named ``slot`` is
+    replaced.
     """
     runs = max(1, df.count() // (SHARDS * ROWS_PER_RUN))
-    cut = df.withColumn("_run", F.pmod(F.xxhash64(order, tie), F.lit(runs)))
-    counts = cut.groupBy("shard", "_run").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("shard").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("shard", "_run", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy("shard", "_run").orderBy(order, tie)) - 1
-    return cut.withColumn("_place", place).join(offsets, ["shard", "_run"]).withColumn("slot", (F.col("_offset") + F.col("_place")).cast("long")).drop("_run", "_place", "_offset")
+    spare = spare_prefix(df)
+    run, offset = f"{spare}run", f"{spare}offset"
+    cut = df.withColumn(run, F.pmod(F.xxhash64(order, tie), F.lit(runs)))
+    counts = cut.groupBy("shard", run).agg(F.count(F.lit(1)).alias("n"))
+    before = Window.partitionBy("shard").orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("shard", run, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(offset))
+    place = F.row_number().over(Window.partitionBy("shard", run).orderBy(order, tie)) - 1
+    placed = cut.withColumn(f"{spare}place", place).join(offsets, ["shard", run])
+    kept = [F.col(f"`{c}`") for c in df.columns if c != "slot"]
+    return placed.select(*kept, (F.col(offset) + F.col(f"{spare}place")).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

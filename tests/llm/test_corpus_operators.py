@@ -142,8 +142,26 @@ def test_shards_keep_equal_texts_together(spark):
 
 
 def test_schedule_takes_the_largest_first():
-    assert sharding.schedule([3, 9, 4, 5], 2) == [1, 0, 1, 1] or sharding.schedule([3, 9, 4, 5], 2) == [0, 0, 1, 1]
+    assert sharding.schedule([3, 9, 4, 5], 2) == [0, 0, 1, 1]
     assert sharding.schedule([], 3) == []
+    rng = random.Random(7)
+    for _ in range(200):
+        sizes, shards = [rng.choice([0, 1, 1, 5, 8, 40]) for _ in range(rng.randrange(30))], rng.randrange(1, 6)
+        load, placed = [0] * shards, {}
+        for unit in sorted(range(len(sizes)), key=lambda u: -sizes[u]):
+            placed[unit] = load.index(min(load))
+            load[placed[unit]] += sizes[unit]
+        assert sharding.schedule(sizes, shards) == [placed[u] for u in range(len(sizes))]
+
+
+def test_shards_keep_columns_with_clashing_names(spark):
+    rows = [(i, f"t{i % 5}", 3 if i % 7 else None, i, i, i, i) for i in range(40)] + [(None, None, 1, 0, 0, 0, 0)] * 2
+    df = spark.createDataFrame(rows, "doc_id long, text string, size long, _bundle long, _run long, shard long, group long")
+    placed = sharding.number_slots(sharding.assign_shards(df, "text", "size", shards=3), "doc_id", "text")
+    found = placed.collect()
+    assert placed.columns == ["doc_id", "text", "size", "_bundle", "_run", "group", "shard", "slot"] and len(found) == 42
+    assert all(r["_bundle"] == r["_run"] == r["group"] == (r["doc_id"] or 0) for r in found)
+    assert sharding.number_slots(sharding.assign_shards(df.limit(0), "text", "size"), "doc_id", "text").count() == 0
 
 
 def test_packs_hold_no_conflicts(spark):
@@ -201,3 +219,59 @@ def test_sketches_of_any_length_that_may_link_are_compared(threshold, small, lar
     members = np.random.default_rng(1).integers(0, 2**63, large, dtype=np.uint64)
     sketches = [similarity.parity_sketch(x) for x in (members[:small], members)]
     assert similarity.may_link(np.zeros(2, int), np.arange(2), np.array([small, large]), sketches, threshold).all()
+
+
+def test_best_fit_matches_a_plain_search():
+    rng = random.Random(10)
+    for _ in range(300):
+        n = rng.randrange(25)
+        lengths = [rng.choice([0, 1, 10, 30, 33, 50, 99, 100]) for _ in range(n)]
+        sources, clusters = [rng.choice(["a", "b", None]) for _ in range(n)], [rng.choice([None, *range(20)]) for _ in range(n)]
+        packs, expected = [], [None] * n
+        for item in sorted(range(n), key=lambda i: -lengths[i]):
+            fits = [
+                p for p in packs
+                if 0 < p["room"] and lengths[item] <= p["room"] and clusters[item] not in p["clusters"] and p["sources"].count(sources[item]) < 2
+            ]
+            pack = min(fits, key=lambda p: (p["room"], p["id"]), default=None)
+            if pack is None:
+                pack = {"id": len(packs), "room": 100, "clusters": [], "sources": []}
+                packs.append(pack)
+            expected[item] = (pack["id"], 100 - pack["room"])
+            pack["room"] -= lengths[item]
+            pack["clusters"].append(clusters[item])
+            pack["sources"].append(sources[item])
+        assert list(zip(*packing.best_fit(lengths, sources, clusters, 100, 2))) == expected
+
+
+def test_rows_without_an_id_are_dealt_out(spark):
+    df = spark.range(900).selectExpr("CAST(NULL AS LONG) AS doc_id", "'s' AS source", "id AS cluster", "10L AS n_words")
+    packed = packing.pack_documents(df, group_rows=100).selectExpr("pack_id >> 32 AS packing_group").groupBy("packing_group").count().collect()
+    assert len(packed) == 9 and max(r["count"] for r in packed) < 200
+
+
+def test_packed_corpus(spark):
+    rows = [(1, "one two three", "a"), (2, "one two three", "b"), (3, None, "a"), (4, "w " * 5000, None), (4, "", "a")]
+    found = defaultdict(list)
+    for r in packing.pack_corpus(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        found[r["doc_id"]].append((r["first_word"], r["n_words"], r["pack_id"]))
+    assert [n for _, n, _ in sorted(found[4])] in ([0, 2048, 2048, 904], [2048, 0, 2048, 904])
+    assert found[1][0][2] != found[2][0][2] and found[3][0][:2] == (0, 0)
+
+
+def test_pipeline_keeps_clean_documents_once(spark, scratch_dir):
+    """From documents to packs: junk and copies go, clean documents stay whole."""
+    import corpus_pipeline
+
+    rng = random.Random(2)
+    common = "the and of to in is that it was for on are with as they be at this have from".split()
+    prose = lambda: ". ".join(" ".join(rng.choice(common) if rng.random() < 0.4 else "".join(rng.choices("abcdefgilmnoprstu", k=rng.randrange(3, 9))) for _ in range(12)).capitalize() for _ in range(12)) + "."
+    texts = [prose() for _ in range(20)]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    rows += [(100, texts[0], "en", "s", len(texts[0])), (101, "junk " * 90, "en", "s", 450), (102, None, "en", "s", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int").write.parquet(f"{scratch_dir}/labels.parquet")
+    packed = {r["doc_id"]: r["n_words"] for r in corpus_pipeline.run(spark, scratch_dir).collect()}
+    kept = set(packed) - {0, 100}
+    assert kept == set(range(1, 20)) and len(packed) == 20
+    assert all(packed[i] == len(texts[i].split()) for i in kept)
