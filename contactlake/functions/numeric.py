@@ -74,10 +74,12 @@ def scaled_units(c: Column | str, value_scale: int) -> Column:
 
     The count is a BIGINT, and so are its sums (ANSI mode raises rather than wraps on
     overflow); only the final per-group rounding uses DECIMAL. With ``ANY_SCALE`` it is
-    a DECIMAL that holds the value as it is written.
+    a DECIMAL that holds the value as it is written; it is null for NaN and for values of
+    10^12 and more, which no score, amount or indicator has, so that one absurd value can't
+    end a report. Count the units, not the values, to leave those out of a mean.
     """
     if value_scale == ANY_SCALE:
-        return _dec(_col(c).cast(f"decimal(38,{ANY_SCALE})") * F.lit(Decimal(10**ANY_SCALE)))
+        return _dec(_col(c).try_cast(f"decimal(30,{ANY_SCALE})") * F.lit(Decimal(10**ANY_SCALE)))
     return F.round(_col(c) * F.lit(10**value_scale)).cast("long")
 
 
@@ -99,7 +101,8 @@ def half_up_mean(c: Column | str, value_scale: int, digits: int) -> Column:
     ``value_scale`` is how many decimals the values carry (2 for computed hours, 0 for
     seconds, ``ANY_SCALE`` for values as exported).
     """
-    return half_up_mean_of(F.sum(scaled_units(c, value_scale)), F.count(_col(c)), value_scale, digits)
+    units = scaled_units(c, value_scale)
+    return half_up_mean_of(F.sum(units), F.count(units), value_scale, digits)
 
 
 # DuckDB forms of the same arithmetic, used by the SQL that states what a job returns.

@@ -21,6 +21,10 @@ def rows() -> Column:
     return F.count(F.lit(1))
 
 
+#: The columns of clean complaints that the service KPIs are computed from.
+KPI_COLUMNS = ("duracion_horas", "resuelto_primer_contacto", "csat_score", "reabierto_7dias")
+
+
 def service_kpi_columns() -> list[Column]:
     """Volume, resolution time, first-contact rate, satisfaction and reopen rate."""
     n = rows()
@@ -38,7 +42,7 @@ def share_of_total(count_col: str, partition: Sequence[str] = ()) -> Column:
     return F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*partition))
 
 
-def pct_of_total(count_col: str, digits: int, partition: Sequence[str] = ()) -> Column:
+def pct_of_total(count_col: str, digits: int, partition: Sequence[str]) -> Column:
     total = F.sum(count_col).over(Window.partitionBy(*partition))
     return half_up_ratio_pct(F.col(count_col), total, digits)
 

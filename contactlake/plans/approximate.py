@@ -30,7 +30,7 @@ def _distinct_estimate(c: str):
 
 def approx_distinct_customers_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per intake channel: complaints and an estimate of distinct complaining customers."""
-    df = CleanTables(spark, data_dir).complaints
+    df = CleanTables(spark, data_dir).complaints_with("canal_ingreso", "id_cliente")
     return df.groupBy("canal_ingreso").agg(
         F.count(F.lit(1)).alias("complaints"),
         _distinct_estimate("id_cliente").alias("customers_approx"),
@@ -39,7 +39,7 @@ def approx_distinct_customers_by_channel(spark: SparkSession, data_dir: str) ->
 
 def approx_resolution_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per complaint type: approximate p50, p90 and p99 of resolution hours with a bounded rank error."""
-    df = CleanTables(spark, data_dir).complaints
+    df = CleanTables(spark, data_dir).complaints_with("tipo_reclamo", "duracion_horas")
     q = F.percentile_approx("duracion_horas", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     return df.groupBy("tipo_reclamo").agg(F.count(F.lit(1)).alias("complaints"), q.alias("_q")).select(
         "tipo_reclamo", "complaints",

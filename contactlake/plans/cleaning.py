@@ -15,12 +15,16 @@ calls       dedup by id_atencion -> parse time (kept if unparseable) -> valid
             wait and handling -> total minutes -> normalise outcome
 
 Deduplication runs first, before any filter, so an invalid copy can displace a
-valid twin; the survivor is the smallest row by its other columns.
+valid twin; the survivor is the smallest row by its other columns, in a fixed
+order per table. Reports that need few columns compare copies by the first
+columns of that order only: the survivor's values are the same, and the columns
+after them are never read.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +56,34 @@ CLEAN_COMPLAINT_COLUMNS = [
 ]
 
 
+# Survivor order of complaint copies: what most reports need first, columns that cleaning computes anew last.
+COMPLAINT_SURVIVOR_ORDER = [
+    "id_cliente", "fecha_apertura", "fecha_cierre", "canal_ingreso", "tipo_reclamo", "num_reescalamientos", "csat_score",
+    "reabierto_7dias", "estado", "region", "departamento", "resuelto_primer_contacto", "duracion_horas",
+]
+# The raw columns that computed ones come from.
+COMPUTED_FROM = {"duracion_horas": "fecha_cierre", "resuelto_primer_contacto": "num_reescalamientos"}
+
+
 def nan_to_null(c: str):
     return F.nanvl(F.col(c), F.lit(None).cast("double"))
 
 
-def complaint_rows(complaints_raw: DataFrame, type_catalog: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Row rules and transformations of complaints, without the customer columns."""
-    df = dedup_by_key(complaints_raw, "id_reclamo") if deduplicate else complaints_raw
+def complaint_rows(
+    complaints_raw: DataFrame, type_catalog: DataFrame, deduplicate: bool = True, columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Row rules and transformations of complaints, without the customer columns.
+
+    With ``columns`` only these are returned, and only the raw columns that they need are read. Without, all
+    columns are, also those that the raw table doesn't have.
+    """
+    columns = list(dict.fromkeys(columns or complaints_raw.columns))
+    needed = {"fecha_cierre", *(COMPUTED_FROM.get(c, c) for c in columns)}
+    order = COMPLAINT_SURVIVOR_ORDER[: 1 + max(i for i, c in enumerate(COMPLAINT_SURVIVOR_ORDER) if c in needed)]
+    order += [c for c in columns if c not in COMPLAINT_SURVIVOR_ORDER and c != "id_reclamo"]
+    df = complaints_raw.select("id_reclamo", *order)
+    if deduplicate:
+        df = dedup_by_key(df, "id_reclamo", order)
     df = df.where(F.col("id_cliente").isNotNull() & F.col("fecha_apertura").isNotNull())
     parsed = {"fecha_apertura": parse_utc_timestamp("fecha_apertura"), "fecha_cierre": parse_utc_timestamp("fecha_cierre")}
     df = df.select(*[parsed[c].alias(c) if c in parsed else F.col(c) for c in df.columns])
@@ -67,27 +92,28 @@ def complaint_rows(complaints_raw: DataFrame, type_catalog: DataFrame, deduplica
         & F.col("fecha_cierre").isNotNull()
         & (F.col("fecha_cierre") >= F.col("fecha_apertura"))
     )
-    df = map_through_catalog(
-        df, "tipo_reclamo", type_catalog, "raw_spelling", "canonical_type",
-        normalize_text, schemas.DEFAULT_COMPLAINT_TYPE,
-    )
+    if "tipo_reclamo" in columns:
+        df = map_through_catalog(
+            df, "tipo_reclamo", type_catalog, "raw_spelling", "canonical_type",
+            normalize_text, schemas.DEFAULT_COMPLAINT_TYPE,
+        )
     seconds = epoch_seconds("fecha_cierre") - epoch_seconds("fecha_apertura")
+    hours = half_up_quotient_rowwise(seconds, F.lit(3600), 2)
     derived = {
         "canal_ingreso": blank_to("canal_ingreso", schemas.UNKNOWN_CHANNEL),
-        "duracion_horas": half_up_quotient_rowwise(seconds, F.lit(3600), 2),
+        "duracion_horas": hours,
         "resuelto_primer_contacto": F.col("num_reescalamientos") == 0,
         "csat_score": nan_to_null("csat_score"),
     }
-    df = df.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in df.columns])
-    return df.where(F.col("duracion_horas") > 0)
+    return df.where(hours > 0).select(*[derived[c].alias(c) if c in derived else F.col(c) for c in columns])
 
 
-def enrich_with_customers(complaints: DataFrame, customers_raw: DataFrame) -> DataFrame:
+def enrich_with_customers(complaints: DataFrame, customers_raw: DataFrame, columns: Sequence[str] = CLEAN_COMPLAINT_COLUMNS) -> DataFrame:
     """Left join of four customer attributes; one output row per matching customer row."""
     dim = customers_raw.select(
         F.col("id_cliente"), *[F.col(k).alias(v) for k, v in CUSTOMER_ATTRIBUTES.items()]
     )
-    return complaints.join(dim, "id_cliente", "left").select(*CLEAN_COMPLAINT_COLUMNS)
+    return complaints.join(dim, "id_cliente", "left").select(*columns)
 
 
 def clean_complaints_df(complaints_raw: DataFrame, customers_raw: DataFrame, type_catalog: DataFrame) -> DataFrame:
@@ -154,6 +180,26 @@ class CleanTables:
     def complaints(self) -> DataFrame:
         return clean_complaints_df(self.raw.complaints, self.raw.customers, self.raw.type_catalog)
 
+    def complaints_with(self, *columns: str) -> DataFrame:
+        """The clean complaints with some of their columns; raw columns that these don't need aren't read."""
+        own = [c for c in columns if c not in CUSTOMER_ATTRIBUTES.values()]
+        rows = complaint_rows(self.raw.complaints, self.raw.type_catalog, columns=["id_cliente", *own])
+        return enrich_with_customers(rows, self.raw.customers, columns)
+
+    @property
+    def complaint_customers(self) -> DataFrame:
+        """Clean complaints per customer id, counted before they meet the customer table.
+
+        A customer with any share of all complaints is then one row, and counts once per raw customer row
+        as in the clean complaints.
+        """
+        filed = complaint_rows(self.raw.complaints, self.raw.type_catalog, columns=["id_cliente"])
+        filed = filed.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("filed"))
+        copies = self.raw.customers.groupBy("id_cliente").agg(F.count(F.lit(1)).alias("copies"))
+        return filed.join(copies, "id_cliente", "left").select(
+            "id_cliente", (F.col("filed") * F.coalesce("copies", F.lit(1))).alias("rows")
+        )
+
     @property
     def customers(self) -> DataFrame:
         return clean_customers_df(self.raw.customers)
@@ -234,13 +280,12 @@ def _sql_dedup(table: str, key: str, columns: list[str]) -> str:
     )
 
 
-_COMPLAINT_RAW_COLS = [f.name for f in schemas.COMPLAINTS_RAW.fields]
 _CUSTOMER_RAW_COLS = [f.name for f in schemas.CUSTOMERS_RAW.fields]
 _APP_RAW_COLS = [f.name for f in schemas.APP_LOGS_RAW.fields]
 _CALL_RAW_COLS = [f.name for f in schemas.CALLS_RAW.fields]
 
 _COMPLAINT_ROWS_SQL = f"""
-WITH d AS ({_sql_dedup('complaint_tickets', 'id_reclamo', _COMPLAINT_RAW_COLS)}),
+WITH d AS ({_sql_dedup('complaint_tickets', 'id_reclamo', COMPLAINT_SURVIVOR_ORDER)}),
 p AS (
   SELECT * REPLACE ({sql_parse_ts('fecha_apertura')} AS fecha_apertura, {sql_parse_ts('fecha_cierre')} AS fecha_cierre)
   FROM d WHERE id_cliente IS NOT NULL AND fecha_apertura IS NOT NULL

@@ -133,7 +133,7 @@ def daily_contact_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: complaints, calls and app events, and their total."""
     t = CleanTables(spark, data_dir)
     parts = [
-        t.complaints.select(utc_date("fecha_apertura").alias("day"), F.lit(1).alias("c"), F.lit(0).alias("k"), F.lit(0).alias("a")),
+        t.complaints_with("fecha_apertura").select(utc_date("fecha_apertura").alias("day"), F.lit(1).alias("c"), F.lit(0).alias("k"), F.lit(0).alias("a")),
         t.calls.where(F.col("fecha_llamada").isNotNull()).select(
             utc_date("fecha_llamada").alias("day"), F.lit(0).alias("c"), F.lit(1).alias("k"), F.lit(0).alias("a")),
         t.app_logs_without_payload.select(utc_date("timestamp").alias("day"), F.lit(0).alias("c"), F.lit(0).alias("k"), F.lit(1).alias("a")),
@@ -164,7 +164,7 @@ def customer_contact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = CleanTables(spark, data_dir)
     complaints = (
-        t.complaints.groupBy("id_cliente", "id_reclamo")
+        t.complaints_with("id_cliente", "id_reclamo", "fecha_apertura", "csat_score").groupBy("id_cliente", "id_reclamo")
         .agg(F.max("fecha_apertura").alias("ts"), F.max("csat_score").alias("csat"))
         .groupBy("id_cliente")
         .agg(F.count("id_reclamo").alias("complaints"), F.max("ts").alias("last_complaint"),
@@ -207,9 +207,9 @@ FAULT_HORIZON = 48 * 3600
 def repeat_contact_after_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per complaint: the customer's calls in the 7 days after opening, and the first one."""
     t = CleanTables(spark, data_dir)
-    complaints = t.complaints.where(
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura").where(
         F.col("id_reclamo").isNotNull() & F.col("id_cliente").isNotNull() & (F.col("id_cliente") != "")
-    ).select("id_reclamo", "id_cliente", "fecha_apertura").distinct()
+    ).distinct()
     calls = t.calls.select("id_cliente", "fecha_llamada")
     found = count_following(complaints, ["id_reclamo"], calls, "id_cliente", "fecha_apertura", "fecha_llamada", SEVEN_DAYS)
     return complaints.join(found, "id_reclamo", "left").select(
@@ -276,9 +276,7 @@ FROM clean_app_logs WHERE evento IN ('reporte_falla', 'consulta_saldo', 'pago_fa
 def fault_report_before_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per complaint: the customer's latest in-app fault report in the 48 hours before opening."""
     t = CleanTables(spark, data_dir)
-    complaints = t.complaints.where(F.col("id_reclamo").isNotNull()).select(
-        "id_reclamo", "id_cliente", "fecha_apertura"
-    ).distinct()
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura").where(F.col("id_reclamo").isNotNull()).distinct()
     faults = app_payload_fields_df(t.app_logs).where(F.col("evento") == "reporte_falla").select(
         "id_cliente", F.col("timestamp").alias("fault_time"), "id_log", "tipo_falla"
     )
@@ -312,20 +310,24 @@ def fault_signal_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     faults = app_payload_fields_df(t.app_logs).where(
         (F.col("evento") == "reporte_falla") & F.col("intensidad_senal").isNotNull()
-    ).select("id_cliente", "intensidad_senal", "tipo_falla")
+    )
+    # Counted per customer before the join, so a customer with any share of all reports is one row in it.
+    signal, kind = F.col("intensidad_senal"), F.col("tipo_falla")
+    faults = faults.groupBy("id_cliente").agg(
+        rows().alias("reports"), F.sum(scaled_units(signal, 0)).alias("signal"), F.min(signal).alias("weakest"), F.count_if(signal <= -100).alias("weak"),
+        F.count_if(kind == "sin_señal").alias("sin_senal"), F.count_if(kind == "lentitud").alias("lentitud"),
+        F.count_if(kind == "caída_llamada").alias("caida_llamada"),
+    )
     joined = faults.join(t.customers.select("id_cliente", "region", "departamento"), "id_cliente", "inner")
     areas = t.raw.service_areas
     joined = canonicalize(joined, "region", areas, "region")
     joined = canonicalize(joined, "departamento", areas, "departamento")
-    signal = F.col("intensidad_senal")
     return joined.groupBy("region", "departamento").agg(
-        rows().alias("reports"),
-        half_up_mean("intensidad_senal", 0, 2).alias("mean_signal_dbm"),
-        F.min(signal).alias("min_signal_dbm"),
-        half_up_ratio_pct(F.count_if(signal <= -100), rows()).alias("weak_pct"),
-        F.count_if(F.col("tipo_falla") == "sin_señal").alias("sin_senal"),
-        F.count_if(F.col("tipo_falla") == "lentitud").alias("lentitud"),
-        F.count_if(F.col("tipo_falla") == "caída_llamada").alias("caida_llamada"),
+        F.sum("reports").alias("reports"),
+        half_up_mean_of(F.sum("signal"), F.sum("reports"), 0, 2).alias("mean_signal_dbm"),
+        F.min("weakest").alias("min_signal_dbm"),
+        half_up_ratio_pct(F.sum("weak"), F.sum("reports")).alias("weak_pct"),
+        F.sum("sin_senal").alias("sin_senal"), F.sum("lentitud").alias("lentitud"), F.sum("caida_llamada").alias("caida_llamada"),
     )
 
 
@@ -351,18 +353,17 @@ def bill_payments_by_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     t = CleanTables(spark, data_dir)
     pays = app_payload_fields_df(t.app_logs).where(
         (F.col("evento") == "pago_factura") & F.col("monto_pagado_pen").isNotNull()
-    ).select("id_cliente", "timestamp", "monto_pagado_pen")
-    joined = pays.join(t.customers.select("id_cliente", "tipo_plan"), "id_cliente", "inner").withColumn(
-        "month", utc_month("timestamp")
     )
-    per_payer = joined.groupBy("tipo_plan", "month", "id_cliente").agg(
-        rows().alias("_n"), F.sum(scaled_units("monto_pagado_pen", ANY_SCALE)).alias("_units")
+    units = scaled_units("monto_pagado_pen", ANY_SCALE)
+    per_payer = pays.groupBy("id_cliente", utc_month("timestamp").alias("month")).agg(
+        rows().alias("_n"), F.sum(units).alias("_units"), F.count(units).alias("_summed")
     )
+    per_payer = per_payer.join(t.customers.select("id_cliente", "tipo_plan"), "id_cliente")
     return per_payer.groupBy("tipo_plan", "month").agg(
         F.sum("_n").cast("bigint").alias("payments"),
         F.count(F.lit(1)).alias("payers"),
         half_up_mean_of(F.sum("_units"), F.lit(1), ANY_SCALE, 2).alias("total_pen"),
-        half_up_mean_of(F.sum("_units"), F.sum("_n"), ANY_SCALE, 2).alias("mean_pen"),
+        half_up_mean_of(F.sum("_units"), F.sum("_summed"), ANY_SCALE, 2).alias("mean_pen"),
     )
 
 
@@ -447,9 +448,7 @@ def fault_to_complaint_rate(spark: SparkSession, data_dir: str, window_days: int
     faults = app_payload_fields_df(t.app_logs).where(F.col("evento") == "reporte_falla").select(
         "id_log", "id_cliente", "timestamp", "tipo_falla"
     )
-    complaints = t.complaints.where(F.col("id_reclamo").isNotNull()).select(
-        "id_reclamo", "id_cliente", "fecha_apertura"
-    ).distinct().select("id_cliente", "fecha_apertura")
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura").where(F.col("id_reclamo").isNotNull()).distinct().select("id_cliente", "fecha_apertura")
     followed = count_following(
         faults, ["id_log"], complaints, "id_cliente", "timestamp", "fecha_apertura", window_days * 86400
     )
@@ -511,9 +510,9 @@ def channel_switching(spark: SparkSession, data_dir: str, window_days: int = 7)
     the follow-up channel is the complaint's own channel are left out.
     """
     t = CleanTables(spark, data_dir)
-    complaints = t.complaints.where(
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura", "canal_ingreso").where(
         F.col("id_reclamo").isNotNull() & (F.col("id_cliente") != "")
-    ).select("id_reclamo", "id_cliente", "fecha_apertura", "canal_ingreso").distinct()
+    ).distinct()
     sources = {
         "call_center": t.calls.select("id_cliente", F.col("fecha_llamada").alias("t")),
         "app_movil": t.app_logs_without_payload.select("id_cliente", F.col("timestamp").alias("t")),

@@ -17,6 +17,7 @@ from contactlake.operators.profiling import (
     hash_sample,
     existing_keys,
     orphan_keys,
+    orphans_among,
     repetition_profile,
     usable_key,
     values_outside,
@@ -86,7 +87,7 @@ SELECT 'clean', count(*), count(*) = 0 FROM (SELECT id_cliente FROM clean_custom
 def customers_with_complaints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean customers who filed at least one clean complaint, one row each."""
     t = CleanTables(spark, data_dir)
-    return existing_keys(t.complaints.where(usable_key("id_cliente")), t.customers, "id_cliente")
+    return existing_keys(t.complaint_customers.where(usable_key("id_cliente")), t.customers, "id_cliente")
 
 
 CUSTOMERS_WITH_COMPLAINTS_SQL = f"""{_Q}
@@ -109,7 +110,7 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         rows_in.alias("rows_in"),
         (rows_in - F.col("_distinct")).alias("duplicates_removed"),
         F.col("incomplete_removed"),
-        t.complaints.select(F.count(F.lit(1))).scalar().alias("rows_out"),
+        t.complaints_with("id_cliente").select(F.count(F.lit(1))).scalar().alias("rows_out"),
     )
     frames = [complaints]
     for name in ("customers", "app_logs", "calls"):
@@ -237,12 +238,12 @@ def orphan_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer ids used by complaints, app logs or calls that match no clean customer."""
     t = CleanTables(spark, data_dir)
     customers = t.customers
-    return _union([
-        orphan_keys(t.app_logs_without_payload if name == "app_logs" else t.by_name(name), customers, "id_cliente").select(
-            F.lit(name).alias("table_name"), "id_cliente", "rows"
-        )
-        for name in FACT_TABLES
-    ])
+    orphans = {
+        "complaints": orphans_among(t.complaint_customers, customers, "id_cliente"),
+        "app_logs": orphan_keys(t.app_logs_without_payload, customers, "id_cliente"),
+        "calls": orphan_keys(t.calls, customers, "id_cliente"),
+    }
+    return _union([orphans[name].select(F.lit(name).alias("table_name"), "id_cliente", "rows") for name in FACT_TABLES])
 
 
 ORPHAN_CUSTOMER_KEYS_SQL = f"""{_Q}
@@ -262,9 +263,10 @@ def grade_orphans(orphan_ids: F.Column) -> F.Column:
     )
 
 
-def referential_check_df(clean_complaints: DataFrame, clean_customers: DataFrame) -> DataFrame:
-    orphans = orphan_keys(clean_complaints, clean_customers, "id_cliente")
-    checked = clean_complaints.where(usable_key("id_cliente")).select(F.count(F.lit(1))).scalar()
+def referential_check_df(complaint_customers: DataFrame, clean_customers: DataFrame) -> DataFrame:
+    """The check over complaints that are already counted per customer id."""
+    orphans = orphans_among(complaint_customers, clean_customers, "id_cliente")
+    checked = complaint_customers.where(usable_key("id_cliente")).select(F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint")).scalar()
     return orphans.agg(
         F.count(F.lit(1)).alias("orphan_ids"), F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("orphan_rows")
     ).select(checked.alias("checked_rows"), "orphan_ids", "orphan_rows", grade_orphans(F.col("orphan_ids")).alias("status"))
@@ -273,7 +275,7 @@ def referential_check_df(clean_complaints: DataFrame, clean_customers: DataFrame
 def referential_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact referential check of every clean complaint against clean customers."""
     t = CleanTables(spark, data_dir)
-    return referential_check_df(t.complaints, t.customers)
+    return referential_check_df(t.complaint_customers, t.customers)
 
 
 REFERENTIAL_CHECK_SQL = f"""{_Q},
@@ -289,7 +291,7 @@ FROM o
 
 def sample_complaints(spark: SparkSession, data_dir: str, n: int = 100, seed: str = "0") -> DataFrame:
     """A reproducible sample of n complaint ids, chosen by the smallest md5(seed:id)."""
-    df = CleanTables(spark, data_dir).complaints.select("id_reclamo", "id_cliente", "tipo_reclamo").distinct()
+    df = CleanTables(spark, data_dir).complaints_with("id_reclamo", "id_cliente", "tipo_reclamo").distinct()
     return hash_sample(df, "id_reclamo", n, seed)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from contactlake import schemas
 from contactlake.functions.timeparse import parse_utc_timestamp
-from contactlake.operators.profiling import orphan_keys
+from contactlake.operators.profiling import orphan_keys, orphans_among
 from contactlake.operators.quality import (
     REPORT_SCHEMA,
     CountRule,
@@ -68,15 +68,23 @@ def quality_report_df(
     tables: dict[str, DataFrame],
     as_of: str = schemas.DEFAULT_AS_OF,
     minimums: dict[str, int] | None = None,
+    complaint_customers: DataFrame | None = None,
 ) -> DataFrame:
-    """The 21 rule rows over the four serving (or clean) tables."""
+    """The 21 rule rows over the four serving (or clean) tables.
+
+    ``complaint_customers`` may give the complaints per customer id where they are already counted.
+    """
     minimums = {**schemas.MIN_ROWS, **(minimums or {})}
     tables = {name: tables.get(name) for name in TABLE_ORDER}
     frames = [_table_rules(spark, name, tables.get(name), minimums[name]) for name in TABLE_ORDER]
     frames.append(evaluate_count_rules(spark, tables["complaints"], complaint_row_rules(as_of)))
 
     def referential():
-        orphans = orphan_keys(tables["complaints"], tables["customers"], "id_cliente")
+        counted = complaint_customers is not None and tables["complaints"] is not None
+        orphans = (
+            orphans_among(complaint_customers, tables["customers"], "id_cliente") if counted
+            else orphan_keys(tables["complaints"], tables["customers"], "id_cliente")
+        )
         n = F.col("_orphans")
         return orphans.agg(F.count(F.lit(1)).alias("_orphans")).select(
             F.inline(F.array(row("referential", "complaints", "id_cliente", n, grade_orphans(n))))
@@ -114,7 +122,7 @@ def quality_report(spark: SparkSession, data_dir: str, as_of: str = schemas.DEFA
     t = CleanTables(spark, data_dir)
     tables = {n: _opened(t, n) for n in TABLE_ORDER}
     try:
-        rows = quality_report_df(spark, tables, as_of).collect()
+        rows = quality_report_df(spark, tables, as_of, complaint_customers=_opened(t, "complaint_customers")).collect()
     except READ_ERRORS:
         tables = {n: df if df is not None and _whole(df) else None for n, df in tables.items()}
         rows = quality_report_df(spark, tables, as_of).collect()

@@ -43,10 +43,11 @@ def land_regulator_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def regulator_indicator_summary_df(records: DataFrame) -> DataFrame:
+    units = scaled_units("valor", ANY_SCALE)
     return records.groupBy("indicador", "periodo").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct("file_name").alias("files"),
-        half_up_mean_of(F.sum(scaled_units("valor", ANY_SCALE)), F.count("valor"), ANY_SCALE, 4).alias("mean_valor"),
+        half_up_mean_of(F.sum(units), F.count(units), ANY_SCALE, 4).alias("mean_valor"),
         F.min("valor").alias("min_valor"),
         F.max("valor").alias("max_valor"),
     )

@@ -20,6 +20,7 @@ from contactlake.functions.numeric import (
 from contactlake.functions.timeparse import utc_date, utc_month
 from contactlake.functions.text import trim_spaces
 from contactlake.operators.aggregates import (
+    KPI_COLUMNS,
     nearest_rank_percentiles,
     pct_of_total,
     rows,
@@ -53,7 +54,7 @@ def kpi_summary_df(clean_complaints: DataFrame) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service KPIs: time to resolution, first-contact resolution rate and satisfaction."""
-    return kpi_summary_df(CleanTables(spark, data_dir).complaints)
+    return kpi_summary_df(CleanTables(spark, data_dir).complaints_with(*KPI_COLUMNS[:3]))
 
 
 KPI_SUMMARY_SQL = f"""{_Q}
@@ -68,13 +69,13 @@ FROM clean_complaints
 def top_channels_df(clean_complaints: DataFrame, k: int = 3) -> DataFrame:
     """The k busiest intake channels with their count and share (1 decimal) of all complaints."""
     grouped = clean_complaints.groupBy("canal_ingreso").agg(rows().alias("complaints"))
-    grouped = grouped.withColumn("pct", pct_of_total("complaints", 1))
+    grouped = grouped.withColumn("pct", half_up_ratio_pct(F.col("complaints"), grouped.select(F.sum("complaints")).scalar(), 1))
     return top_k(grouped, "complaints", ["canal_ingreso"], k).select("canal_ingreso", "complaints", "pct", "rank")
 
 
 def top_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three intake channels with the most clean complaints."""
-    return top_channels_df(CleanTables(spark, data_dir).complaints)
+    return top_channels_df(CleanTables(spark, data_dir).complaints_with("canal_ingreso"))
 
 
 TOP_CHANNELS_SQL = f"""{_Q},
@@ -87,7 +88,7 @@ SELECT canal_ingreso, complaints, pct, rank FROM r WHERE rank <= 3
 
 def monthly_service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly volume, resolution time, first-contact rate, satisfaction and reopen rate."""
-    df = CleanTables(spark, data_dir).complaints.withColumn("month", utc_month("fecha_apertura"))
+    df = CleanTables(spark, data_dir).complaints_with("fecha_apertura", *KPI_COLUMNS).withColumn("month", utc_month("fecha_apertura"))
     return df.groupBy("month").agg(*service_kpi_columns())
 
 
@@ -108,7 +109,7 @@ FROM clean_complaints GROUP BY 1
 
 def channel_service_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intake channels compared on resolution time, first contact, satisfaction and reopening."""
-    return CleanTables(spark, data_dir).complaints.groupBy("canal_ingreso").agg(*service_kpi_columns())
+    return CleanTables(spark, data_dir).complaints_with("canal_ingreso", *KPI_COLUMNS).groupBy("canal_ingreso").agg(*service_kpi_columns())
 
 
 CHANNEL_SERVICE_KPIS_SQL = f"""{_Q}
@@ -119,7 +120,7 @@ SELECT canal_ingreso, {_sql_kpis()} FROM clean_complaints GROUP BY 1
 def channel_mix_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each intake channel within each region, regions spelled as in the area reference."""
     t = CleanTables(spark, data_dir)
-    df = canonicalize(t.complaints.select("region", "canal_ingreso"), "region", t.raw.service_areas, "region")
+    df = canonicalize(t.complaints_with("region", "canal_ingreso"), "region", t.raw.service_areas, "region")
     grouped = df.groupBy("region", "canal_ingreso").agg(rows().alias("complaints"))
     return grouped.withColumn("share_pct", pct_of_total("complaints", 1, ["region"]))
 
@@ -144,7 +145,7 @@ FROM g
 
 def resolution_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact nearest-rank p50, p90 and p99 of resolution hours per complaint type."""
-    df = CleanTables(spark, data_dir).complaints.select("tipo_reclamo", "duracion_horas")
+    df = CleanTables(spark, data_dir).complaints_with("tipo_reclamo", "duracion_horas")
     stats = df.groupBy("tipo_reclamo").agg(
         rows().alias("complaints"),
         half_up_mean("duracion_horas", 2, 2).alias("mean_hours"),
@@ -177,7 +178,7 @@ FROM s LEFT JOIN p ON s.tipo_reclamo IS NOT DISTINCT FROM p.tipo_reclamo
 
 def reopen_by_type_and_escalation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reopen-within-7-days rate per complaint type and escalation count."""
-    df = CleanTables(spark, data_dir).complaints
+    df = CleanTables(spark, data_dir).complaints_with("tipo_reclamo", "num_reescalamientos", "reabierto_7dias")
     return df.groupBy("tipo_reclamo", "num_reescalamientos").agg(
         rows().alias("complaints"),
         F.count("reabierto_7dias").alias("labelled"),
@@ -204,7 +205,7 @@ def complaint_backlog_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     Still-open counts are running sums over the day spine: closing never
     precedes opening in clean data, so open_at_end = opened so far - closed so far.
     """
-    df = CleanTables(spark, data_dir).complaints.select(
+    df = CleanTables(spark, data_dir).complaints_with("fecha_apertura", "fecha_cierre").select(
         utc_date("fecha_apertura").alias("open_day"), utc_date("fecha_cierre").alias("close_day")
     )
     opened = df.groupBy(F.col("open_day").alias("day")).agg(rows().alias("opened"))
@@ -236,7 +237,7 @@ def complaints_per_thousand_customers(spark: SparkSession, data_dir: str) -> Dat
     key = F.lower(trim_spaces("region"))
     customers = t.customers.groupBy(key.alias("_ref_key")).agg(rows().alias("customers"))
     complaints = (
-        t.complaints.where(F.col("id_reclamo").isNotNull())
+        t.complaints_with("id_reclamo", "region").where(F.col("id_reclamo").isNotNull())
         .select(key.alias("_ref_key"), "id_reclamo").distinct()
         .groupBy("_ref_key").agg(rows().alias("complaints"))
     )
@@ -275,7 +276,7 @@ def customer_signup_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaint behaviour of customers grouped by sign-up month."""
     t = CleanTables(spark, data_dir)
     per_customer = (
-        t.complaints.select("id_cliente", "id_reclamo").distinct()
+        t.complaints_with("id_cliente", "id_reclamo").distinct()
         .groupBy("id_cliente").agg(F.count("id_reclamo").alias("_ids"), rows().alias("_rows"))
     )
     df = t.customers.select("id_cliente", signup_cohort("fecha_alta").alias("cohort")).join(
@@ -316,7 +317,7 @@ def _long_format(df: DataFrame, columns: list[str]) -> DataFrame:
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complaints per value of each categorical column, with each value's share."""
-    long = _long_format(CleanTables(spark, data_dir).complaints, CATEGORICAL_COLUMNS)
+    long = _long_format(CleanTables(spark, data_dir).complaints_with(*CATEGORICAL_COLUMNS), CATEGORICAL_COLUMNS)
     grouped = long.groupBy("column_name", "value").agg(rows().alias("rows"))
     return grouped.withColumn("share", share_of_total("rows", ["column_name"]))
 
@@ -332,7 +333,7 @@ DOMAIN_COLUMNS = ["tipo_reclamo", "canal_ingreso", "estado"]
 
 def column_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sorted distinct values observed in the categorical columns of clean complaints."""
-    long = _long_format(CleanTables(spark, data_dir).complaints, DOMAIN_COLUMNS)
+    long = _long_format(CleanTables(spark, data_dir).complaints_with(*DOMAIN_COLUMNS), DOMAIN_COLUMNS)
     distinct = long.distinct()
     return distinct.groupBy("column_name").agg(
         F.sort_array(F.collect_list("value")).alias("observed"),
@@ -364,9 +365,7 @@ def repeat_complaint_rate(spark: SparkSession, data_dir: str, window_days: int =
     from contactlake.operators.temporal import count_following
 
     t = CleanTables(spark, data_dir)
-    complaints = t.complaints.where(F.col("id_reclamo").isNotNull()).select(
-        "id_reclamo", "id_cliente", "fecha_apertura"
-    ).distinct()
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura").where(F.col("id_reclamo").isNotNull()).distinct()
     followed = count_following(
         complaints, ["id_reclamo"], complaints.select("id_cliente", F.col("fecha_apertura").alias("later")),
         "id_cliente", "fecha_apertura", "later", window_days * 86400,
@@ -404,7 +403,7 @@ def complaint_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     most four intervals, turned into +1/-1 events and summed with a running
     window per band over the day spine: no per-day expansion of complaints.
     """
-    df = CleanTables(spark, data_dir).complaints.select(
+    df = CleanTables(spark, data_dir).complaints_with("fecha_apertura", "fecha_cierre").select(
         F.unix_seconds("fecha_apertura").alias("o"), F.unix_seconds("fecha_cierre").alias("c")
     )
     day = F.lit(86400)
@@ -464,7 +463,7 @@ def resolution_band(c: str):
 
 def csat_by_resolution_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean satisfaction per resolution-time band and escalation count: where slow handling costs satisfaction."""
-    df = CleanTables(spark, data_dir).complaints.select(
+    df = CleanTables(spark, data_dir).complaints_with("duracion_horas", "num_reescalamientos", "csat_score").select(
         resolution_band("duracion_horas").alias("resolution_band"), "num_reescalamientos", "csat_score"
     )
     return df.groupBy("resolution_band", "num_reescalamientos").agg(
@@ -492,7 +491,7 @@ def sla_breach_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     deadlines = read_table(spark, data_dir, "complaint_deadlines").withColumnRenamed("canonical_type", "tipo_reclamo")
     taken = F.unix_micros("fecha_cierre") - F.unix_micros("fecha_apertura")
     late = taken > F.col("deadline_hours") * 3_600_000_000
-    complaints = CleanTables(spark, data_dir).complaints.select(*own).distinct().join(deadlines, "tipo_reclamo")
+    complaints = CleanTables(spark, data_dir).complaints_with(*own).distinct().join(deadlines, "tipo_reclamo")
     return complaints.groupBy(utc_month("fecha_apertura").alias("month"), "tipo_reclamo", "deadline_hours").agg(
         F.count(F.lit(1)).alias("complaints"), F.count_if(late).alias("breached"),
         half_up_ratio_pct(F.count_if(late), F.count(F.lit(1))).alias("breach_pct"),

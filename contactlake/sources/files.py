@@ -8,7 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StructType
@@ -95,20 +96,16 @@ def write_json_lines(df: DataFrame, path: str) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def _array_pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn one partition's JSON objects into the lines of a single pretty-printed array."""
-    pending = None
-    first = True
-    for pdf in batches:
-        for obj in pdf["obj"]:
-            if pending is not None:
-                yield pd.DataFrame({"value": [("[\n  " if first else "  ") + pending + ","]})
-                first = False
-            pending = obj
-    if pending is None:
-        yield pd.DataFrame({"value": ["[]"]})
-    else:
-        yield pd.DataFrame({"value": [("[\n  " if first else "  ") + pending + "\n]"]})
+def _array_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn one partition's JSON objects into the lines of one array, a batch at a time."""
+    lead = "[ "
+    for batch in batches:
+        if len(batch):
+            # The first object of the file opens the array, every other one follows a comma.
+            leads = pa.concat_arrays([pa.array([lead]), pa.repeat(", ", len(batch) - 1)])
+            yield pa.RecordBatch.from_arrays([pc.binary_join_element_wise(leads, batch.column(0).cast(pa.string()), "")], ["value"])
+            lead = ", "
+    yield pa.RecordBatch.from_arrays([pa.array(["[]" if lead == "[ " else "]"])], ["value"])
 
 
 def write_json_array(df: DataFrame, path: str) -> int:
@@ -122,7 +119,7 @@ def write_json_array(df: DataFrame, path: str) -> int:
     objs = df.observe(obs, F.count(F.lit(1)).alias("rows")).select(
         F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("obj")
     )
-    objs.mapInPandas(_array_pieces, "value string").write.mode("overwrite").text(path)
+    objs.mapInArrow(_array_lines, "value string").write.mode("overwrite").text(path)
     return int(obs.get.get("rows", 0) or 0)
 
 

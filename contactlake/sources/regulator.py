@@ -56,5 +56,5 @@ def parse_records(lines: DataFrame) -> DataFrame:
     return parsed.select(
         "file_name", "line_no", _blank("region").alias("region"), _blank("departamento").alias("departamento"),
         _blank("periodo").alias("periodo"), _blank("indicador").alias("indicador"),
-        F.col("valor").try_cast("double").alias("valor"), _blank("observacion").alias("observacion"),
+        F.nanvl(F.col("valor").try_cast("double"), F.lit(None).cast("double")).alias("valor"), _blank("observacion").alias("observacion"),
     )

@@ -8,9 +8,8 @@ every partitioning, and generating a billion rows needs no driver work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from contactlake import schemas
 from contactlake.operators.lookup import bounded_broadcast
@@ -70,17 +69,25 @@ def _rows(spark: SparkSession, n: int) -> DataFrame:
 
 
 def _indexed(df: DataFrame, order_cols: list[str], index_col: str) -> DataFrame:
-    """Contiguous 0-based index in the total order of ``order_cols`` (zipWithIndex over a sorted table)."""
-    ordered = df.orderBy(*order_cols)
-    schema = StructType([*ordered.schema.fields, StructField(index_col, LongType(), False)])
-    return ordered.rdd.zipWithIndex().map(lambda p: (*p[0], p[1])).toDF(schema)
+    """Contiguous 0-based index in the order of ``order_cols``, for the small table of areas."""
+    return df.withColumn(index_col, (F.row_number().over(Window.orderBy(*order_cols)) - 1).cast("long"))
 
 
-def customer_index(customers: DataFrame) -> tuple[DataFrame, Column]:
-    """Distinct non-null customer ids with a contiguous index, and their count as a scalar."""
+def customer_index(customers: DataFrame, ids_per_run: int = 20_000) -> tuple[DataFrame, Column]:
+    """Distinct non-null customer ids with a contiguous index, and their count as a scalar.
+
+    Ids are dealt by hash into runs. An id's number is the count of ids in earlier runs plus its place in
+    its own, so no task sorts all ids, and the same customers have the same numbers on any cluster.
+    """
     ids = customers.where(F.col("id_cliente").isNotNull()).select("id_cliente").distinct()
-    idx = _indexed(ids, ["id_cliente"], "_cidx")
-    return idx, idx.select(F.count(F.lit(1))).scalar()
+    runs = max(1, ids.count() // ids_per_run)
+    dealt = ids.withColumn("_run", F.pmod(F.xxhash64("id_cliente"), F.lit(runs)))
+    sizes = dealt.groupBy("_run").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_run", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_run").orderBy("id_cliente")) - 1
+    idx = dealt.withColumn("_place", place).join(starts, "_run").select("id_cliente", (F.col("_start") + F.col("_place")).alias("_cidx"))
+    return idx, ids.select(F.count(F.lit(1))).scalar()
 
 
 def _area_pairs(areas: DataFrame) -> tuple[DataFrame, Column]:

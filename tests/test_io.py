@@ -119,3 +119,19 @@ def test_clustered_write_reads_back_whole(spark, scratch_dir):
     back = spark.read.parquet(path)
     assert back.select("mes").distinct().count() == 5
     assert mismatched_rows(df, back.drop("mes")) == 0 and back.count() == 3000
+
+
+def test_a_lookup_opens_few_files_of_a_month(spark, scratch_dir):
+    # One month of 12,000 calls by 300 customers, one of whom made a third of them.
+    df = spark.range(0, 12_000).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("K"), F.xxhash64("id") % 300)).alias("id_cliente"),
+        F.timestamp_seconds(F.lit(1704067200) + F.col("id") * 200).alias("fecha_llamada"),
+    )
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        clustered(df, "fecha_llamada", [("id_cliente", False), ("fecha_llamada", True)]).write.partitionBy("mes").parquet(f"{scratch_dir}/calls")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = spark.read.parquet(f"{scratch_dir}/calls").select("id_cliente", "_metadata.file_name").groupBy("id_cliente").agg(F.count_distinct("file_name").alias("n"))
+    assert {r["id_cliente"]: r["n"] for r in files.collect()}["hot"] > 1
+    assert files.where("id_cliente != 'hot'").agg(F.max("n")).first()[0] <= 2

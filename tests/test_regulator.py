@@ -59,3 +59,10 @@ def test_decoding_and_summary_match_python(spark, sf_mid):
             mean = sum(Decimal(repr(v)) for v in vals) / len(vals)
             assert r.mean_valor == float(mean.quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
             assert (r.min_valor, r.max_valor) == (min(vals), max(vals))
+
+
+def test_means_leave_out_what_is_no_number(spark):
+    rows = [("f", "i", "p", v) for v in (2.0, float("nan"), None, 1e21)]
+    df = spark.createDataFrame(rows, "file_name string, indicador string, periodo string, valor double")
+    row = regulator.regulator_indicator_summary_df(df).first()
+    assert (row["mean_valor"], row["rows"], row["max_valor"] != row["max_valor"]) == (2.0, 4, True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from decimal import ROUND_HALF_UP, Decimal
 
 from hypothesis import given, settings
@@ -132,9 +134,44 @@ def test_cleaning_plan_stays_in_the_jvm(spark, sf_small):
 
 
 def test_quality_report_deduplicates_complaints_once(spark, sf_small):
-    from contactlake.plans.quality import quality_report
+    from contactlake.plans.cleaning import CleanTables
 
-    df = quality_report(spark, sf_small)
+    t = CleanTables(spark, sf_small)
+    df = quality_report_df(spark, {n: t.by_name(n) for n in ("complaints", "customers", "app_logs", "calls")})
     df.collect()
     final = df._jdf.queryExecution().executedPlan().toString()
     assert final.count("ReusedExchange") >= 1
+
+
+def test_reports_read_only_the_columns_they_need(spark, sf_small):
+    from contactlake.plans import service_kpis
+
+    needed = {"id_reclamo", "id_cliente", "fecha_apertura", "fecha_cierre"}
+    reports = {
+        service_kpis.kpi_summary: needed | {"canal_ingreso", "tipo_reclamo", "num_reescalamientos", "csat_score"},
+        service_kpis.complaint_backlog_daily: needed,
+        service_kpis.top_channels: needed | {"canal_ingreso"},
+    }
+    for report, columns in reports.items():
+        plan = report(spark, sf_small)._jdf.queryExecution().sparkPlan().toString()
+        scans = [line for line in plan.splitlines() if "FileScan" in line and "complaint_tickets" in line]
+        assert scans
+        for line in scans:
+            assert set(re.findall(r"(\w+):", line.split("ReadSchema: struct<")[1])) <= columns
+
+
+def test_complaints_are_counted_per_customer_before_any_join(spark, sf_small):
+    from contactlake.plans import profiling
+
+    for report in (profiling.referential_check, profiling.orphan_customer_keys, profiling.customers_with_complaints):
+        lines = report(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+        depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+        for at, line in enumerate(lines):
+            if "Relation" in line and "csat_score" in line:
+                above, level = [], depth(line)
+                for other in reversed(lines[:at]):
+                    if depth(other) < level:
+                        above.append(other.lstrip(" :+-"))
+                        level = depth(other)
+                first = next(node for node in above if node.startswith("Join") or node.startswith("Aggregate [id_cliente"))
+                assert first.startswith("Aggregate")
