@@ -1,8 +1,10 @@
 """Similarity join of documents on their word n-grams, and the groups that its links form.
 
 Two documents link when their sets of n-grams have a Jaccard similarity of at least ``threshold``.
-The n-grams of a document are dealt by hash into classes, and all of one class together are one
-combination to look up; a small set's class is a single n-gram. There is one class more than linked
+The rarest n-grams come first: a document that has more n-grams of its own than a linked one may lack
+can't link with any, and is left out. In all others frequent n-grams decide, which are looked up in
+combinations. They are dealt by hash into classes, and all of one class together are one combination; a
+small set's class is a single n-gram. There is one class more than linked
 sets can differ in, so two linked sets agree in a class and share that combination, however frequent
 its members are on their own. Candidates are then verified on the texts.
 
@@ -55,6 +57,66 @@ def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
                 yield shorter[size][low : low + 1] if size else hashes[:0]
 
 
+_GRAMS = "parcel int, hashes binary, owners binary, runs binary"
+#: Bytes of an n-gram's hash that are sent to be counted; n-grams that meet by chance count as frequent.
+GRAM_BYTES = 5
+#: Stands for the owner of n-grams that several documents of a batch have.
+MANY = np.uint64(0)
+
+
+def _send_grams(words: int, parcels: int):
+    """Deal all n-grams by their hash, packed with their owners; one that repeats in a batch is sent once.
+
+    A row without hashes gives the sizes of its owners' sets.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners, sets = batch.column(0).to_numpy().view(np.uint64), list(ngram_sets(batch.column(1), words))
+            if not sets:
+                continue
+            sizes = np.array([len(members) for members in sets])
+            grams = np.concatenate(sets)
+            names, where, times = np.unique(grams, return_inverse=True, return_counts=True)
+            single = times[where] == 1
+            owner = np.append(np.repeat(owners, sizes)[single], np.full((times > 1).sum(), MANY))
+            grams = np.append(grams[single], names[times > 1])
+            deal = ((grams >> np.uint64(32)) * np.uint64(parcels) >> np.uint64(32)).astype(np.uint32)
+            order = np.argsort(deal, kind="stable")
+            grams, owner, bounds = grams[order], owner[order], np.searchsorted(deal[order], np.arange(parcels + 1))
+            packed = [(int(owners[0] % np.uint64(parcels)), None, planes(owners, 8), planes(sizes, 4))]
+            for parcel in np.flatnonzero(np.diff(bounds)).tolist():
+                some = owner[bounds[parcel] : bounds[parcel + 1]]
+                starts = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
+                packed.append((parcel, planes(grams[bounds[parcel] : bounds[parcel + 1]], GRAM_BYTES), planes(some[starts], 8), planes(np.diff(starts, append=len(some)), 4)))
+            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), types)], ["parcel", "hashes", "owners", "runs"])
+
+    return run
+
+
+def _count_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many n-grams of one partition's parcels only their owner has, and the sizes of sets."""
+    give = lambda owners, own, size: pa.RecordBatch.from_arrays([pa.array(owners.view(np.int64)), pa.array(own, pa.int64()), pa.array(size, pa.int64())], ["owner", "own", "size"])
+    hashes, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+    for batch in batches:
+        for _, h, owners, runs in zip(*(c.to_pylist() for c in batch.columns)):
+            owners, runs = from_planes(owners, 8, np.uint64), from_planes(runs, 4, np.int64)
+            if h is None:
+                yield give(owners, np.zeros_like(runs), runs)
+            else:
+                hashes.append(from_planes(h, GRAM_BYTES, np.uint64))
+                owner.append(np.repeat(owners, runs))
+    # Parcels don't share hashes but for chance, so several in one partition only add to what is kept.
+    hashes, owner = np.concatenate(hashes), np.concatenate(owner)
+    order = np.argsort(hashes)
+    hashes, owner = hashes[order], owner[order]
+    other = np.append(True, hashes[1:] != hashes[:-1]) if len(hashes) else np.zeros(0, bool)
+    alone = other & np.append(other[1:], True)[: len(other)] & (owner != MANY)
+    owners, own = np.unique(owner[alone], return_counts=True)
+    yield give(owners, own, np.zeros_like(own))
+
+
 class Levels:
     """Size levels: sets up to ``top`` members, compared over the same classes.
 
@@ -137,7 +199,7 @@ def _parcel(hashes: np.ndarray, keys: np.ndarray, hubs: np.ndarray, sizes: np.nd
 
 
 def _lookups(words: int, threshold: int, parcels: int):
-    """Send out each document's set, with its size, and all of its combinations.
+    """Send out each document's set, with its size, and all combinations of those that may link.
 
     Equal sets in a batch are looked up once, and documents that share a combination in a batch are
     tied to the first of them, their ``hub``; only that one also goes on to meet other batches.
@@ -148,12 +210,12 @@ def _lookups(words: int, threshold: int, parcels: int):
         for batch in batches:
             if not len(batch):
                 continue
-            ids = batch.column(0).to_numpy()
+            ids, open_sets = batch.column(0).to_numpy(), batch.column(2).to_pylist()
             sizes, whole, rows, found, seen = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], set()
             for i, members in enumerate(ngram_sets(batch.column(1), words)):
                 sizes.append(len(members))
                 whole.append(int(np.bitwise_xor.reduce(mix(members + np.uint64(sizes[-1])))) if len(members) else 0)
-                if len(members) and whole[-1] not in seen:
+                if open_sets[i] and len(members) and whole[-1] not in seen:
                     seen.add(whole[-1])
                     found.append(combinations(members, levels, known))
                     rows.append(np.full(len(found[-1]), i))
@@ -377,14 +439,22 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     folder = f"{work_root(df.sparkSession)}/similarity/{uuid.uuid4().hex}"
     rows = df.select(F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     parcels = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = rows.mapInArrow(_lookups(words, threshold, parcels), _PARCELS).repartition(parcels, "parcel")
+    owned = rows.withColumn("owner", F.xxhash64("key", "text"))
+    grams = owned.select("owner", "text").mapInArrow(_send_grams(words, parcels), _GRAMS).repartition(parcels, "parcel")
+    counted = grams.mapInArrow(_count_own, "owner long, own long, size long").groupBy("owner").agg(F.sum("own").alias("own"), F.max("size").alias("size"))
+    able = _stored(counted.where(f"100 * own <= {100 - threshold} * size").select("owner"), folder, "able")
+    sent = _marked(owned, able, "owner").select("key", "text", "_found").mapInArrow(_lookups(words, threshold, parcels), _PARCELS).repartition(parcels, "parcel")
     met = _stored(sent.mapInArrow(_meet, _LOOKUPS), folder, "lookups")
 
     sets = met.where("size is not null").select("key", "hash", "size")
     shared = met.where("size is null").select("hash", "key", "hub")
     texts = _stored(_probably_among(rows, shared, "key"), folder, "texts")
-    first_of_set = sets.where("size > 0").groupBy("hash", "size").agg(F.min("key").alias("b"))
-    equal = sets.join(first_of_set, ["hash", "size"]).where("key != b").select(F.col("key").alias("a"), "b")
+    # Copies are tied to the first of their share of a group, and the first of all shares to one another.
+    dealt = sets.where("size > 0").withColumn("share", F.pmod(F.xxhash64("key"), F.lit(parcels)))
+    firsts = dealt.groupBy("hash", "size", "share").agg(F.min("key").alias("first"))
+    first_of_set = firsts.groupBy("hash", "size").agg(F.min("first").alias("b"))
+    equal = dealt.join(firsts, ["hash", "size", "share"]).select(F.col("key").alias("a"), F.col("first").alias("b"))
+    equal = equal.unionByName(firsts.join(first_of_set, ["hash", "size"]).select(F.col("first").alias("a"), "b")).where("a != b")
 
     proposals = _stored(shared.where("key != hub").groupBy("key", "hub").count(), folder, "proposals")
     nearest = proposals.groupBy("key").agg(F.max(F.struct("count", F.bitwise_not("hub"), "hub"))["hub"].alias("hub"))
