@@ -17,6 +17,7 @@ rest follow.
 
 from __future__ import annotations
 
+import gc
 import uuid
 from collections.abc import Iterator
 from itertools import groupby
@@ -273,6 +274,18 @@ def _stored(df: DataFrame, folder: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _drop(spark: SparkSession, folder: str, *names: str) -> None:
+    """Delete working tables that this run wrote, and let Spark delete the shuffle files of steps no longer in use.
+
+    Spark does so once the JVM has collected what referred to them.
+    """
+    for name in names:
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _marked(rows: DataFrame, members: DataFrame, *names: str) -> DataFrame:
     """Add ``_found``: true for rows whose ``names`` occur in ``members`` and for some others. ``rows`` is not shuffled.
 
@@ -434,7 +447,7 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     Two documents link when ``100 * intersection >= threshold * union`` of their sets of ``words``-word
     n-grams. ``component_id`` is the smallest id that links reach. Null and empty texts link with nothing.
     Rows that share an id are one document with the links of all; null ids count as one such id.
-    Working tables are written to a new folder under the work folder.
+    Working tables are written to a new folder under the work folder; only the groups stay there.
     """
     folder = f"{work_root(df.sparkSession)}/similarity/{uuid.uuid4().hex}"
     rows = df.select(F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
@@ -477,7 +490,9 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     still = _stored(named.join(unsettled, "hash"), folder, "unsettled")
     more = _compare_blocks(still, texts, words, threshold, folder)
     joined = _stored(connected_components(links.unionByName(more)), folder, "components")
-    named = sets.join(joined.withColumnRenamed("node", "key"), "key", "left")
+    named = sets.join(joined.withColumnRenamed("node", "key"), "key", "left").select("key", "size", "component")
+    named = _stored(named, folder, "result")
+    _drop(df.sparkSession, folder, "able", "lookups", "texts", "proposals", "nearest", "links", "groups", "unsettled", "compared", "components")
     return named.select(
         F.nullif("key", F.lit(NO_ID)).alias("doc_id"), F.col("size").cast("long").alias("n_shingles"),
         F.nullif(F.coalesce("component", "key"), F.lit(NO_ID)).alias("component_id"),
