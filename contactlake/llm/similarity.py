@@ -61,6 +61,7 @@ def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 _GRAMS = "parcel int, hashes binary, owners binary, runs binary"
 #: Bytes of an n-gram's hash that are sent to be counted; n-grams that meet by chance count as frequent.
 GRAM_BYTES = 5
+GRAMS_AT_ONCE = 1 << 19
 #: Stands for the owner of n-grams that several documents of a batch have.
 MANY = np.uint64(0)
 
@@ -68,30 +69,37 @@ MANY = np.uint64(0)
 def _send_grams(words: int, parcels: int):
     """Deal all n-grams by their hash, packed with their owners; one that repeats in a batch is sent once.
 
-    A row without hashes gives the sizes of its owners' sets.
+    A row without hashes gives the sizes of its owners' sets. ``GRAMS_AT_ONCE`` bounds what a task holds.
     """
 
+    def pack(owners: np.ndarray, sets: list[np.ndarray]) -> pa.RecordBatch:
+        sizes, grams = np.array([len(members) for members in sets]), np.concatenate(sets)
+        names, where, times = np.unique(grams, return_inverse=True, return_counts=True)
+        single = times[where] == 1
+        owner = np.append(np.repeat(owners, sizes)[single], np.full((times > 1).sum(), MANY))
+        grams = np.append(grams[single], names[times > 1])
+        deal = ((grams >> np.uint64(32)) * np.uint64(parcels) >> np.uint64(32)).astype(np.uint32)
+        order = np.argsort(deal, kind="stable")
+        grams, owner, bounds = grams[order], owner[order], np.searchsorted(deal[order], np.arange(parcels + 1))
+        packed = [(int(owners[0] % np.uint64(parcels)), None, planes(owners, 8), planes(sizes, 4))]
+        for parcel in np.flatnonzero(np.diff(bounds)).tolist():
+            some = owner[bounds[parcel] : bounds[parcel + 1]]
+            starts = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
+            packed.append((parcel, planes(grams[bounds[parcel] : bounds[parcel + 1]], GRAM_BYTES), planes(some[starts], 8), planes(np.diff(starts, append=len(some)), 4)))
+        types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), types)], ["parcel", "hashes", "owners", "runs"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            owners, sets = batch.column(0).to_numpy().view(np.uint64), list(ngram_sets(batch.column(1), words))
-            if not sets:
-                continue
-            sizes = np.array([len(members) for members in sets])
-            grams = np.concatenate(sets)
-            names, where, times = np.unique(grams, return_inverse=True, return_counts=True)
-            single = times[where] == 1
-            owner = np.append(np.repeat(owners, sizes)[single], np.full((times > 1).sum(), MANY))
-            grams = np.append(grams[single], names[times > 1])
-            deal = ((grams >> np.uint64(32)) * np.uint64(parcels) >> np.uint64(32)).astype(np.uint32)
-            order = np.argsort(deal, kind="stable")
-            grams, owner, bounds = grams[order], owner[order], np.searchsorted(deal[order], np.arange(parcels + 1))
-            packed = [(int(owners[0] % np.uint64(parcels)), None, planes(owners, 8), planes(sizes, 4))]
-            for parcel in np.flatnonzero(np.diff(bounds)).tolist():
-                some = owner[bounds[parcel] : bounds[parcel + 1]]
-                starts = np.flatnonzero(np.append(True, some[1:] != some[:-1]))
-                packed.append((parcel, planes(grams[bounds[parcel] : bounds[parcel + 1]], GRAM_BYTES), planes(some[starts], 8), planes(np.diff(starts, append=len(some)), 4)))
-            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), types)], ["parcel", "hashes", "owners", "runs"])
+            owners, sets, first, held = batch.column(0).to_numpy().view(np.uint64), [], 0, 0
+            for members in ngram_sets(batch.column(1), words):
+                sets.append(members)
+                held += len(members)
+                if held >= GRAMS_AT_ONCE:
+                    yield pack(owners[first : first + len(sets)], sets)
+                    first, sets, held = first + len(sets), [], 0
+            if sets:
+                yield pack(owners[first:], sets)
 
     return run
 
