@@ -1,12 +1,11 @@
 """Similarity join of documents on their word n-grams, and the groups that its links form.
 
 Two documents link when their sets of n-grams have a Jaccard similarity of at least ``threshold``.
-The rarest n-grams come first: a document that has more n-grams of its own than a linked one may lack
-can't link with any, and is left out. In all others frequent n-grams decide, which are looked up in
-combinations. They are dealt by hash into classes, and all of one class together are one combination; a
-small set's class is a single n-gram. There is one class more than linked
-sets can differ in, so two linked sets agree in a class and share that combination, however frequent
-its members are on their own. Candidates are then verified on the texts.
+All n-grams are counted first. A document that has more n-grams of its own than a linked one may lack
+can't link with any, and is left out. The others put their n-grams in order, rarest first, and look up a
+prefix of them: rare n-grams one by one, frequent ones in combinations of neighbours, for which the prefix is
+extended. Two linked sets share one of these, however frequent its members are on their own. Candidates are
+then verified on the texts.
 
 Groups never expand into rows of pairs. Each document is first verified against the one it shares
 most combinations with. Documents that share a combination across the groups found so far are then
@@ -25,6 +24,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +33,10 @@ from contactlake.operators.graph import connected_components
 from contactlake.session import read_table, work_root
 
 WORDS, THRESHOLD = 4, 85
-LEVEL_GROWTH = 1.4
+#: N-grams of up to 2 ** (RARE + 1) - 1 documents are looked up one by one, more frequent ones ``TOGETHER`` at a time.
+RARE, TOGETHER = 2, 3
+#: Address bits of the table that tells how frequent n-grams are; a cell has four bits.
+CELL_BITS = 23
 NO_ID = -(2**63)
 BLOCK_ROWS, BLOCK_COLUMNS = 256, 8192
 #: Bytes of a combination's hash that are sent and kept; documents that meet by chance are told apart by their texts.
@@ -104,86 +107,107 @@ def _send_grams(words: int, parcels: int):
     return run
 
 
-def _count_own(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many n-grams of one partition's parcels only their owner has, and the sizes of sets."""
-    give = lambda owners, own, size: pa.RecordBatch.from_arrays([pa.array(owners.view(np.int64)), pa.array(own, pa.int64()), pa.array(size, pa.int64())], ["owner", "own", "size"])
-    hashes, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
-    for batch in batches:
-        for _, h, owners, runs in zip(*(c.to_pylist() for c in batch.columns)):
-            owners, runs = from_planes(owners, 8, np.uint64), from_planes(runs, 4, np.int64)
-            if h is None:
-                yield give(owners, np.zeros_like(runs), runs)
-            else:
-                hashes.append(from_planes(h, GRAM_BYTES, np.uint64))
-                owner.append(np.repeat(owners, runs))
-    # Parcels don't share hashes but for chance, so several in one partition only add to what is kept.
-    hashes, owner = np.concatenate(hashes), np.concatenate(owner)
-    order = np.argsort(hashes)
-    hashes, owner = hashes[order], owner[order]
-    other = np.append(True, hashes[1:] != hashes[:-1]) if len(hashes) else np.zeros(0, bool)
-    alone = other & np.append(other[1:], True)[: len(other)] & (owner != MANY)
-    owners, own = np.unique(owner[alone], return_counts=True)
-    yield give(owners, own, np.zeros_like(own))
-
-
-class Levels:
-    """Size levels: sets up to ``top`` members, compared over the same classes.
-
-    ``spare`` classes allow for as many empty ones, which tell nothing.
+def _places(parcels: int) -> int:
+    """How many cells of the frequency table each parcel has; 16 of them make one word."""
+    return max(16, (1 << CELL_BITS) // parcels // 16 * 16)
+
+
+def _cells(parcel: np.ndarray, grams: np.ndarray, parcels: int) -> np.ndarray:
+    """The cell of each n-gram, told from its parcel and the bytes that are sent."""
+    sent = grams & np.uint64((1 << 8 * GRAM_BYTES) - 1)
+    places = np.uint64(_places(parcels))
+    return parcel.astype(np.uint64) * places + ((mix(sent) >> np.uint64(32)) * places >> np.uint64(32))
+
+
+def _count(parcels: int):
+    """Count one partition's n-grams: rows of owners (``kind`` 0) and of the frequency table (1).
+
+    An owner gets the number of n-grams that nobody else has, and the size of its set. A word of the table
+    holds 16 cells of four bits: 0 if all n-grams of the cell have one owner, else the binary logarithm of
+    the count of the most frequent one.
+    """
+
+    def give(kind: int, owners: np.ndarray, own: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+        columns = [pa.array(np.full(len(owners), kind, np.int32)), pa.array(owners.view(np.int64)), pa.array(own.view(np.int64)), pa.array(size, pa.int64())]
+        return pa.RecordBatch.from_arrays(columns, ["kind", "owner", "own", "size"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for parcel, h, owners, runs in zip(*(c.to_pylist() for c in batch.columns)):
+                owners, runs = from_planes(owners, 8, np.uint64), from_planes(runs, 4, np.int64)
+                if h is None:
+                    yield give(0, owners, np.zeros_like(runs), runs)
+                else:
+                    hashes.append(from_planes(h, GRAM_BYTES, np.uint64) | np.uint64(parcel << 8 * GRAM_BYTES))
+                    owner.append(np.repeat(owners, runs))
+        hashes, owner = np.concatenate(hashes), np.concatenate(owner)
+        if not len(hashes):
+            return
+        order = np.argsort(hashes)
+        hashes, owner = hashes[order], owner[order]
+        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
+        times = np.diff(starts, append=len(hashes))
+        alone = (times == 1) & (owner[starts] != MANY)
+        owners, own = np.unique(owner[starts[alone]], return_counts=True)
+        yield give(0, owners, own, np.zeros_like(own))
+        shared, times = hashes[starts[~alone]], np.maximum(times[~alone], 2)
+        order = np.argsort(times, kind="stable")
+        table = np.zeros(_places(parcels) * parcels, np.uint8)
+        table[_cells(shared >> np.uint64(8 * GRAM_BYTES), shared, parcels)[order]] = np.minimum(np.log2(times[order]), 15)
+        words = (table[::2] | table[1::2] << 4).view(np.uint64)
+        some = np.flatnonzero(words)
+        yield give(1, some, words[some], np.zeros_like(some))
+
+    return run
+
+
+class Frequencies:
+    """How frequent n-grams are, from a table of one size for every corpus.
+
+    N-grams may share a cell and then count as equally frequent. All documents see the same table, so
+    they agree on the order of n-grams, which is all that the join relies on.
     """
 
-    def __init__(self, threshold: int):
-        self.threshold = threshold
-        self.made: list[tuple[int, int, int, np.ndarray, np.ndarray]] = []
-
-    def level(self, number: int) -> tuple[int, int, int, np.ndarray, np.ndarray]:
-        """Smallest and largest size, spare classes, class borders and class keys of a level."""
-        while len(self.made) <= number:
-            self.made.append(self._make(len(self.made)))
-        return self.made[number]
-
-    def _make(self, number: int) -> tuple[int, int, int, np.ndarray, np.ndarray]:
-        low = self.made[-1][1] + 1 if number else 1
-        top = max(low, int(low * LEVEL_GROWTH))
-        differ = 2 * top * (100 - self.threshold) // (100 + self.threshold)
-        spare = 2 + differ // 25 if differ > 4 else 0
-        classes = differ + 1 + spare
-        borders = np.array([(c << 64) // classes for c in range(classes)], np.uint64)
-        keys = mix(np.arange(classes, dtype=np.uint64) + np.uint64((number + 1) << 32))
-        return low, top, spare, borders, keys
-
-    def of(self, size: int) -> list[int]:
-        """The levels in which a set of this size can meet a linked set: its own and those above."""
-        found, number = [], 0
-        while self.level(number)[0] * self.threshold <= 100 * size:
-            if self.level(number)[1] >= size:
-                found.append(number)
-            number += 1
-        return found
-
-
-def combinations(members: np.ndarray, levels: Levels, known: dict[int, list[int]]) -> np.ndarray:
-    """The combinations under which a set of n-gram hashes is looked up."""
-    scattered = mix(members ^ np.uint64(0x5851F42D4C957F2D))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(scattered, dtype=np.uint64)])
-    size, found = len(members), []
-    if size not in known:
-        known[size] = levels.of(size)
-    for number in known[size]:
-        _, _, spare, borders, keys = levels.level(number)
-        at = np.append(np.searchsorted(members, borders), size)
-        counts, sums = np.diff(at), total[at[1:]] - total[at[:-1]]
-        found.append(mix(sums ^ keys)[counts > 0])
-        empty = int((counts == 0).sum())
-        if empty > spare:
-            # All agreeing classes may be empty. Nearly every other one then differs in a single
-            # member, so these sets are also looked up with each member left out.
-            owner = np.repeat(np.arange(len(counts)), counts)
-            some = counts[owner] > 1
-            found.append(mix((sums[owner] - scattered)[some] ^ keys[owner][some]))
-            if 2 * empty >= len(counts):
-                found.append(mix(keys[:1]))
-    return np.unique(np.concatenate(found)) if found else members
+    def __init__(self, words: np.ndarray, parcels: int):
+        self.words, self.parcels = words, parcels
+
+    def of(self, grams: np.ndarray) -> np.ndarray:
+        """0 for an n-gram of one document, else about the binary logarithm of its count."""
+        cells = _cells((grams >> np.uint64(32)) * np.uint64(self.parcels) >> np.uint64(32), grams, self.parcels)
+        return (self.words[cells >> np.uint64(4)] >> (cells % np.uint64(16) * np.uint64(4))) & np.uint64(15)
+
+
+def combinations(members: np.ndarray, threshold: int, frequencies: Frequencies) -> np.ndarray:
+    """The rare n-grams and combinations of frequent ones under which a set of n-gram hashes is looked up.
+
+    The set is put in order, rarest first. If it links with another, and lacks ``b`` of that one's members
+    while ``a`` of its own are not in the other, then ``100 * a + threshold * b <= (100 - threshold) * size``.
+    So its rare n-grams need only be looked up until more have passed than may be missing. If all of them may
+    be, the prefix goes on into the frequent ones, in runs of ``TOGETHER`` neighbours. A member that the
+    other set lacks breaks that many runs, one that it has besides breaks one fewer, so the first unbroken
+    run lies within the prefix of both. Sets too small to be sure of such a run look up single frequent
+    n-grams as well.
+    """
+    size, level = len(members), frequencies.of(members)
+    ordered = members[np.argsort(level, kind="stable")]
+    own, rare = int((level == 0).sum()), int((level <= RARE).sum())
+    left = (100 - threshold) * size - 100 * own
+    if left < 0:
+        return members[:0]
+    found = [mix(ordered[own:rare][: left // 100 + 1])]
+    left -= 100 * (rare - own)
+    if left >= 0:
+        often = ordered[rare:]
+        if size * (threshold - (TOGETHER - 1) * (100 - threshold)) < 100 * TOGETHER:
+            found.append(mix(often[: left // 100 + 1]))
+        runs = min(max(TOGETHER * left // 100, (TOGETHER - 1) * left // threshold) + 1, len(often) - TOGETHER + 1)
+        if runs > 0:
+            together = np.zeros(runs, np.uint64)
+            for k in range(TOGETHER):
+                together = mix(together + often[k : k + runs])
+            found.append(together)
+    return np.unique(np.concatenate(found))
 
 
 _PARCELS = "parcel int, hashes binary, keys binary, hubs binary, sizes binary, settled int"
@@ -207,7 +231,7 @@ def _parcel(hashes: np.ndarray, keys: np.ndarray, hubs: np.ndarray, sizes: np.nd
         yield parcel, planes(hashes[some], _hash_width(settled)), planes(keys[some], 8), *more, settled
 
 
-def _lookups(words: int, threshold: int, parcels: int):
+def _lookups(words: int, threshold: int, parcels: int, table: Broadcast):
     """Send out each document's set, with its size, and all combinations of those that may link.
 
     Equal sets in a batch are looked up once, and documents that share a combination in a batch are
@@ -215,7 +239,7 @@ def _lookups(words: int, threshold: int, parcels: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, known = Levels(threshold), {}
+        frequencies = Frequencies(table.value, parcels)
         for batch in batches:
             if not len(batch):
                 continue
@@ -226,7 +250,7 @@ def _lookups(words: int, threshold: int, parcels: int):
                 whole.append(int(np.bitwise_xor.reduce(mix(members + np.uint64(sizes[-1])))) if len(members) else 0)
                 if open_sets[i] and len(members) and whole[-1] not in seen:
                     seen.add(whole[-1])
-                    found.append(combinations(members, levels, known))
+                    found.append(combinations(members, threshold, frequencies))
                     rows.append(np.full(len(found[-1]), i))
             hashes, keys = np.concatenate(found), ids[np.concatenate(rows)]
             order = np.lexsort((keys, hashes))
@@ -462,9 +486,13 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     parcels = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     owned = rows.withColumn("owner", F.xxhash64("key", "text"))
     grams = owned.select("owner", "text").mapInArrow(_send_grams(words, parcels), _GRAMS).repartition(parcels, "parcel")
-    counted = grams.mapInArrow(_count_own, "owner long, own long, size long").groupBy("owner").agg(F.sum("own").alias("own"), F.max("size").alias("size"))
-    able = _stored(counted.where(f"100 * own <= {100 - threshold} * size").select("owner"), folder, "able")
-    sent = _marked(owned, able, "owner").select("key", "text", "_found").mapInArrow(_lookups(words, threshold, parcels), _PARCELS).repartition(parcels, "parcel")
+    counted = grams.mapInArrow(_count(parcels), "kind int, owner long, own long, size long").groupBy("kind", "owner").agg(F.sum("own").alias("own"), F.max("size").alias("size"))
+    counted = _stored(counted.where(f"kind = 1 or 100 * own <= {100 - threshold} * size").drop("size"), folder, "able")
+    able, filled = counted.where("kind = 0").select("owner"), counted.where("kind = 1").select("owner", "own").toArrow()
+    table = np.zeros(_places(parcels) * parcels // 16, np.uint64)
+    table[filled["owner"].to_numpy()] = filled["own"].to_numpy().view(np.uint64)
+    table = df.sparkSession.sparkContext.broadcast(table)
+    sent = _marked(owned, able, "owner").select("key", "text", "_found").mapInArrow(_lookups(words, threshold, parcels, table), _PARCELS).repartition(parcels, "parcel")
     met = _stored(sent.mapInArrow(_meet, _LOOKUPS), folder, "lookups")
 
     sets = met.where("size is not null").select("key", "hash", "size")

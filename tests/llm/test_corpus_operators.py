@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -109,21 +110,22 @@ def test_rows_that_share_an_id_are_judged_one_by_one(spark):
     assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(0, other), (0, "no copy of this text"), (2, copied)])
 
 
-def test_combinations_meet_for_every_linked_pair():
-    """Sets at the limit of the threshold share a looked-up combination, whatever their size."""
-    import numpy as np
-
+@pytest.mark.parametrize("threshold", [30, 60, 80, 85, 100])
+def test_combinations_meet_for_every_linked_pair(threshold):
+    """Sets at the limit of the threshold share a looked-up combination, whatever their size and n-grams."""
     rng = np.random.default_rng(8)
-    levels, known = similarity.Levels(85), {}
-    for _ in range(1500):
-        size = int(rng.choice([1, 2, 6, 7, 8, 13, 14, 20, 40, 120, 700]))
+    for _ in range(600):
+        size = int(rng.choice([1, 2, 3, 5, 6, 7, 8, 13, 14, 20, 40, 120, 700]))
         members = np.unique(rng.integers(0, 2**64 - 1, size, dtype=np.uint64))
-        most = 15 * len(members) // 100
-        lost = int(rng.integers(0, most + 1))
-        new = int((100 * (len(members) - lost) - 85 * len(members)) // 85)
-        other = np.unique(np.concatenate([rng.permutation(members)[lost:], rng.integers(0, 2**64 - 1, max(0, new), dtype=np.uint64)]))
-        one, two = (similarity.combinations(x, levels, known) for x in (members, other))
-        assert len(np.intersect1d(one, two)), (size, lost, new)
+        lost = int(rng.integers(0, (100 - threshold) * len(members) // 100 + 1))
+        new = int((100 * (len(members) - lost) - threshold * len(members)) // threshold)
+        added = rng.integers(0, 2**64 - 1, new, dtype=np.uint64)
+        other = np.unique(np.concatenate([rng.permutation(members)[lost:], added]))
+        # Frequencies at random, but an n-gram of both sets can't count as one of a single document.
+        highest, shared = np.uint64(rng.choice([2, 4, 15])), np.intersect1d(members, other)
+        table = SimpleNamespace(of=lambda grams: np.maximum(grams % (highest + np.uint64(1)), np.isin(grams, shared)))
+        one, two = (similarity.combinations(x, threshold, table) for x in (members, other))
+        assert len(np.intersect1d(one, two)) or np.array_equal(members, other), (size, lost, new)
 
 
 def test_shards_keep_equal_texts_together(spark):
