@@ -116,3 +116,51 @@ SELECT id_reclamo, row_number() OVER w AS position, event_time, event, detail,
   {sql_half_up_quotient('epoch(event_time)::BIGINT - epoch(lag(event_time) OVER w)::BIGINT', '3600', 2)} AS hours_since_previous
 FROM events WINDOW w AS (PARTITION BY id_reclamo ORDER BY event_time, place, detail NULLS FIRST)
 """
+
+
+def process_steps(timeline: DataFrame) -> DataFrame:
+    """How often each step of a case follows another, in how many cases, and how long that takes.
+
+    A step is an event with, for state changes, its state; after the last one comes ``fin``. ``timeline`` has rows
+    of (id_reclamo, position, event, detail, hours_since_previous). A case's steps are already together there, so
+    only counts per pair of steps and waiting time are shuffled.
+    """
+    case = Window.partitionBy("id_reclamo").orderBy("position")
+    state = F.when(F.col("event") == "estado", F.col("detail"))
+    after = lambda c: F.lead(c).over(case)
+    moves = timeline.withColumn("state", state).select(
+        "id_reclamo", F.col("event").alias("from_event"), F.col("state").alias("from_state"),
+        F.coalesce(after("event"), F.lit("fin")).alias("to_event"), after("state").alias("to_state"), after("hours_since_previous").alias("hours"),
+    )
+    pair = ["from_event", "from_state", "to_event", "to_state"]
+    # The smallest waiting time of a pair in a case stands for that case.
+    per_case = moves.groupBy("id_reclamo", *pair, "hours").agg(F.count(F.lit(1)).alias("n"))
+    first = F.row_number().over(Window.partitionBy("id_reclamo", *pair).orderBy("hours")) == 1
+    waits = per_case.withColumn("first", first).groupBy(*pair, "hours").agg(F.sum("n").alias("n"), F.count_if("first").alias("cases"))
+    reached, total = F.sum("n").over(Window.partitionBy(*pair).orderBy("hours")), F.sum("n").over(Window.partitionBy(*pair))
+    ranked = waits.select("*", reached.alias("reached"), total.alias("total"))
+    rank = lambda percent: F.min(F.when(100 * F.col("reached") >= percent * F.col("total"), F.col("hours")))
+    steps = ranked.groupBy(*pair).agg(F.sum("n").alias("transitions"), F.sum("cases").alias("complaints"), rank(50).alias("median_hours"), rank(90).alias("p90_hours"))
+    share = F.col("transitions") / F.sum("transitions").over(Window.partitionBy("from_event", "from_state"))
+    return steps.select(*pair, "transitions", "complaints", share.alias("share"), "median_hours", "p90_hours")
+
+
+def complaint_process_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complaints move from step to step: where they wait, and where they go round in circles."""
+    return process_steps(complaint_case_timeline(spark, data_dir))
+
+
+COMPLAINT_PROCESS_MAP_SQL = f"""WITH timeline AS ({COMPLAINT_CASE_TIMELINE_SQL}),
+steps AS (SELECT *, CASE WHEN event = 'estado' THEN detail END AS state FROM timeline),
+moves AS (
+  SELECT id_reclamo, event AS from_event, state AS from_state, coalesce(lead(event) OVER w, 'fin') AS to_event,
+    lead(state) OVER w AS to_state, lead(hours_since_previous) OVER w AS hours
+  FROM steps WINDOW w AS (PARTITION BY id_reclamo ORDER BY position)),
+pairs AS (
+  SELECT from_event, from_state, to_event, to_state, count(*) AS transitions, count(DISTINCT id_reclamo) AS complaints,
+    list_sort(list(hours)) AS waits FROM moves GROUP BY ALL)
+SELECT from_event, from_state, to_event, to_state, transitions, complaints,
+  transitions / sum(transitions) OVER (PARTITION BY from_event, from_state) AS share,
+  waits[(transitions * 50 + 99) // 100] AS median_hours, waits[(transitions * 90 + 99) // 100] AS p90_hours
+FROM pairs
+"""
