@@ -28,7 +28,7 @@ def many_tasks(spark, monkeypatch):
     return session + 3
 
 
-@pytest.mark.parametrize("columns", [["reabierto_7dias"]], ids=["reopening"])
+@pytest.mark.parametrize("columns", [["reabierto_7dias"], ["estado", "csat_score"]], ids=["reopening", "satisfaction"])
 def test_training_rows_of_large_tables_are_shared_by_more_tasks(spark, sf_small, many_tasks, plan, columns):
     rows = models._one_per_id(spark, sf_small, [*models.CATEGORICAL, *models.NUMERIC, *columns])
     assert rows.rdd.getNumPartitions() >= many_tasks and "parquet" not in plan(rows)
