@@ -9,8 +9,9 @@ from contactlake import schemas
 from contactlake.functions.numeric import half_up_quotient_rowwise, sql_half_up_quotient
 from contactlake.functions.text import normalize_text
 from contactlake.functions.timeparse import epoch_seconds, parse_utc_timestamp
+from contactlake.operators.dealing import deal, tasks_for
 from contactlake.plans.cleaning import CLEAN_TABLES_CTE, CleanTables, complaint_rows, sql_parse_ts
-from contactlake.session import read_table
+from contactlake.session import read_table, table_path
 
 #: Events of one moment in the order in which they are listed.
 EVENTS = ("apertura", "estado", "llamada", "cierre")
@@ -24,14 +25,17 @@ def status_changes(updates: DataFrame) -> DataFrame:
     ).where("id_reclamo is not null and changed_at is not null")
 
 
-def state_versions(updates: DataFrame) -> DataFrame:
+def state_versions(updates: DataFrame, tasks: int | None = None) -> DataFrame:
     """The states of every complaint with the period in which each was valid.
 
     Of updates about the same moment, the one exported last counts (unreadable export times first; of
     several, the greatest state and escalation count). An update that changes nothing starts no version.
-    Input order and repeated rows don't matter. One shuffle brings a complaint's updates together.
+    Input order and repeated rows don't matter. One shuffle brings a complaint's updates together, in ``tasks``
+    tasks or the session's number.
     """
-    moments = status_changes(updates).repartition("id_reclamo").groupBy("id_reclamo", "changed_at").agg(
+    changes = status_changes(updates)
+    together = deal(changes, tasks, "id_reclamo") if tasks else changes.repartition("id_reclamo")
+    moments = together.groupBy("id_reclamo", "changed_at").agg(
         F.max(F.struct("exported_at", "estado", "num_reescalamientos")).alias("last")
     )
     order = Window.partitionBy("id_reclamo").orderBy("changed_at")
@@ -48,7 +52,8 @@ def state_versions(updates: DataFrame) -> DataFrame:
 
 def complaint_state_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complaint's history of states and escalations, from late, repeated and corrected exports."""
-    return state_versions(read_table(spark, data_dir, schemas.STATUS_UPDATES_TABLE, schemas.STATUS_UPDATES))
+    updates = read_table(spark, data_dir, schemas.STATUS_UPDATES_TABLE, schemas.STATUS_UPDATES)
+    return state_versions(updates, tasks_for(spark, table_path(data_dir, schemas.STATUS_UPDATES_TABLE)))
 
 
 STATE_HISTORY_CTE = f"""
@@ -71,20 +76,22 @@ state_history AS (
 COMPLAINT_STATE_HISTORY_SQL = f"WITH {STATE_HISTORY_CTE.strip()}\nSELECT * FROM state_history"
 
 
-def case_events(cases: DataFrame, history: DataFrame, calls: DataFrame, links: DataFrame) -> DataFrame:
+def case_events(cases: DataFrame, history: DataFrame, calls: DataFrame, links: DataFrame, tasks: int | None = None) -> DataFrame:
     """All events of the given complaints in order of time, with the hours since the event before.
 
     ``cases`` has one row per complaint. Opening, states, calls and closing meet in one shuffle by complaint;
-    events of complaints that aren't among the cases are dropped there.
+    events of complaints that aren't among the cases are dropped there. Rows are dealt to ``tasks`` tasks,
+    or the session's number.
     """
     event = lambda name, time, detail: F.struct(F.col(time).alias("event_time"), F.lit(EVENTS.index(name)).alias("place"), detail.alias("detail"))
     nothing = F.lit(None).cast("string")
     ends = cases.select("id_reclamo", F.explode(F.array(event("apertura", "fecha_apertura", nothing), event("cierre", "fecha_cierre", nothing))).alias("e"))
     states = history.select("id_reclamo", event("estado", "valid_from", F.col("estado")).alias("e"))
-    linked = links.where("id_reclamo is not null").distinct().join(calls.where("fecha_llamada is not null"), "id_atencion")
+    linked = deal(links.where("id_reclamo is not null"), tasks, "id_atencion").distinct().join(calls.where("fecha_llamada is not null"), "id_atencion")
     contacts = linked.select("id_reclamo", event("llamada", "fecha_llamada", F.col("resultado")).alias("e"))
     own = Window.partitionBy("id_reclamo")
-    known = ends.unionByName(states).unionByName(contacts).where("id_reclamo is not null").withColumn("known", F.min("e.place").over(own) == 0).where("known")
+    events = ends.unionByName(states).unionByName(contacts).where("id_reclamo is not null")
+    known = deal(events, tasks, "id_reclamo").withColumn("known", F.min("e.place").over(own) == 0).where("known")
     order = own.orderBy("e")
     seconds = epoch_seconds("e.event_time") - F.lag(epoch_seconds("e.event_time")).over(order)
     return known.select(
@@ -98,8 +105,8 @@ def complaint_case_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """One log of every clean complaint: opening, state changes, the calls about it, and closing."""
     t = CleanTables(spark, data_dir)
     links = read_table(spark, data_dir, schemas.CALL_LINKS_TABLE, schemas.CALL_LINKS)
-    cases = complaint_rows(t.raw.complaints, t.raw.type_catalog)
-    return case_events(cases, complaint_state_history(spark, data_dir), t.calls, links)
+    cases = complaint_rows(t.raw.together("complaints", "id_reclamo"), t.raw.type_catalog, columns=["id_reclamo", "fecha_apertura", "fecha_cierre"])
+    return case_events(cases, complaint_state_history(spark, data_dir), t.calls, links, t.raw.tasks("complaints"))
 
 
 COMPLAINT_CASE_TIMELINE_SQL = f"""{CLEAN_TABLES_CTE},

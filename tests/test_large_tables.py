@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from contactlake.operators import dealing
-from contactlake.plans import models
+from contactlake.plans import case_history, models
+from tests.helpers import duckdb_rows, spark_rows
 
 
 @pytest.fixture()
@@ -28,6 +31,17 @@ def many_tasks(spark, monkeypatch):
     return session + 3
 
 
+@pytest.mark.parametrize("report,sql", [
+    (case_history.complaint_process_map, case_history.COMPLAINT_PROCESS_MAP_SQL),
+], ids=lambda x: getattr(x, "__name__", "sql"))
+def test_reports_deal_large_tables_to_more_tasks(spark, sf_small, many_tasks, plan, report, sql):
+    df = report(spark, sf_small)
+    shuffles = re.findall(r"hashpartitioning\((.*?), (\d+)\)", plan(df))
+    by_id = [(keys, int(n)) for keys, n in shuffles if re.search(r"\bid_(reclamo|cliente|log)#", keys)]
+    assert by_id and [s for s in by_id if s[1] < many_tasks] == []
+    assert spark_rows(df) == duckdb_rows(sf_small, sql)[1]
+
+
 @pytest.mark.parametrize("columns", [["reabierto_7dias"], ["estado", "csat_score"]], ids=["reopening", "satisfaction"])
 def test_training_rows_of_large_tables_are_shared_by_more_tasks(spark, sf_small, many_tasks, plan, columns):
     rows = models._one_per_id(spark, sf_small, [*models.CATEGORICAL, *models.NUMERIC, *columns])
