@@ -7,7 +7,7 @@ import re
 import pytest
 
 from contactlake.operators import dealing
-from contactlake.plans import case_history, models
+from contactlake.plans import case_history, models, service_kpis
 from tests.helpers import duckdb_rows, spark_rows
 
 
@@ -46,3 +46,9 @@ def test_reports_deal_large_tables_to_more_tasks(spark, sf_small, many_tasks, pl
 def test_training_rows_of_large_tables_are_shared_by_more_tasks(spark, sf_small, many_tasks, plan, columns):
     rows = models._one_per_id(spark, sf_small, [*models.CATEGORICAL, *models.NUMERIC, *columns])
     assert rows.rdd.getNumPartitions() >= many_tasks and "parquet" not in plan(rows)
+
+
+def test_backlog_by_age_reads_the_complaints_once(spark, sf_small, plan):
+    df = service_kpis.complaint_backlog_aging(spark, sf_small)
+    assert plan(df).count("complaint_tickets.parquet") == 1
+    assert spark_rows(df) == duckdb_rows(sf_small, service_kpis.COMPLAINT_BACKLOG_AGING_SQL)[1]
