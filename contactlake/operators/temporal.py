@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactlake.operators.dealing import deal
+
 DAY = 86400
 HOUR = 3600
 
@@ -35,16 +37,16 @@ def _bucket(c: str, bucket_seconds: int):
     return F.floor(F.col(c) / F.lit(bucket_seconds))
 
 
-def _bucket_table(events: DataFrame, points: DataFrame, key: str, bucket_seconds: int, event_aggs) -> DataFrame:
+def _bucket_table(events: DataFrame, points: DataFrame, key: str, bucket_seconds: int, event_aggs, tasks: int | None) -> DataFrame:
     """One row per (key, bucket) seen on either side, with aggregates of its events."""
     ev = events.select(key, _bucket("_e", bucket_seconds).alias("_b"), F.lit(True).alias("_is_event"), *[
         F.col(c) for c in events.columns if c not in (key,)
     ])
-    pts = points.select(key, _bucket("_t", bucket_seconds).alias("_b")).distinct()
-    filler = pts.select(key, "_b", F.lit(False).alias("_is_event"), *[
+    filler = points.select(key, _bucket("_t", bucket_seconds).alias("_b"), F.lit(False).alias("_is_event"), *[
         F.lit(None).cast(events.schema[c].dataType).alias(c) for c in events.columns if c not in (key,)
     ])
-    return ev.unionByName(filler).groupBy(key, "_b").agg(*event_aggs)
+    buckets = deal(ev.unionByName(filler), tasks, key, "_b").groupBy(key, "_b").agg(*event_aggs)
+    return deal(buckets, tasks, key)
 
 
 def count_following(
@@ -56,11 +58,13 @@ def count_following(
     event_time: str,
     horizon_seconds: int,
     bucket_seconds: int = HOUR,
+    tasks: int | None = None,
 ) -> DataFrame:
     """For each point: events of the same key with time in (t, t + horizon], and the first such time.
 
     Returns ``point_id`` columns plus ``events_in_range`` (BIGINT) and ``first_event_time`` (TIMESTAMP).
-    Points and events with a null key or time never match.
+    Points and events with a null key or time never match. ``tasks`` says how many tasks each
+    shuffle deals rows to, by default the session's number.
     """
     ids = list(point_id)
     p = points.where(F.col(key).isNotNull() & F.col(point_time).isNotNull()).select(
@@ -75,7 +79,7 @@ def count_following(
     )
     bt = _bucket_table(e, q, key, bucket_seconds, [
         F.count_if(F.col("_is_event")).alias("_n"), F.min("_e").alias("_first"),
-    ])
+    ], tasks)
     by_bucket, later_first = Window.partitionBy(key).orderBy("_b"), Window.partitionBy(key).orderBy(F.desc("_b"))
     bt = bt.select(
         key, "_b",
@@ -88,7 +92,7 @@ def count_following(
         *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in ids], key,
         F.col("_e").alias("_t"), F.lit(None).cast("int").alias("_role"), F.lit(0).alias("_kind"), F.col("_e"),
     ).unionByName(q.select(*ids, key, "_t", "_role", F.lit(1).alias("_kind"), F.lit(None).cast("long").alias("_e")))
-    rows = rows.withColumn("_b", _bucket("_t", bucket_seconds))
+    rows = deal(rows.withColumn("_b", _bucket("_t", bucket_seconds)), tasks, key, "_b")
     # Both windows only ever grow from their start, so their cost is linear in the bucket's rows.
     w = Window.partitionBy(key, "_b").orderBy("_t", "_kind")
     backwards = Window.partitionBy(key, "_b").orderBy(F.desc("_t"), F.desc("_kind"))
@@ -102,7 +106,7 @@ def count_following(
         (F.col("_before") + F.col("_upto")).alias("_count_upto"),
         F.coalesce("_next", "_next_first").alias("_next_after"),
     )
-    out = joined.groupBy(*ids).agg(
+    out = deal(joined, tasks, *ids).groupBy(*ids).agg(
         (F.sum(F.when(F.col("_role") == 1, F.col("_count_upto")))
          - F.sum(F.when(F.col("_role") == 0, F.col("_count_upto")))).alias("events_in_range"),
         F.max(F.when(F.col("_role") == 0, F.col("_t"))).alias("_start"),
@@ -122,12 +126,13 @@ def latest_preceding(
     horizon_seconds: int,
     payload: Sequence[str],
     bucket_seconds: int = HOUR,
+    tasks: int | None = None,
 ) -> DataFrame:
     """For each point: the latest event of the same key with time in [t - horizon, t].
 
     Returns ``point_id`` columns, ``event_time`` (TIMESTAMP) and the ``payload``
     columns of that event, all null when there is none. Among events at the same
-    latest second, the one with the largest payload tuple is taken.
+    latest second, the one with the largest payload tuple is taken. ``tasks`` as in ``count_following``.
     """
     ids = list(point_id)
     pay = list(payload)
@@ -138,7 +143,7 @@ def latest_preceding(
         key, F.unix_seconds(F.col(event_time)).alias("_e"), *pay
     )
     packed = F.struct(F.col("_e").alias("e"), *[F.col(c).alias(c) for c in pay])
-    bt = _bucket_table(e, p, key, bucket_seconds, [F.max(F.when(F.col("_is_event"), packed)).alias("_last")])
+    bt = _bucket_table(e, p, key, bucket_seconds, [F.max(F.when(F.col("_is_event"), packed)).alias("_last")], tasks)
     by_bucket = Window.partitionBy(key).orderBy("_b")
     bt = bt.select(
         key, "_b",
@@ -148,7 +153,7 @@ def latest_preceding(
         *[F.lit(None).cast(points.schema[c].dataType).alias(c) for c in ids], key,
         F.col("_e").alias("_t"), F.lit(0).alias("_kind"), packed.alias("_ev"),
     ).unionByName(p.select(*ids, key, "_t", F.lit(1).alias("_kind"), F.lit(None).cast(e.select(packed).schema[0].dataType).alias("_ev")))
-    rows = rows.withColumn("_b", _bucket("_t", bucket_seconds))
+    rows = deal(rows.withColumn("_b", _bucket("_t", bucket_seconds)), tasks, key, "_b")
     # Events sort before points at the same second (the window is inclusive) and,
     # among themselves, by payload so the last one is the largest.
     w = Window.partitionBy(key, "_b").orderBy("_t", "_kind", "_ev")

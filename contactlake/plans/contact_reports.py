@@ -207,11 +207,11 @@ FAULT_HORIZON = 48 * 3600
 def repeat_contact_after_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per complaint: the customer's calls in the 7 days after opening, and the first one."""
     t = CleanTables(spark, data_dir)
-    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura").where(
-        F.col("id_reclamo").isNotNull() & F.col("id_cliente").isNotNull() & (F.col("id_cliente") != "")
-    ).distinct()
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura", once=True).where(F.col("id_cliente") != "")
     calls = t.calls.select("id_cliente", "fecha_llamada")
-    found = count_following(complaints, ["id_reclamo"], calls, "id_cliente", "fecha_apertura", "fecha_llamada", SEVEN_DAYS)
+    found = count_following(
+        complaints, ["id_reclamo"], calls, "id_cliente", "fecha_apertura", "fecha_llamada", SEVEN_DAYS, tasks=t.raw.tasks("complaints", "calls"),
+    )
     return complaints.join(found, "id_reclamo", "left").select(
         "id_reclamo", "id_cliente",
         F.coalesce("events_in_range", F.lit(0).cast("bigint")).alias("calls_within_7d"),
@@ -448,9 +448,10 @@ def fault_to_complaint_rate(spark: SparkSession, data_dir: str, window_days: int
     faults = app_payload_fields_df(t.app_logs).where(F.col("evento") == "reporte_falla").select(
         "id_log", "id_cliente", "timestamp", "tipo_falla"
     )
-    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura").where(F.col("id_reclamo").isNotNull()).distinct().select("id_cliente", "fecha_apertura")
+    complaints = t.complaints_with("id_cliente", "fecha_apertura", once=True)
     followed = count_following(
-        faults, ["id_log"], complaints, "id_cliente", "timestamp", "fecha_apertura", window_days * 86400
+        faults, ["id_log"], complaints, "id_cliente", "timestamp", "fecha_apertura", window_days * 86400,
+        tasks=t.raw.tasks("complaints", "app_logs"),
     )
     df = faults.join(followed, "id_log", "left")
     hit = F.count_if(F.coalesce(F.col("events_in_range"), F.lit(0)) > 0)
@@ -479,11 +480,14 @@ def agent_repeat_call_rate(spark: SparkSession, data_dir: str, window_hours: int
     call time; the repeat call must come strictly later and at most
     ``window_hours`` later, with exactly the same customer id.
     """
-    calls = CleanTables(spark, data_dir).calls.where(
+    t = CleanTables(spark, data_dir)
+    calls = t.calls.where(
         F.col("agente").isNotNull() & F.col("id_cliente").isNotNull() & F.col("fecha_llamada").isNotNull()
     ).select("id_atencion", "agente", "id_cliente", "fecha_llamada")
-    later = CleanTables(spark, data_dir).calls.select("id_cliente", F.col("fecha_llamada").alias("later"))
-    followed = count_following(calls, ["id_atencion"], later, "id_cliente", "fecha_llamada", "later", window_hours * 3600)
+    later = t.calls.select("id_cliente", F.col("fecha_llamada").alias("later"))
+    followed = count_following(
+        calls, ["id_atencion"], later, "id_cliente", "fecha_llamada", "later", window_hours * 3600, tasks=t.raw.tasks("calls")
+    )
     hit = F.count_if(F.coalesce(F.col("events_in_range"), F.lit(0)) > 0)
     return calls.join(followed, "id_atencion", "left").groupBy("agente").agg(
         rows().alias("calls"), hit.alias("repeated_within_48h"), half_up_ratio_pct(hit, rows()).alias("repeat_pct")
@@ -510,9 +514,8 @@ def channel_switching(spark: SparkSession, data_dir: str, window_days: int = 7)
     the follow-up channel is the complaint's own channel are left out.
     """
     t = CleanTables(spark, data_dir)
-    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura", "canal_ingreso").where(
-        F.col("id_reclamo").isNotNull() & (F.col("id_cliente") != "")
-    ).distinct()
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura", "canal_ingreso", once=True).where(F.col("id_cliente") != "")
+    tasks = t.raw.tasks("complaints", "calls", "app_logs")
     sources = {
         "call_center": t.calls.select("id_cliente", F.col("fecha_llamada").alias("t")),
         "app_movil": t.app_logs_without_payload.select("id_cliente", F.col("timestamp").alias("t")),
@@ -520,7 +523,7 @@ def channel_switching(spark: SparkSession, data_dir: str, window_days: int = 7)
     frames = []
     for channel, events in sources.items():
         points = complaints.where(F.col("canal_ingreso") != channel)
-        found = count_following(points, ["id_reclamo"], events, "id_cliente", "fecha_apertura", "t", window_days * 86400)
+        found = count_following(points, ["id_reclamo"], events, "id_cliente", "fecha_apertura", "t", window_days * 86400, tasks=tasks)
         frames.append(points.join(found, "id_reclamo", "left").select(
             "canal_ingreso", F.lit(channel).alias("followup_channel"),
             (F.coalesce(F.col("events_in_range"), F.lit(0)) > 0).alias("hit"),

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from contactlake.operators import dealing
-from contactlake.plans import case_history, models, service_kpis
+from contactlake.plans import case_history, contact_reports, models, service_kpis
 from tests.helpers import duckdb_rows, spark_rows
 
 
@@ -33,6 +33,7 @@ def many_tasks(spark, monkeypatch):
 
 @pytest.mark.parametrize("report,sql", [
     (case_history.complaint_process_map, case_history.COMPLAINT_PROCESS_MAP_SQL),
+    (contact_reports.channel_switching, contact_reports.CHANNEL_SWITCHING_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_reports_deal_large_tables_to_more_tasks(spark, sf_small, many_tasks, plan, report, sql):
     df = report(spark, sf_small)
