@@ -95,10 +95,15 @@ def stream_call_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _with_arrival(batch: DataFrame) -> DataFrame:
+#: When a row arrived: by the time of its file, then by its place in the file.
+ARRIVAL = ("file_modification_time", "file_path", "row_index")
+#: Files that one micro-batch of complaints merges.
+FILES_PER_BATCH = 100
+
+
+def _last_arrivals(batch: DataFrame) -> DataFrame:
     """Within one micro-batch, keep the last arrival of each complaint id."""
-    seq = batch.withColumn("_seq", F.monotonically_increasing_id())
-    best = seq.groupBy("id_reclamo").agg(F.max_by(F.struct(*COMPLAINT_ROW_COLUMNS), F.col("_seq")).alias("_v"))
+    best = batch.groupBy("id_reclamo").agg(F.max_by(F.struct(*COMPLAINT_ROW_COLUMNS), F.col("arrival")).alias("_v"))
     return best.select(*[F.col(f"_v.{c}").alias(c) for c in COMPLAINT_ROW_COLUMNS])
 
 
@@ -110,13 +115,13 @@ def stream_complaint_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot named by the last epoch it includes. A snapshot is written once
     and never replaced, so readers of an earlier snapshot are never disturbed.
     """
-    # One file a batch: a complaint in a later file replaces the one in an earlier file.
-    raw = read_stream(spark, data_dir, "complaint_tickets", schemas.COMPLAINTS_RAW, files_per_trigger=1)
+    raw = read_stream(spark, data_dir, "complaint_tickets", schemas.COMPLAINTS_RAW, files_per_trigger=FILES_PER_BATCH)
+    # A complaint in a later file replaces the one in an earlier file, also when both are in one batch.
+    raw = raw.select("*", F.struct(*[F.col(f"_metadata.{c}") for c in ARRIVAL]).alias("arrival"))
     catalog = load_raw(spark, data_dir).type_catalog
     rows = complaint_rows(raw, catalog, deduplicate=False).where(F.col("id_reclamo").isNotNull())
-    rows = rows.select(*COMPLAINT_ROW_COLUMNS)
-    sink = run_to_sink(rows, spark, data_dir, "complaint_upsert", prepare=_with_arrival)
-    landed = read_sink(spark, sink, _schema_of(rows))
+    sink = run_to_sink(rows, spark, data_dir, "complaint_upsert", prepare=_last_arrivals)
+    landed = read_sink(spark, sink, _schema_of(rows.select(*COMPLAINT_ROW_COLUMNS)))
     last_epoch = landed.agg(F.max(EPOCH)).first()[0]
     snapshot = work_dir(spark, data_dir, "streams", "complaint_upsert", "serving", f"{EPOCH}={last_epoch}")
     if not committed(spark, snapshot):

@@ -86,6 +86,21 @@ def test_complaint_upsert_keeps_latest_passing_version(spark, sf_small, scratch_
     assert jobs.stream_complaint_upsert(spark, scratch_dir).count() == final.count()
 
 
+def test_later_file_of_one_batch_replaces_the_earlier(spark, sf_small, scratch_dir):
+    """Made-up complaints in three files; the one that arrived last has the first name."""
+    os.symlink(f"{sf_small}/type_catalog.parquet", f"{scratch_dir}/type_catalog.parquet")
+    for seconds, (name, channel) in enumerate([("b", "tienda_fisica"), ("c", "app_movil"), ("a", "portal_web")]):
+        row = ("REC0000001", "CLI000001", "2024-01-01 08:00:00", "2024-01-01 10:00:00", "otro", channel, None, None, "cerrado", 0, 2.0, True, False, None)
+        path = f"{scratch_dir}/complaint_tickets.parquet/{name}.parquet"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        pq.write_table(spark.createDataFrame([row], schemas.COMPLAINTS_RAW).toArrow(), path)
+        os.utime(path, (1_700_000_000 + seconds,) * 2)
+    final = jobs.stream_complaint_upsert(spark, scratch_dir)
+    assert [r.canal_ingreso for r in final.collect()] == ["portal_web"]
+    # All three came in one batch.
+    assert final.inputFiles()[0].rsplit("/", 2)[1] == "epoch=0"
+
+
 def test_call_windows_sessions_and_kpis_after_restart(spark, sf_small, scratch_dir):
     from contactlake.functions.numeric import half_up_mean
     from contactlake.operators.temporal import sessionize
