@@ -50,6 +50,10 @@ def test_training_rows_of_large_tables_are_shared_by_more_tasks(spark, sf_small,
     assert rows.rdd.getNumPartitions() >= many_tasks and "parquet" not in plan(rows)
 
 
+def test_segments_are_learned_from_features_computed_once(spark, sf_small, plan):
+    assert "parquet" not in plan(models.customer_segments(spark, sf_small))
+
+
 def test_backlog_by_age_reads_the_complaints_once(spark, sf_small, plan):
     df = service_kpis.complaint_backlog_aging(spark, sf_small)
     assert plan(df).count("complaint_tickets.parquet") == 1
