@@ -276,13 +276,13 @@ FROM clean_app_logs WHERE evento IN ('reporte_falla', 'consulta_saldo', 'pago_fa
 def fault_report_before_complaint(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per complaint: the customer's latest in-app fault report in the 48 hours before opening."""
     t = CleanTables(spark, data_dir)
-    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura").where(F.col("id_reclamo").isNotNull()).distinct()
+    complaints = t.complaints_with("id_reclamo", "id_cliente", "fecha_apertura", once=True)
     faults = app_payload_fields_df(t.app_logs).where(F.col("evento") == "reporte_falla").select(
         "id_cliente", F.col("timestamp").alias("fault_time"), "id_log", "tipo_falla"
     )
     found = latest_preceding(
         complaints, ["id_reclamo"], faults, "id_cliente", "fecha_apertura", "fault_time", FAULT_HORIZON,
-        ["id_log", "tipo_falla"],
+        ["id_log", "tipo_falla"], tasks=t.raw.tasks("complaints", "app_logs"),
     )
     secs = F.unix_seconds(F.col("fecha_apertura")) - F.unix_seconds(F.col("fault_time"))
     return complaints.join(found, "id_reclamo", "left").select(
