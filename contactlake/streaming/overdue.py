@@ -1,19 +1,15 @@
 """Complaints past the regulator's deadline, watched over the stream of status updates.
 
-State per complaint holds the last word on every moment at which its status changed. When an update
-changes when the complaint was opened or resolved, these times are sent on again, so a late or corrected
-update adds, changes or withdraws a flag. Deadlines are applied when flags are read: a complaint
+The stream's state holds the last word on every moment at which a complaint's status changed. An update
+of a moment sends its last word on again, and opening and resolution are taken from the newest words, so a
+late or corrected update adds, changes or withdraws a flag. Deadlines are applied when flags are read: a complaint
 becomes overdue by time alone, without an update.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from contactlake import schemas
 from contactlake.functions.text import normalize_text
@@ -22,37 +18,22 @@ from contactlake.operators.lookup import map_through_catalog
 from contactlake.plans.case_history import status_changes
 from contactlake.plans.inputs import load_raw
 from contactlake.session import read_table
-from contactlake.streaming.runner import latest, read_sink, read_stream, run_to_sink
+from contactlake.streaming.runner import read_sink, read_stream, run_to_sink
 
 RESOLVED = ("resuelto", "cerrado")
-UNREADABLE = -(2**63)
-TIMES = "id_reclamo string, opened_us long, resolved_us long"
-STATE = "changed array<long>, exported array<long>, estado array<string>, opened_us long, resolved_us long"
 
 
-def follow(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new updates of one complaint into its state; give its times if they changed."""
-    changed, exported, estado, opened, resolved = state.get if state.exists else ([], [], [], None, None)
-    moments = {c: (e, s) for c, e, s in zip(changed, exported, estado)}
-    for batch in batches:
-        for moment, *word in zip(*(batch[c].tolist() for c in ("changed_us", "exported_us", "estado"))):
-            word = (word[0], word[1] or "")
-            moments[moment] = max(moments.get(moment, word), word)
-    times = (min(moments), min((m for m, (_, s) in moments.items() if s in RESOLVED), default=None))
-    words = list(moments.values())
-    state.update((list(moments), [e for e, _ in words], [s for _, s in words], *times))
-    if times != (opened, resolved):
-        # Whole numbers stay whole beside a missing one.
-        yield pd.DataFrame({"id_reclamo": [key[0]], "opened_us": pd.array([times[0]], "Int64"), "resolved_us": pd.array([times[1]], "Int64")})
+def last_words(updates: DataFrame) -> DataFrame:
+    """The last word on each moment of each complaint in a stream of status updates, sent on again at each update."""
+    return status_changes(updates).groupBy("id_reclamo", "changed_at").agg(F.max(F.struct("exported_at", "estado")).alias("last"))
 
 
-def complaint_times(updates: DataFrame) -> DataFrame:
-    """When each complaint of a stream of status updates was opened and first resolved, sent on at each change."""
-    changes = status_changes(updates).select(
-        "id_reclamo", F.unix_micros("changed_at").alias("changed_us"),
-        F.coalesce(F.unix_micros("exported_at"), F.lit(UNREADABLE)).alias("exported_us"), "estado",
-    )
-    return changes.groupBy("id_reclamo").applyInPandasWithState(follow, TIMES, STATE, "update", GroupStateTimeout.NoTimeout)
+def complaint_times(words: DataFrame) -> DataFrame:
+    """When each complaint was opened and first resolved, by the latest of the last words on each moment."""
+    # A later word is never smaller, so the greatest one is the latest. One shuffle brings a complaint's words together.
+    moments = words.repartition("id_reclamo").groupBy("id_reclamo", "changed_at").agg(F.max("last").alias("last"))
+    resolved = F.when(F.col("last.estado").isin(*RESOLVED), F.col("changed_at"))
+    return moments.groupBy("id_reclamo").agg(F.min("changed_at").alias("opened_at"), F.min(resolved).alias("first_resolved"))
 
 
 def overdue(times: DataFrame, complaints: DataFrame, type_catalog: DataFrame, deadlines: DataFrame, as_of: str) -> DataFrame:
@@ -63,19 +44,18 @@ def overdue(times: DataFrame, complaints: DataFrame, type_catalog: DataFrame, de
     ).groupBy("id_reclamo").agg(F.min("tipo_reclamo").alias("tipo_reclamo"))
     limits = deadlines.select(F.col("canonical_type").alias("tipo_reclamo"), "deadline_hours")
     now = parse_utc_timestamp(F.lit(as_of))
-    opened, resolved = F.timestamp_micros("opened_us"), F.timestamp_micros("resolved_us")
     timed = times.join(typed, "id_reclamo").join(limits, "tipo_reclamo").select(
-        "id_reclamo", "tipo_reclamo", opened.alias("opened_at"),
-        F.timestamp_micros(F.col("opened_us") + F.col("deadline_hours") * 3_600_000_000).alias("deadline_at"),
-        F.when(resolved <= now, resolved).alias("resolved_at"),
+        "id_reclamo", "tipo_reclamo", "opened_at",
+        F.timestamp_micros(F.unix_micros("opened_at") + F.col("deadline_hours") * 3_600_000_000).alias("deadline_at"),
+        F.when(F.col("first_resolved") <= now, F.col("first_resolved")).alias("resolved_at"),
     )
     return timed.where((F.col("deadline_at") < now) & (F.col("resolved_at").isNull() | (F.col("resolved_at") > F.col("deadline_at"))))
 
 
 def stream_overdue_complaints(spark: SparkSession, data_dir: str, as_of: str = schemas.DEFAULT_AS_OF) -> DataFrame:
     """Complaints past their deadline at ``as_of``, after following every status update that has arrived."""
-    times = complaint_times(read_stream(spark, data_dir, schemas.STATUS_UPDATES_TABLE, schemas.STATUS_UPDATES))
-    sink = run_to_sink(times, spark, data_dir, "complaint_times", output_mode="update")
+    words = last_words(read_stream(spark, data_dir, schemas.STATUS_UPDATES_TABLE, schemas.STATUS_UPDATES))
+    sink = run_to_sink(words, spark, data_dir, "complaint_moments", output_mode="update")
     raw = load_raw(spark, data_dir)
     deadlines = read_table(spark, data_dir, schemas.DEADLINES_TABLE, schemas.DEADLINES)
-    return overdue(latest(read_sink(spark, sink, times.schema), ["id_reclamo"]), raw.complaints, raw.type_catalog, deadlines, as_of)
+    return overdue(complaint_times(read_sink(spark, sink, words.schema)), raw.complaints, raw.type_catalog, deadlines, as_of)

@@ -120,3 +120,12 @@ def test_a_day_at_the_limit_gives_no_alert(spark):
     for n, alerted in ((6, 0), (7, 1)):
         df = spark.createDataFrame([*rows, (dt.date(2025, 1, 29), "x", n)], "day date, kind string, n long")
         assert alerts.spikes(df, ["kind"]).count() == alerted
+
+
+def test_times_follow_the_newest_word_on_each_moment(spark):
+    """Made-up words of two batches: a resolution is corrected, and an earlier opening arrives late."""
+    at = lambda day: dt.datetime(2024, 1, day)
+    words = [("R1", at(5), (at(6), "resuelto")), ("R1", at(5), (at(8), "en_proceso")), ("R1", at(7), (at(8), "cerrado")),
+             ("R1", at(2), (at(9), "abierto")), ("R2", at(3), (None, None))]
+    df = spark.createDataFrame(words, "id_reclamo string, changed_at timestamp, last struct<exported_at: timestamp, estado: string>")
+    assert sorted(map(tuple, overdue.complaint_times(df).collect())) == [("R1", at(2), at(7)), ("R2", at(3), None)]
