@@ -51,6 +51,14 @@ def test_training_rows_of_large_tables_are_shared_by_more_tasks(spark, sf_small,
     assert rows.rdd.getNumPartitions() >= many_tasks and "parquet" not in plan(rows)
 
 
+@pytest.mark.parametrize("columns", [["reabierto_7dias"], ["estado", "csat_score"]], ids=["reopening", "satisfaction"])
+def test_training_tasks_grow_with_complaints_that_take_few_bytes(spark, sf_small, monkeypatch, columns):
+    complaints = models.CleanTables(spark, sf_small).raw.complaints.count()
+    monkeypatch.setattr(models, "TRAINING_ROWS", -(-complaints // 6))
+    rows = models._one_per_id(spark, sf_small, [*models.CATEGORICAL, *models.NUMERIC, *columns])
+    assert rows.rdd.getNumPartitions() == 6
+
+
 def test_segments_are_learned_from_features_computed_once(spark, sf_small, plan):
     assert "parquet" not in plan(models.customer_segments(spark, sf_small))
 
