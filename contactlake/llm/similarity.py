@@ -64,7 +64,7 @@ def ngram_sets(column: pa.Array, words: int) -> Iterator[np.ndarray]:
 _GRAMS = "parcel int, hashes binary, owners binary, runs binary"
 #: Bytes of an n-gram's hash that are sent to be counted; n-grams that meet by chance count as frequent.
 GRAM_BYTES = 5
-GRAMS_AT_ONCE = 1 << 19
+GRAMS_AT_ONCE = 1 << 18
 #: Stands for the owner of n-grams that several documents of a batch have.
 MANY = np.uint64(0)
 
@@ -231,44 +231,52 @@ def _parcel(hashes: np.ndarray, keys: np.ndarray, hubs: np.ndarray, sizes: np.nd
         yield parcel, planes(hashes[some], _hash_width(settled)), planes(keys[some], 8), *more, settled
 
 
+#: Lookups of a batch that are packed at once; this bounds what a task holds, however long the texts are.
+LOOKUPS_AT_ONCE = 1 << 18
+
+
 def _lookups(words: int, threshold: int, parcels: int, table: Broadcast):
     """Send out each document's set, with its size, and all combinations of those that may link.
 
-    Equal sets in a batch are looked up once, and documents that share a combination in a batch are
-    tied to the first of them, their ``hub``; only that one also goes on to meet other batches.
+    Equal sets in a batch are looked up once. Documents that share a combination among those packed at once
+    are tied to the first of them, their ``hub``; only that one also goes on to meet others.
     """
 
+    def pack(ids: np.ndarray, sizes: list[int], whole: list[int], found: list[np.ndarray], keys: list[np.ndarray]) -> pa.RecordBatch:
+        hashes, keys = np.concatenate([np.zeros(0, np.uint64), *found]), np.concatenate([ids[:0], *keys])
+        order = np.lexsort((keys, hashes))
+        new = np.ones(len(order), bool)
+        new[1:] = np.diff(hashes[order]) != 0
+        group = np.cumsum(new) - 1
+        hubs = np.empty_like(keys)
+        hubs[order] = keys[order][new][group] if len(order) else keys
+        open_ = np.sort(order[new])
+        tied = np.sort(order[np.bincount(group)[group] > 1]) if len(order) else order
+        no_size = np.zeros(len(tied), np.int32)
+        packed = [
+            *_parcel(hashes[open_], keys[open_], keys, no_size, 0, parcels),
+            *_parcel(hashes[tied], keys[tied], hubs[tied], no_size, 1, parcels),
+            *_parcel(np.array(whole, np.uint64), ids, ids, np.array(sizes, np.int32), 2, parcels),
+        ]
+        types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int32()]
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), types)], ["parcel", "hashes", "keys", "hubs", "sizes", "settled"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequencies = Frequencies(table.value, parcels)
         for batch in batches:
-            if not len(batch):
-                continue
-            ids, open_sets = batch.column(0).to_numpy(), batch.column(2).to_pylist()
-            sizes, whole, rows, found, seen = [], [], [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], set()
+            ids, open_sets, seen = batch.column(0).to_numpy(), batch.column(2).to_pylist(), set()
+            first, held, sizes, whole, found, keys = 0, 0, [], [], [], []
             for i, members in enumerate(ngram_sets(batch.column(1), words)):
                 sizes.append(len(members))
                 whole.append(int(np.bitwise_xor.reduce(mix(members + np.uint64(sizes[-1])))) if len(members) else 0)
                 if open_sets[i] and len(members) and whole[-1] not in seen:
                     seen.add(whole[-1])
                     found.append(combinations(members, threshold, frequencies))
-                    rows.append(np.full(len(found[-1]), i))
-            hashes, keys = np.concatenate(found), ids[np.concatenate(rows)]
-            order = np.lexsort((keys, hashes))
-            new = np.ones(len(order), bool)
-            new[1:] = np.diff(hashes[order]) != 0
-            group = np.cumsum(new) - 1
-            hubs = np.empty_like(keys)
-            hubs[order] = keys[order][new][group] if len(order) else keys
-            open_ = np.sort(order[new])
-            tied = np.sort(order[np.bincount(group)[group] > 1]) if len(order) else order
-            no_size = np.zeros(len(tied), np.int32)
-            packed = [
-                *_parcel(hashes[open_], keys[open_], keys, no_size, 0, parcels),
-                *_parcel(hashes[tied], keys[tied], hubs[tied], no_size, 1, parcels),
-                *_parcel(np.array(whole, np.uint64), ids, ids, np.array(sizes, np.int32), 2, parcels),
-            ]
-            types = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.binary(), pa.int32()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*packed), types)], ["parcel", "hashes", "keys", "hubs", "sizes", "settled"])
+                    keys.append(np.full(len(found[-1]), ids[i]))
+                    held += len(found[-1])
+                if held >= LOOKUPS_AT_ONCE or i + 1 == len(ids):
+                    yield pack(ids[first : i + 1], sizes, whole, found, keys)
+                    first, held, sizes, whole, found, keys = i + 1, 0, [], [], [], []
 
     return run
 

@@ -1,7 +1,7 @@
 """Vectorised word and window hashes of whole texts, shared by the text operators.
 
 A word is a maximal run of bytes other than space and the control characters 9 to 13.
-Texts arrive as Arrow string columns and are hashed a megabyte at a time, so memory does
+Texts arrive as Arrow string columns and are hashed a quarter of a megabyte at a time, so memory does
 not grow with the number of rows; a single text larger than that is its own block.
 """
 
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 
 def spare_prefix(df: DataFrame) -> str:

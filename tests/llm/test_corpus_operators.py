@@ -7,6 +7,7 @@ from collections import defaultdict
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from contactlake.llm import packing, repeats, sharding, similarity
@@ -86,6 +87,24 @@ def test_similar_groups_match_all_pairs(spark, seed, words, threshold):
     assert len(found) == len(rows)
 
 
+def test_lookups_of_a_large_batch_are_packed_in_pieces(monkeypatch):
+    monkeypatch.setattr(similarity, "LOOKUPS_AT_ONCE", 500)
+    texts = [" ".join(f"w{i}_{k}" for k in range(200)) for i in range(60)]
+    batch = pa.record_batch([pa.array(range(60)), pa.array(texts), pa.array([True] * 60)], ["key", "text", "_found"])
+    twice = SimpleNamespace(value=np.full(similarity._places(4) * 4 // 16, 0x1111111111111111, np.uint64))
+    packed = [p.to_pylist() for p in similarity._lookups(4, 85, 4, twice)(iter([batch]))]
+    sent = [sum(len(r["hashes"]) // similarity.HASH_BYTES for r in rows if r["settled"] == 0) for rows in packed]
+    assert len(sent) > 1 and max(sent) < 500 + 200
+    assert sum(len(r["keys"]) // 8 for rows in packed for r in rows if r["settled"] == 2) == 60
+
+
+def test_groups_are_the_same_however_lookups_are_packed(spark, monkeypatch):
+    df = spark.createDataFrame(corpus(3), SCHEMA).repartition(2)
+    whole = sorted(similarity.similar_groups(df).collect())
+    monkeypatch.setattr(similarity, "LOOKUPS_AT_ONCE", 40)
+    assert sorted(similarity.similar_groups(df).collect()) == whole
+
+
 def test_similar_groups_with_odd_rows(spark):
     text = "a b c d e f g h"
     rows = [(None, text), (3, text), (3, "other words stand here now"), (4, None), (5, "")]
