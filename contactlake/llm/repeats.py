@@ -203,7 +203,7 @@ def remove_repeats(df: DataFrame, text: str = "text", doc_id: str = "doc_id") ->
     parcels = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def settled(found: DataFrame, find: Callable, earliest_stays: bool, width: int) -> DataFrame:
-        dealt = found.mapInArrow(_meet(find, earliest_stays, parcels, width), _PARCELS).repartition(parcels, "parcel")
+        dealt = found.mapInArrow(_meet(find, earliest_stays, parcels, width), _PARCELS).repartitionById(parcels, "parcel")
         return dealt.mapInArrow(_settle(earliest_stays, width), _FOUND)
 
     # An anchor only points to passages to compare, so six bytes of its hash are enough.

@@ -124,37 +124,57 @@ def _count(parcels: int):
 
     An owner gets the number of n-grams that nobody else has, and the size of its set. A word of the table
     holds 16 cells of four bits: 0 if all n-grams of the cell have one owner, else the binary logarithm of
-    the count of the most frequent one.
+    the count of the most frequent one. N-grams are kept in sorted runs and counted one range of hashes at a
+    time, so that a task holds little besides them.
     """
 
     def give(kind: int, owners: np.ndarray, own: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
         columns = [pa.array(np.full(len(owners), kind, np.int32)), pa.array(owners.view(np.int64)), pa.array(own.view(np.int64)), pa.array(size, pa.int64())]
         return pa.RecordBatch.from_arrays(columns, ["kind", "owner", "own", "size"])
 
+    def in_order(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        hashes, owner = map(np.concatenate, zip(*parts))
+        order = np.argsort(hashes)
+        return hashes[order], owner[order]
+
+    def pieces(runs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge sorted runs, one range of hashes after another."""
+        first = runs[0][0]
+        cuts = np.unique(first[:: -(-len(first) // len(runs))][1:])
+        bounds = [np.concatenate([[0], np.searchsorted(hashes, cuts), [len(hashes)]]) for hashes, _ in runs]
+        for i in range(len(cuts) + 1):
+            yield in_order([(hashes[at[i] : at[i + 1]], owner[at[i] : at[i + 1]]) for (hashes, owner), at in zip(runs, bounds)])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)]
+        runs, waiting, held = [], [], 0
         for batch in batches:
-            for parcel, h, owners, runs in zip(*(c.to_pylist() for c in batch.columns)):
-                owners, runs = from_planes(owners, 8, np.uint64), from_planes(runs, 4, np.int64)
+            for parcel, h, owners, lengths in zip(*(c.to_pylist() for c in batch.columns)):
+                owners, lengths = from_planes(owners, 8, np.uint64), from_planes(lengths, 4, np.int64)
                 if h is None:
-                    yield give(0, owners, np.zeros_like(runs), runs)
-                else:
-                    hashes.append(from_planes(h, GRAM_BYTES, np.uint64) | np.uint64(parcel << 8 * GRAM_BYTES))
-                    owner.append(np.repeat(owners, runs))
-        hashes, owner = np.concatenate(hashes), np.concatenate(owner)
-        if not len(hashes):
+                    yield give(0, owners, np.zeros_like(lengths), lengths)
+                    continue
+                waiting.append((from_planes(h, GRAM_BYTES, np.uint64) | np.uint64(parcel << 8 * GRAM_BYTES), np.repeat(owners, lengths)))
+                held += len(waiting[-1][0])
+                if held >= GRAMS_AT_ONCE:
+                    runs.append(in_order(waiting))
+                    waiting, held = [], 0
+        if waiting:
+            runs.append(in_order(waiting))
+        if not runs:
             return
-        order = np.argsort(hashes)
-        hashes, owner = hashes[order], owner[order]
-        starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1]))
-        times = np.diff(starts, append=len(hashes))
-        alone = (times == 1) & (owner[starts] != MANY)
-        owners, own = np.unique(owner[starts[alone]], return_counts=True)
+        single, table = [], np.zeros(_places(parcels) * parcels, np.uint8)
+        for hashes, owner in pieces(runs):
+            starts = np.flatnonzero(np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)])
+            times = np.diff(starts, append=len(hashes))
+            alone = (times == 1) & (owner[starts] != MANY)
+            single.append(owner[starts[alone]])
+            shared, times = hashes[starts[~alone]], np.maximum(times[~alone], 2)
+            order = np.argsort(times, kind="stable")
+            cells = _cells(shared >> np.uint64(8 * GRAM_BYTES), shared, parcels)[order]
+            table[cells] = np.maximum(table[cells], np.minimum(np.log2(times[order]), 15).astype(np.uint8))
+        runs.clear()
+        owners, own = np.unique(np.concatenate(single), return_counts=True)
         yield give(0, owners, own, np.zeros_like(own))
-        shared, times = hashes[starts[~alone]], np.maximum(times[~alone], 2)
-        order = np.argsort(times, kind="stable")
-        table = np.zeros(_places(parcels) * parcels, np.uint8)
-        table[_cells(shared >> np.uint64(8 * GRAM_BYTES), shared, parcels)[order]] = np.minimum(np.log2(times[order]), 15)
         words = (table[::2] | table[1::2] << 4).view(np.uint64)
         some = np.flatnonzero(words)
         yield give(1, some, words[some], np.zeros_like(some))
@@ -491,16 +511,17 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     """
     folder = f"{work_root(df.sparkSession)}/similarity/{uuid.uuid4().hex}"
     rows = df.select(F.coalesce(doc_id, F.lit(NO_ID)).cast("long").alias("key"), F.coalesce(text, F.lit("")).alias("text"))
+    # Each parcel has a task of its own: dealt by hash, several would meet in one and multiply what it holds.
     parcels = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     owned = rows.withColumn("owner", F.xxhash64("key", "text"))
-    grams = owned.select("owner", "text").mapInArrow(_send_grams(words, parcels), _GRAMS).repartition(parcels, "parcel")
+    grams = owned.select("owner", "text").mapInArrow(_send_grams(words, parcels), _GRAMS).repartitionById(parcels, "parcel")
     counted = grams.mapInArrow(_count(parcels), "kind int, owner long, own long, size long").groupBy("kind", "owner").agg(F.sum("own").alias("own"), F.max("size").alias("size"))
     counted = _stored(counted.where(f"kind = 1 or 100 * own <= {100 - threshold} * size").drop("size"), folder, "able")
     able, filled = counted.where("kind = 0").select("owner"), counted.where("kind = 1").select("owner", "own").toArrow()
     table = np.zeros(_places(parcels) * parcels // 16, np.uint64)
     table[filled["owner"].to_numpy()] = filled["own"].to_numpy().view(np.uint64)
     table = df.sparkSession.sparkContext.broadcast(table)
-    sent = _marked(owned, able, "owner").select("key", "text", "_found").mapInArrow(_lookups(words, threshold, parcels, table), _PARCELS).repartition(parcels, "parcel")
+    sent = _marked(owned, able, "owner").select("key", "text", "_found").mapInArrow(_lookups(words, threshold, parcels, table), _PARCELS).repartitionById(parcels, "parcel")
     met = _stored(sent.mapInArrow(_meet, _LOOKUPS), folder, "lookups")
 
     sets = met.where("size is not null").select("key", "hash", "size")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict
 from types import SimpleNamespace
 
@@ -11,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from contactlake.llm import packing, repeats, sharding, similarity
+from contactlake.llm.words import planes
 
 SCHEMA = "doc_id long, text string, source string, n_words string"
 
@@ -105,6 +107,52 @@ def test_groups_are_the_same_however_lookups_are_packed(spark, monkeypatch):
     assert sorted(similarity.similar_groups(df).collect()) == whole
 
 
+def one_parcel_each(step):
+    """``step``, failing if its task gets rows of several parcels."""
+
+    def run(batches):
+        held = list(batches)
+        assert len({parcel for batch in held for parcel in batch.column(0).to_pylist()}) <= 1
+        return step(iter(held))
+
+    return run
+
+
+def test_no_task_gets_the_rows_of_several_parcels(spark, monkeypatch):
+    count, meet, settle = similarity._count, similarity._meet, repeats._settle
+    monkeypatch.setattr(similarity, "_count", lambda *options: one_parcel_each(count(*options)))
+    monkeypatch.setattr(similarity, "_meet", one_parcel_each(meet))
+    monkeypatch.setattr(repeats, "_settle", lambda *options: one_parcel_each(settle(*options)))
+    df = spark.createDataFrame(corpus(3), SCHEMA).repartition(2)
+    assert similarity.similar_groups(df).count() == repeats.remove_repeats(df).count() == 160
+
+
+def test_counting_holds_little_besides_the_ngrams():
+    rng, packs, size, parcels = np.random.default_rng(1), 8, 1 << 18, 50
+    batches, seen = [], []
+    for pack in range(packs):
+        owners = np.arange(1, 1025, dtype=np.uint64) + np.uint64(pack * 1024)
+        grams = rng.integers(0, 1 << 40, size, dtype=np.uint64)
+        grams[: size // 4] = np.arange(size // 4)
+        seen.append(grams)
+        row = {"parcel": 3, "hashes": planes(grams, similarity.GRAM_BYTES), "owners": planes(owners, 8), "runs": planes(np.full(1024, size // 1024), 4)}
+        batches.append(pa.RecordBatch.from_pylist([row], pa.schema([("parcel", pa.int32()), ("hashes", pa.binary()), ("owners", pa.binary()), ("runs", pa.binary())])))
+    tracemalloc.start()
+    try:
+        found = list(similarity._count(parcels)(iter(batches)))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 50 * packs * size
+    names, times = np.unique(np.concatenate(seen), return_counts=True)
+    own, table = (next(b for b in found if b["kind"][0].as_py() == kind) for kind in (0, 1))
+    assert sum(own["own"].to_pylist()) == (times == 1).sum()
+    words = np.zeros(similarity._places(parcels) * parcels // 16, np.uint64)
+    words[table["owner"].to_numpy()] = table["own"].to_numpy().view(np.uint64)
+    cells = similarity._cells(np.full(size // 4, 3), names[: size // 4], parcels)
+    assert ((words[cells >> np.uint64(4)] >> (cells % np.uint64(16) * np.uint64(4))) & np.uint64(15) == 3).all()
+
+
 def test_similar_groups_with_odd_rows(spark):
     text = "a b c d e f g h"
     rows = [(None, text), (3, text), (3, "other words stand here now"), (4, None), (5, "")]
