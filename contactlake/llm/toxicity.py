@@ -96,17 +96,15 @@ def eased_weight(folded: str, automaton) -> float:
 
 
 def _weights(df: DataFrame, lexicon: Lexicon, folded: str, out: str) -> DataFrame:
-    """Replace the column ``folded`` by the eased weight of its entries."""
-    others = [c for c in df.columns if c != folded]
+    """Replace the column ``folded`` by the eased weight of its entries; only this column is sent to Python."""
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf("double")
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         automaton = lexicon.automaton() if lexicon.weights else None
-        for batch in batches:
-            found = [eased_weight(t.as_py() or "", automaton) if automaton else 0.0 for t in batch.column(0)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found, pa.float64())], [*others, out])
+        for texts in batches:
+            yield pa.array([eased_weight(t.as_py() or "", automaton) if automaton else 0.0 for t in texts], pa.float64())
 
-    schema = "".join(f"`{c}` {df.schema[c].dataType.simpleString()}, " for c in others)
-    return df.select(folded, *[F.col(f"`{c}`") for c in others]).mapInArrow(search, f"{schema}`{out}` double")
+    return df.withColumn(out, search(folded)).drop(folded)
 
 
 def _fit_curve(weights: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:

@@ -200,6 +200,14 @@ def test_lexicon_finds_disguised_words(spark):
     assert min(scores[:3]) > 0.3 > max(scores[3:])
 
 
+def test_scores_send_only_the_text_to_python(spark):
+    rows = spark.createDataFrame([(1, "you are trash", "x" * 50), (2, None, None)], "doc_id long, text string, wide string")
+    scored = toxicity.score_texts(rows, toxicity.Lexicon({"trash": 5.0}, 1.0, -3.0))
+    assert "MapInArrow" not in scored._jdf.queryExecution().executedPlan().toString()
+    high, low = scored.orderBy("doc_id").collect()
+    assert high["toxicity"] > low["toxicity"] and (high["wide"], low["wide"]) == ("x" * 50, None)
+
+
 def test_exception_phrases_do_not_count():
     lexicon = toxicity.Lexicon({"trash": 5.0}, 1.0, -3.0)
     automaton = lexicon.automaton()
