@@ -9,7 +9,7 @@ from collections import defaultdict
 
 from contactlake.operators.aggregates import nearest_rank_percentiles, top_k
 from contactlake.operators.dedup import dedup_by_key
-from contactlake.operators.graph import connected_components
+from contactlake.operators.graph import _large_star, _small_star, connected_components
 from contactlake.operators.profiling import existing_keys, hash_sample, orphan_keys, repetition_profile
 from contactlake.operators.temporal import count_following, latest_preceding, sessionize
 
@@ -189,3 +189,15 @@ def test_connected_components_match_union_find(spark):
     df = spark.createDataFrame(edges, "a string, b string")
     got = {r.node: r.component for r in connected_components(df).collect()}
     assert got == expected
+
+
+def test_a_round_of_components_has_a_small_plan(spark):
+    """Every round is planned anew, which costs the driver memory for each step."""
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "a long, b long")
+    plan = _small_star(_large_star(edges))._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning") <= 8
+
+
+def test_connected_components_without_edges_and_with_loops(spark):
+    edges = spark.createDataFrame([(1, 1), (None, 2), (3, None)], "a long, b long")
+    assert connected_components(edges).collect() == []
