@@ -463,7 +463,9 @@ def _compare_blocks(unsettled: DataFrame, texts: DataFrame, words: int, threshol
     meet = seen.withColumnRenamed("near", "one").join(seen.withColumnRenamed("near", "two"), "hash").where("one <= two").select("one", "two").distinct()
     side = lambda near, s: parts.select(F.col("near").alias(near), F.col("home").alias(f"home_{s}"), F.struct("rows", "block").alias(f"block_{s}"))
     pairs = meet.join(side("one", 0), "one").join(side("two", 1), "two")
-    pairs = pairs.where("one != two or (block_0 <= block_1 and not (home_0 and home_1))")
+    pairs = pairs.where("one != two or (block_0 <= block_1 and not (home_0 and home_1))").select("block_0", "block_1")
+    # Five branches below read the pairs. Unless they are stored, the plan holds all steps above once for each.
+    pairs = _stored(pairs, folder, "pairs")
     alone = pairs.where("block_0 = block_1").select(F.xxhash64("block_0.block").alias("task"), F.lit(0).alias("side"), "block_0.block")
     visits = pairs.where("block_0 != block_1").select(F.greatest("block_0", "block_1").alias("host"), F.least("block_0", "block_1").alias("guest"))
     visits = visits.select(F.col("host.block").alias("host"), F.col("guest.block").alias("guest"), F.col("guest.rows").alias("rows"))
@@ -551,13 +553,15 @@ def similar_groups(df: DataFrame, text: str = "text", doc_id: str = "doc_id", wo
     crossing = _probably_among(shared, ties, "key", "hub")
     named = _probably_among(shared, crossing, "hash").select("hash", "key").join(grouped, "key", "left").join(near, "key", "left")
     named = named.select("hash", "key", F.coalesce("component", "key").alias("component"), F.coalesce("near", "key").alias("near"))
+    named = _stored(named, folder, "crossing")
     unsettled = named.groupBy("hash").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("hash")
     still = _stored(named.join(unsettled, "hash"), folder, "unsettled")
     more = _compare_blocks(still, texts, words, threshold, folder)
-    joined = _stored(connected_components(links.unionByName(more)), folder, "components")
+    found = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
+    joined = _stored(connected_components(found.unionByName(more)), folder, "components")
     named = sets.join(joined.withColumnRenamed("node", "key"), "key", "left").select("key", "size", "component")
     named = _stored(named, folder, "result")
-    _drop(df.sparkSession, folder, "able", "lookups", "texts", "proposals", "nearest", "links", "groups", "unsettled", "compared", "components")
+    _drop(df.sparkSession, folder, "able", "lookups", "texts", "proposals", "nearest", "links", "groups", "crossing", "unsettled", "pairs", "compared", "components")
     return named.select(
         F.nullif("key", F.lit(NO_ID)).alias("doc_id"), F.col("size").cast("long").alias("n_shingles"),
         F.nullif(F.coalesce("component", "key"), F.lit(NO_ID)).alias("component_id"),

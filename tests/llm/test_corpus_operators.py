@@ -153,6 +153,20 @@ def test_counting_holds_little_besides_the_ngrams():
     assert ((words[cells >> np.uint64(4)] >> (cells % np.uint64(16) * np.uint64(4))) & np.uint64(15) == 3).all()
 
 
+def test_plans_of_similar_groups_stay_small(spark, monkeypatch):
+    """A plan that repeats earlier steps for each of its branches takes the driver's memory, however small the tables."""
+    stored, shuffles = similarity._stored, {}
+
+    def count(df, folder, name):
+        shuffles[name] = df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+        return stored(df, folder, name)
+
+    monkeypatch.setattr(similarity, "_stored", count)
+    df = spark.createDataFrame([(i, f"one two three four {i % 3} five six seven eight") for i in range(9)], "doc_id long, text string")
+    assert similarity.similar_groups(df).count() == 9
+    assert shuffles["compared"] > 0 and max(shuffles.values()) <= 20, shuffles
+
+
 def test_similar_groups_with_odd_rows(spark):
     text = "a b c d e f g h"
     rows = [(None, text), (3, text), (3, "other words stand here now"), (4, None), (5, "")]
